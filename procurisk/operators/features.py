@@ -132,3 +132,132 @@ def cobid_stats(bids: DataFrame, lots: DataFrame, min_bids: int = 2, max_bids: i
         "valor_total_propostas_x",
         "valor_total_propostas_y",
     )
+
+
+def activity_diversity(activity_codes: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Distinct activity codes, divisions, groups and classes per supplier company.
+
+    ``activity_codes`` holds (cnpj, cnae) with 7-character codes; companies are
+    kept when their CNPJ equals some supplier document as stored.
+    """
+    docs = suppliers.select(F.col("documento").alias("cnpj")).where(F.col("cnpj").isNotNull())
+    codes = activity_codes.join(docs.distinct(), "cnpj", "left_semi")
+    return codes.groupBy("cnpj").agg(
+        F.countDistinct("cnae").alias("n_cnaes"),
+        F.countDistinct(F.substring("cnae", 1, 2)).alias("n_cnaes_divisoes"),
+        F.countDistinct(F.substring("cnae", 1, 3)).alias("n_cnaes_grupos"),
+        F.countDistinct(F.substring("cnae", 1, 5)).alias("n_cnaes_classes"),
+    )
+
+
+def supplier_lots(bids: DataFrame) -> DataFrame:
+    """Distinct (lot, base, supplier) of every bid row with a supplier, any validity."""
+    return (
+        bids.where(F.col("id_fornecedor").isNotNull())
+        .select("id_lote", "id_base", "id_fornecedor")
+        .distinct()
+    )
+
+
+def competitor_counts(bids: DataFrame) -> DataFrame:
+    """Distinct rival suppliers each supplier met in any lot, invalid bids included.
+
+    Bids collapse to distinct (lot, supplier) before the lot self-join, so a
+    supplier's repeated rows in one lot do not multiply pairs.
+    """
+    me = supplier_lots(bids)
+    rival = me.select("id_lote", F.col("id_fornecedor").alias("rival")).distinct()
+    pairs = me.join(rival, "id_lote").where(F.col("id_fornecedor") != F.col("rival"))
+    return pairs.groupBy("id_base", "id_fornecedor").agg(
+        F.countDistinct("rival").alias("n_licitantes_contra")
+    )
+
+
+def supplier_bid_profile(bids: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per (base, supplier): bidding volume, wins, values, dates and single-bidder lots."""
+    b = bids.where(valid()).select(
+        "id_proposta", "id_base", "id_lote", "id_fornecedor", "valor", "data", "proposta_ganhadora"
+    )
+    lot = lots.select("id_lote", "id_base", "id_licitacao", "num_propostas")
+    j = b.join(lot, ["id_lote", "id_base"])
+    won = F.col("proposta_ganhadora") == F.lit(True)
+    lost = F.col("proposta_ganhadora") == F.lit(False)
+    single = F.col("num_propostas") == 1
+    g = j.groupBy("id_base", "id_fornecedor").agg(
+        F.countDistinct("id_proposta").alias("n_propostas"),
+        F.countDistinct("id_licitacao").alias("n_licitacoes"),
+        F.sum("valor").alias("valor_total_propostas"),
+        F.count_if(won).alias("n_propostas_ganhadoras"),
+        F.count_if(lost).alias("n_propostas_perdedoras"),
+        F.sum(F.when(won, F.col("valor"))).alias("valor_total_propostas_ganhadoras"),
+        F.avg("num_propostas").alias("n_medio_licitantes"),
+        F.min("data").alias("data_primeira_proposta"),
+        F.max("data").alias("data_ultima_proposta"),
+        F.count_if(single).alias("n_propostas_um_licitante"),
+        F.sum(F.when(single, F.col("valor"))).alias("valor_total_propostas_um_licitante"),
+        F.count_if(single & won).alias("n_propostas_ganhadoras_um_licitante"),
+        F.sum(F.when(single & won, F.col("valor"))).alias(
+            "valor_total_propostas_ganhadoras_um_licitante"
+        ),
+    )
+    w, lo = F.col("n_propostas_ganhadoras"), F.col("n_propostas_perdedoras")
+    taxa = F.when(
+        (w + lo) > 0,
+        F.round(w.cast("decimal(20,0)") / (w + lo).cast("decimal(20,0)"), 3).cast("double"),
+    ).otherwise(F.lit(0.0))
+    zero = F.lit(0.0)
+    return g.select(
+        "id_base",
+        "id_fornecedor",
+        "n_propostas",
+        "n_licitacoes",
+        F.coalesce("valor_total_propostas", zero).alias("valor_total_propostas"),
+        "n_propostas_ganhadoras",
+        "n_propostas_perdedoras",
+        F.coalesce("valor_total_propostas_ganhadoras", zero).alias("valor_total_propostas_ganhadoras"),
+        "n_medio_licitantes",
+        taxa.alias("taxa_vitorias"),
+        "data_primeira_proposta",
+        "data_ultima_proposta",
+        "n_propostas_um_licitante",
+        F.coalesce("valor_total_propostas_um_licitante", zero).alias(
+            "valor_total_propostas_um_licitante"
+        ),
+        "n_propostas_ganhadoras_um_licitante",
+        F.coalesce("valor_total_propostas_ganhadoras_um_licitante", zero).alias(
+            "valor_total_propostas_ganhadoras_um_licitante"
+        ),
+    )
+
+
+def supplier_contract_profile(contracts: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Per (base, supplier): valid contracts, valid amendments and their ratio."""
+    key = ["id_base", "id_fornecedor"]
+    c = contracts.where(valid()).groupBy(*key).agg(
+        F.countDistinct("id_contrato").alias("n_contratos"),
+        F.sum("valor").alias("valor_total_contratos"),
+        F.min("data").alias("data_primeiro_contrato"),
+        F.max("data").alias("data_ultimo_contrato"),
+    )
+    a = amendments.where(valid() & F.col("valor").isNotNull()).select(
+        "id_aditivo", "id_contrato", "id_base", "valor"
+    )
+    owner = contracts.select("id_contrato", "id_base", "id_fornecedor")
+    at = a.join(owner, ["id_contrato", "id_base"]).groupBy(*key).agg(
+        F.countDistinct("id_aditivo").alias("n_aditivos"), F.sum("valor").alias("valor_total_aditivos")
+    )
+    j = c.join(at, key, "full")
+    ct = F.coalesce("valor_total_contratos", F.lit(0.0))
+    at_ = F.coalesce("valor_total_aditivos", F.lit(0.0))
+    return j.select(
+        *key,
+        F.coalesce("n_contratos", F.lit(0)).cast("long").alias("n_contratos"),
+        ct.alias("valor_total_contratos"),
+        "data_primeiro_contrato",
+        "data_ultimo_contrato",
+        F.coalesce("n_aditivos", F.lit(0)).cast("long").alias("n_aditivos"),
+        at_.alias("valor_total_aditivos"),
+        F.when(ct == 0, F.lit(0.0)).otherwise(F.try_divide(at_, ct)).alias(
+            "majoracao_contratual_via_aditivos"
+        ),
+    )

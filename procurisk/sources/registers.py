@@ -84,7 +84,7 @@ def company_cnpj(col: Column | str = "cnpj") -> Column:
 
 def iso_date(col: Column) -> Column:
     """A ``yyyy-MM-dd`` text parsed leniently: unparsable text gives null."""
-    return F.try_to_date(col, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(col, "yyyy-MM-dd")
 
 
 def with_document(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -35,6 +36,8 @@ def _norm(v):
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().date() if v == v.normalize() else v.to_pydatetime()
     if hasattr(v, "tolist"):
