@@ -23,8 +23,20 @@ def exact_difference(a: Column, b: Column, places: int) -> Column:
 
 
 def exact_ratio(a: Column, b: Column, places: int) -> Column:
-    """``round(a / b, places)`` computed in decimal; null when ``b`` is 0."""
-    return round_half_up(F.try_divide(a.cast(MONEY), b.cast(MONEY)), places).cast("double")
+    """``round(a / b, places)``; null when ``b`` is 0.
+
+    The quotient of the two doubles is fixed to 10 decimal places first and
+    then rounded half away from zero as a decimal, so a ratio that prints as
+    ``1.15`` always rounds to ``1.2``.
+    """
+    return round_half_up(F.try_divide(a, b).cast(MONEY), places).cast("double")
+
+
+def decimal_share(part: Column, whole: Column, places: int) -> Column:
+    """``round(part / whole, places)`` of two counts in decimal; null on a zero ``whole``."""
+    return round_half_up(
+        F.try_divide(part.cast("decimal(20,0)"), whole.cast("decimal(20,0)")), places
+    ).cast("double")
 
 
 def ratio(a: Column, b: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procurisk.operators import collusion, features
-from procurisk.sources.registers import company_phones
+from procurisk.sources.registers import company_phones, parse_partners
 from procurisk.sources.tables import Tables
 
 
@@ -39,3 +39,23 @@ def collusion_price_difference_job(spark: SparkSession, tables_dir: str) -> Data
     """Pairs whose small-lot bids keep the same rounded price difference."""
     t = Tables(spark, tables_dir)
     return collusion.collusion_price_difference(t.proposta, t.lote, t.fornecedor)
+
+
+def collusion_shared_partner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Big small-lot winners meeting a firm of another group that shares a partner."""
+    t = Tables(spark, tables_dir)
+    return collusion.collusion_shared_partner(
+        t.proposta, t.lote, t.fornecedor, parse_partners(t.empresa_documento)
+    )
+
+
+def collusion_price_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs whose small-lot bids keep one rounded price ratio across systems."""
+    t = Tables(spark, tables_dir)
+    return collusion.collusion_price_ratio(t.proposta, t.lote, t.fornecedor)
+
+
+def collusion_top_loser_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, serial losers and the firms that keep beating them."""
+    t = Tables(spark, tables_dir)
+    return collusion.collusion_top_loser(t.proposta, t.lote, t.contrato, t.fornecedor)
