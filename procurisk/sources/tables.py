@@ -9,9 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from procurisk import schemas
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` of ``tables_dir`` lives: ``<tables_dir>/<name>.parquet``."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """A file pattern for streaming table ``name``: matches one file or a folder of parts.
+
+    A streaming file source needs a folder or a pattern, not a single file
+    path; the one-character class keeps the pattern exact.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of ``tables_dir`` (``<name>.parquet``) with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
 class Tables:
