@@ -21,8 +21,10 @@ from procurisk.sources.tables import Tables
 class RiskModels:
     """Lazy upstream models over the tables of one folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, restrict_partners: bool = True):
+        self.spark = spark
         self.t = Tables(spark, tables_dir)
+        self.restrict_partners = restrict_partners
 
     @cached_property
     def partners(self) -> DataFrame:
@@ -30,7 +32,13 @@ class RiskModels:
 
     @cached_property
     def supplier_partners(self) -> DataFrame:
-        """Partners of companies that are suppliers: registers shrink before person matching."""
+        """Partners of companies that are suppliers: registers shrink before person matching.
+
+        Only the matrices need this restriction; a full build keeps every
+        partner so that the partner-risk tables are complete.
+        """
+        if not self.restrict_partners:
+            return self.partners
         docs = self.t.fornecedor.select(F.col("documento").alias("cnpj")).where(F.col("cnpj").isNotNull())
         return self.partners.join(docs.distinct(), "cnpj", "left_semi")
 
@@ -151,6 +159,26 @@ class RiskModels:
         )
 
 
+    @cached_property
+    def network(self) -> DataFrame:
+        return network_of(self)
+
+    @cached_property
+    def politician_matrix(self) -> DataFrame:
+        return political.politician_matrix(
+            self.t.candidatura,
+            self.t.fornecedor,
+            self.t.contrato,
+            self.keys,
+            self.politicians,
+            self.donor_companies,
+            self.donor_partners,
+            self.vendor_companies,
+            self.vendor_partners,
+            self.network,
+        )
+
+
 def party_ties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct parties per company through partners, donations and campaign payments."""
     m = RiskModels(spark, tables_dir)
@@ -218,21 +246,9 @@ def network_of(m: RiskModels) -> DataFrame:
 
 def political_risk_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Politician-company pairs where the company carries a risk signal."""
-    return network_of(RiskModels(spark, tables_dir))
+    return RiskModels(spark, tables_dir).network
 
 
 def politician_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per candidate tied to suppliers with contracts: parties, offices, money and risky companies."""
-    m = RiskModels(spark, tables_dir)
-    return political.politician_matrix(
-        m.t.candidatura,
-        m.t.fornecedor,
-        m.t.contrato,
-        m.keys,
-        m.politicians,
-        m.donor_companies,
-        m.donor_partners,
-        m.vendor_companies,
-        m.vendor_partners,
-        network_of(m),
-    )
+    return RiskModels(spark, tables_dir).politician_matrix

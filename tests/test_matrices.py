@@ -129,3 +129,16 @@ def test_politician_matrix_numbering_and_network(spark, sf01):
     net = matrix_jobs.political_risk_network_job(spark, sf01).toPandas()
     assert len(net) > 0 and not net.duplicated(["id_base", "cpf_politico", "cnpj"]).any()
     assert net["riscos"].str.len().gt(0).all() and net["conexoes"].str.len().gt(0).all()
+
+
+def test_full_build_stores_the_same_matrix(spark, odd):
+    import tempfile
+
+    from procurisk.plans.full_build import SHARED_MODELS, full_build
+
+    out = tempfile.mkdtemp(prefix="run-")
+    summary = {r.tabela: r.linhas for r in full_build(spark, odd, out).collect()}
+    assert len(summary) == 25 and all(n >= 0 for n in summary.values())
+    stored = spark.read.parquet(f"{out}/matriz_risco/fornecedor")
+    assert_same(stored, matrix_jobs.supplier_matrix_job(spark, odd).toPandas())
+    assert {name for name, _ in SHARED_MODELS} <= set(summary)
