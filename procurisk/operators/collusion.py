@@ -484,6 +484,7 @@ def collusion_top_loser(
     min_value_share: float = 0.4,
     min_lots: int = 2,
     min_wins: int = 3,
+    cut_lineage: bool = True,
 ) -> DataFrame:
     """Per year, a firm that almost never wins paired with the firm that keeps beating it.
 
@@ -506,7 +507,11 @@ def collusion_top_loser(
 
     Every step aggregates per (lot, supplier) or per supplier before it joins,
     so a supplier with a large share of all bids is never paired row by row.
+    With ``cut_lineage`` the per-year totals, losers, winners and pairs (all
+    small, one row per supplier-year or pair) are checkpointed as they are
+    made, since each feeds several later steps.
     """
+    keep = (lambda df: df.checkpoint()) if cut_lineage else (lambda df: df)
     lot = lots.where(F.col("id_base") == base).select(
         "id_lote", F.year("data").alias("ano"), "num_propostas"
     )
@@ -528,12 +533,14 @@ def collusion_top_loser(
 
     # Per supplier and year over small lots: the yardstick for winners and losers.
     in_small = vb.join(lots.select("id_lote", "id_base"), ["id_lote", "id_base"]).join(small, "id_lote")
-    per_year = in_small.groupBy("id_fornecedor", "ano").agg(
-        F.sum("valor").alias("valor_total_propostas"),
-        F.sum(won_value).alias("valor_ganho"),
-        F.sum(F.when(won, F.lit(1)).otherwise(F.lit(0))).alias("n_vitorias"),
-        F.countDistinct("id_lote").alias("n_lotes_validos"),
-        F.avg("num_propostas").alias("n_medio_licitantes"),
+    per_year = keep(
+        in_small.groupBy("id_fornecedor", "ano").agg(
+            F.sum("valor").alias("valor_total_propostas"),
+            F.sum(won_value).alias("valor_ganho"),
+            F.sum(F.when(won, F.lit(1)).otherwise(F.lit(0))).alias("n_vitorias"),
+            F.countDistinct("id_lote").alias("n_lotes_validos"),
+            F.avg("num_propostas").alias("n_medio_licitantes"),
+        )
     )
 
     loser_bids = (
@@ -555,6 +562,7 @@ def collusion_top_loser(
         )
         .select(F.col("id_fornecedor").alias("loser"), "ano")
     )
+    losers = keep(losers)
     loser_ids = losers.select(F.col("loser").alias("id_fornecedor")).distinct()
     loser_lots = in_small.join(loser_ids, "id_fornecedor", "left_semi").select("id_lote").distinct()
 
@@ -573,6 +581,7 @@ def collusion_top_loser(
         )
         .select(F.col("id_fornecedor").alias("winner"), "ano")
     )
+    winners = keep(winners)
 
     # Per (lot, supplier) partials of the small lots, each with its lot's year.
     parts = in_small.where(F.col("ano").isNotNull()).groupBy("id_lote", "ano", "id_fornecedor").agg(
@@ -606,6 +615,7 @@ def collusion_top_loser(
             & (F.col("valor_total_vencido_sobre_esta_top_loser_nao_competitivo") > 0)
         )
     )
+    pairs = keep(pairs)
 
     # Mean bidder count over every lot of the year (any size) where both bid.
     all_lots = lots.select("id_lote", F.year("data").alias("ano"), "num_propostas")

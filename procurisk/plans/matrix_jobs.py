@@ -21,10 +21,22 @@ from procurisk.sources.tables import Tables
 class RiskModels:
     """Lazy upstream models over the tables of one folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, restrict_partners: bool = True):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, restrict_partners: bool = True, materialize: bool = True
+    ):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.restrict_partners = restrict_partners
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a model that several others read, so it is computed once.
+
+        The checkpoint lands in the session's shared checkpoint folder and cuts
+        the lineage: readers scan the stored rows instead of re-expanding the
+        model's plan, and a lost executor costs only the stage that read it.
+        """
+        return df.checkpoint() if self.materialize else df
 
     @cached_property
     def partners(self) -> DataFrame:
@@ -40,80 +52,112 @@ class RiskModels:
         if not self.restrict_partners:
             return self.partners
         docs = self.t.fornecedor.select(F.col("documento").alias("cnpj")).where(F.col("cnpj").isNotNull())
-        return self.partners.join(docs.distinct(), "cnpj", "left_semi")
+        return self._keep(self.partners.join(docs.distinct(), "cnpj", "left_semi"))
 
     @cached_property
     def companies(self) -> DataFrame:
-        return registers.latest_company_documents(self.t.empresa_documento)
+        return self._keep(
+            registers.latest_company_documents(self.t.empresa_documento)
+        )
 
     # partner risk
     @cached_property
     def politicians(self) -> DataFrame:
-        return partners.partner_politician(self.supplier_partners, self.t.candidatura)
+        return self._keep(
+            partners.partner_politician(self.supplier_partners, self.t.candidatura)
+        )
 
     @cached_property
     def sanctioned_partners(self) -> DataFrame:
-        return partners.partner_sanctioned(self.supplier_partners, self.t.punicao)
+        return self._keep(
+            partners.partner_sanctioned(self.supplier_partners, self.t.punicao)
+        )
 
     @cached_property
     def beneficiary_partners(self) -> DataFrame:
-        return partners.partner_beneficiary(self.supplier_partners, self.t.beneficios_sociais)
+        return self._keep(
+            partners.partner_beneficiary(self.supplier_partners, self.t.beneficios_sociais)
+        )
 
     @cached_property
     def donor_partners(self) -> DataFrame:
-        return partners.partner_donor(self.supplier_partners, self.t.doacao_campanha)
+        return self._keep(
+            partners.partner_donor(self.supplier_partners, self.t.doacao_campanha)
+        )
 
     @cached_property
     def vendor_partners(self) -> DataFrame:
-        return partners.partner_campaign_vendor(self.supplier_partners, self.t.despesa_campanha, self.t.candidatura)
+        return self._keep(
+            partners.partner_campaign_vendor(self.supplier_partners, self.t.despesa_campanha, self.t.candidatura)
+        )
 
     # company risk
     @cached_property
     def sanctioned_companies(self) -> DataFrame:
-        return company.company_sanctioned(self.t.punicao)
+        return self._keep(
+            company.company_sanctioned(self.t.punicao)
+        )
 
     @cached_property
     def donor_companies(self) -> DataFrame:
-        return company.company_donor(self.t.doacao_campanha)
+        return self._keep(
+            company.company_donor(self.t.doacao_campanha)
+        )
 
     @cached_property
     def vendor_companies(self) -> DataFrame:
-        return company.company_campaign_vendor(self.t.despesa_campanha, self.t.candidatura)
+        return self._keep(
+            company.company_campaign_vendor(self.t.despesa_campanha, self.t.candidatura)
+        )
 
     @cached_property
     def precocity(self) -> DataFrame:
-        return company.company_precocity(
-            self.t.proposta, self.t.contrato, self.t.fornecedor, registers.company_founding(self.t.empresa_documento)
+        return self._keep(
+            company.company_precocity(
+                self.t.proposta, self.t.contrato, self.t.fornecedor, registers.company_founding(self.t.empresa_documento)
+            )
         )
 
     # collusion
     @cached_property
     def same_group(self) -> DataFrame:
-        return collusion.collusion_same_group(self.t.proposta, self.t.lote, self.t.fornecedor)
+        return self._keep(
+            collusion.collusion_same_group(self.t.proposta, self.t.lote, self.t.fornecedor)
+        )
 
     @cached_property
     def same_phone(self) -> DataFrame:
-        return collusion.collusion_same_phone(
-            self.t.proposta, self.t.lote, self.t.fornecedor, registers.company_phones(self.t.empresa_documento)
+        return self._keep(
+            collusion.collusion_same_phone(
+                self.t.proposta, self.t.lote, self.t.fornecedor, registers.company_phones(self.t.empresa_documento)
+            )
         )
 
     @cached_property
     def shared_partner(self) -> DataFrame:
-        return collusion.collusion_shared_partner(self.t.proposta, self.t.lote, self.t.fornecedor, self.partners)
+        return self._keep(
+            collusion.collusion_shared_partner(self.t.proposta, self.t.lote, self.t.fornecedor, self.partners)
+        )
 
     @cached_property
     def price_difference(self) -> DataFrame:
-        return collusion.collusion_price_difference(self.t.proposta, self.t.lote, self.t.fornecedor)
+        return self._keep(
+            collusion.collusion_price_difference(self.t.proposta, self.t.lote, self.t.fornecedor)
+        )
 
     @cached_property
     def top_loser(self) -> DataFrame:
-        return collusion.collusion_top_loser(self.t.proposta, self.t.lote, self.t.contrato, self.t.fornecedor)
+        return self._keep(
+            collusion.collusion_top_loser(self.t.proposta, self.t.lote, self.t.contrato, self.t.fornecedor)
+        )
 
     # features
     @cached_property
     def activities(self) -> DataFrame:
-        return features.activity_diversity(
-            registers.company_activity_codes(self.t.empresa_documento), self.t.fornecedor
+        return self._keep(
+            features.activity_diversity(
+                registers.company_activity_codes(self.t.empresa_documento), self.t.fornecedor
+            )
         )
 
     @cached_property
@@ -124,44 +168,51 @@ class RiskModels:
 
     @cached_property
     def keys(self) -> DataFrame:
-        return supplier_risk.supplier_keys(self.t.proposta, self.t.contrato, self.t.fornecedor)
+        return self._keep(
+            supplier_risk.supplier_keys(self.t.proposta, self.t.contrato, self.t.fornecedor)
+        )
 
     @cached_property
     def flags(self) -> DataFrame:
-        return supplier_risk.supplier_flags(
-            self.keys,
-            politicians=self.politicians,
-            sanctioned_partners=self.sanctioned_partners,
-            beneficiary_partners=self.beneficiary_partners,
-            donor_partners=self.donor_partners,
-            vendor_partners=self.vendor_partners,
-            sanctioned_companies=self.sanctioned_companies,
-            donor_companies=self.donor_companies,
-            vendor_companies=self.vendor_companies,
-            same_group=self.same_group,
-            same_phone=self.same_phone,
-            shared_partner=self.shared_partner,
-            price_difference=self.price_difference,
-            top_loser=self.top_loser,
+        return self._keep(
+            supplier_risk.supplier_flags(
+                self.keys,
+                politicians=self.politicians,
+                sanctioned_partners=self.sanctioned_partners,
+                beneficiary_partners=self.beneficiary_partners,
+                donor_partners=self.donor_partners,
+                vendor_partners=self.vendor_partners,
+                sanctioned_companies=self.sanctioned_companies,
+                donor_companies=self.donor_companies,
+                vendor_companies=self.vendor_companies,
+                same_group=self.same_group,
+                same_phone=self.same_phone,
+                shared_partner=self.shared_partner,
+                price_difference=self.price_difference,
+                top_loser=self.top_loser,
+            )
         )
 
     @cached_property
     def supplier_matrix(self) -> DataFrame:
-        return supplier_risk.supplier_matrix(
-            self.flags,
-            self.companies,
-            features.supplier_bid_profile(self.t.proposta, self.t.lote),
-            features.supplier_contract_profile(self.t.contrato, self.t.aditivo),
-            self.activities,
-            self.ties,
-            features.competitor_counts(self.t.proposta),
-            self.precocity,
+        return self._keep(
+            supplier_risk.supplier_matrix(
+                self.flags,
+                self.companies,
+                features.supplier_bid_profile(self.t.proposta, self.t.lote),
+                features.supplier_contract_profile(self.t.contrato, self.t.aditivo),
+                self.activities,
+                self.ties,
+                features.competitor_counts(self.t.proposta),
+                self.precocity,
+            )
         )
 
-
     @cached_property
     def network(self) -> DataFrame:
-        return network_of(self)
+        return self._keep(
+            network_of(self)
+        )
 
     @cached_property
     def politician_matrix(self) -> DataFrame:

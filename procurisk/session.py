@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -56,6 +56,7 @@ def _read_members(
     encoding: str,
     skip: int,
     chunk_rows: int,
+    positional: bool = False,
 ) -> Iterator[pd.DataFrame]:
     for batch in paths:
         for path in batch["path"]:
@@ -65,17 +66,23 @@ def _read_members(
                     names = [n for n in zf.namelist() if fnmatch.fnmatch(n, member_glob)]
                     for name in names:
                         with zf.open(name) as raw:
-                            yield from _chunks(io.TextIOWrapper(raw, encoding), path, name, columns, sep, skip, chunk_rows)
+                            yield from _chunks(
+                                io.TextIOWrapper(raw, encoding), path, name, columns, sep, skip, chunk_rows, positional
+                            )
             else:
                 with open(local, encoding=encoding, newline="") as fh:
-                    yield from _chunks(fh, path, "", columns, sep, skip, chunk_rows)
+                    yield from _chunks(fh, path, "", columns, sep, skip, chunk_rows, positional)
 
 
-def _chunks(fh, path, member, columns, sep, skip, chunk_rows) -> Iterator[pd.DataFrame]:
+def _chunks(fh, path, member, columns, sep, skip, chunk_rows, positional=False) -> Iterator[pd.DataFrame]:
     reader = pd.read_csv(
         fh, sep=sep, dtype=str, keep_default_na=False, skiprows=skip, chunksize=chunk_rows, quotechar='"'
     )
     for chunk in reader:
+        if positional:
+            if len(chunk.columns) != len(columns):
+                raise ValueError(f"{member or path}: {len(chunk.columns)} columns, layout has {len(columns)}")
+            chunk.columns = columns
         out = pd.DataFrame({c: chunk[c] if c in chunk.columns else None for c in columns})
         out["arquivo"] = path
         out["membro"] = member
@@ -91,19 +98,35 @@ def scan_files_on_executors(
     encoding: str = "latin-1",
     skip: int = 0,
     chunk_rows: int = 100_000,
+    positional: bool = False,
 ) -> DataFrame:
     """Delimited files, zipped or with ``skip`` banner lines, read by the executors.
 
     Each archive or file becomes one task; inside an archive every member
     whose name matches ``member_glob`` is read (one, the first, one per state:
     the glob decides).  Only ``columns`` are kept, as text; ``arquivo`` and
-    ``membro`` name the source of each row.
+    ``membro`` name the source of each row.  With ``positional`` the file's
+    header is ignored and its columns take the names in ``columns``, in order.
     """
     listing = spark.read.format("binaryFile").load(path).select("path")
-    n = max(1, listing.count())
+    return read_listed_files(listing, columns, member_glob, sep, encoding, skip, chunk_rows, positional)
+
+
+def read_listed_files(
+    listing: DataFrame,
+    columns: list[str],
+    member_glob: str = "*.csv",
+    sep: str = ";",
+    encoding: str = "latin-1",
+    skip: int = 0,
+    chunk_rows: int = 100_000,
+    positional: bool = False,
+) -> DataFrame:
+    """The rows of the files named in ``listing.path`` (one task per file), as text columns."""
     schema = StructType([StructField(c, StringType()) for c in [*columns, "arquivo", "membro"]])
-    return listing.repartition(n, "path").mapInPandas(
-        lambda it: _read_members(it, columns, member_glob, sep, encoding, skip, chunk_rows), schema
+    n = max(1, listing.count())
+    return listing.select("path").repartition(n, "path").mapInPandas(
+        lambda it: _read_members(it, columns, member_glob, sep, encoding, skip, chunk_rows, positional), schema
     )
 
 
@@ -228,3 +251,63 @@ def discover_releases(pages: DataFrame, grain: str = "day", url_col: str = "url"
     return pages.select(url_col, F.concat(F.col(url_col), F.lit("/"), stamp).alias("url_arquivo")).where(
         F.col("url_arquivo").isNotNull()
     )
+
+
+class _ElementText(HTMLParser):
+    """Text of the first element whose class list holds ``css_class`` (or whose id is ``element_id``)."""
+
+    VOID = {"br", "img", "hr", "meta", "link", "input", "area", "base", "col", "embed", "source", "track", "wbr"}
+
+    def __init__(self, css_class: str | None = None, element_id: str | None = None):
+        super().__init__()
+        self.css_class, self.element_id = css_class, element_id
+        self.depth = 0
+        self.done = False
+        self.parts: list[str] = []
+
+    def _hit(self, attrs) -> bool:
+        a = dict(attrs)
+        if self.css_class and self.css_class in (a.get("class") or "").split():
+            return True
+        return bool(self.element_id) and a.get("id") == self.element_id
+
+    def handle_starttag(self, tag, attrs):
+        if self.done or tag in self.VOID:
+            return
+        if self.depth:
+            self.depth += 1
+        elif self._hit(attrs):
+            self.depth = 1
+
+    def handle_endtag(self, tag):
+        if self.depth and tag not in self.VOID:
+            self.depth -= 1
+            self.done = self.depth == 0
+
+    def handle_data(self, data):
+        if self.depth:
+            self.parts.append(data)
+
+
+def element_text(html: str, css_class: str | None = None, element_id: str | None = None) -> str | None:
+    """Concatenated text of the first matching element of ``html``, or None."""
+    p = _ElementText(css_class, element_id)
+    p.feed(html or "")
+    return "".join(p.parts) if p.parts or p.done else None
+
+
+def page_texts(pages: DataFrame, fields: dict[str, dict], keep: list[str], html_col: str = "html") -> DataFrame:
+    """Columns ``keep`` plus, per entry of ``fields`` (name -> ``css_class``/``element_id``),
+    the text of the page's first matching element."""
+    schema = StructType(
+        [*[pages.schema[c] for c in keep], *[StructField(name, StringType()) for name in fields]]
+    )
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = b[keep].copy()
+            for name, sel in fields.items():
+                out[name] = [element_text(h, **sel) for h in b[html_col]]
+            yield out
+
+    return pages.select(*keep, html_col).mapInPandas(parse, schema)

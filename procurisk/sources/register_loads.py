@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from procurisk.functions.taxids import digits_only, pad_left
 from procurisk.functions.text import fold_ascii, squeeze_spaces
@@ -464,3 +465,193 @@ def offence_taxonomy(raw: DataFrame, set_col: str = "id", rule_col: str = "regra
         F.slice(parts, 3, 100).alias("qualificadores"),
         "termina_ponto_virgula",
     )
+
+
+# ------------------------------------------------- exposed persons, market bans
+
+
+def _folded(c: Column) -> Column:
+    return fold_ascii(F.upper(F.trim(c)))
+
+
+EXPOSED_PERSON_HEADERS = {
+    "CPF": "cpf_mascarado",
+    "Nome_PEP": "nome",
+    "Sigla_Função": "sigla_funcao",
+    "Descrição_Função": "descricao_funcao",
+    "Nível_Função": "nivel_funcao",
+    "Nome_Órgão": "nome_orgao",
+    "Data_Início_Exercício": "data_inicio_exercicio",
+    "Data_Fim_Exercício": "data_fim_exercicio",
+    "Data_Fim_Carência": "data_fim_carencia",
+}
+"""Headers of the politically exposed persons list and their column names."""
+
+
+def exposed_persons(raw: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Politically exposed persons: 3 lenient dates, 4 folded texts, CPF kept to digits and ``*``.
+
+    ``cpf_mascarado_prefix`` is the first six characters of the masked CPF
+    without asterisks.
+    """
+    df = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in EXPOSED_PERSON_HEADERS.items()])
+    cpf = digits_only("cpf_mascarado", "*")
+    return df.select(
+        cpf.alias("cpf_mascarado"),
+        _folded(F.col("nome")).alias("nome"),
+        _folded(F.col("sigla_funcao")).alias("sigla_funcao"),
+        _folded(F.col("descricao_funcao")).alias("descricao_funcao"),
+        "nivel_funcao",
+        _folded(F.col("nome_orgao")).alias("nome_orgao"),
+        *[
+            F.try_to_date(F.col(c), "d/M/yyyy").alias(c)
+            for c in ("data_inicio_exercicio", "data_fim_exercicio", "data_fim_carencia")
+        ],
+        _day(as_of).alias("data_coleta"),
+        F.replace(F.substring(cpf, 1, 6), F.lit("*"), F.lit("")).alias("cpf_mascarado_prefix"),
+    )
+
+
+MARKET_SUSPENSION_FIELDS = {
+    "Número do Processo": "numero_processo",
+    "Participante": "nome",
+    "Tipo de Decisão": "tipo_decisao",
+    "Data do Julgamento CVM": "data_julgamento",
+    "Data de vigência da penalidade": "data_vigencia",
+    "Tempo de afastamento": "tempo_vigencia",
+}
+"""Table headings of the securities regulator's suspension page and their column names."""
+
+
+def market_suspensions(table_rows: DataFrame) -> DataFrame:
+    """Suspension rows (from :func:`procurisk.sources.files.scan_html_table`) in 7 columns.
+
+    The name is folded to ASCII upper case, both dates are parsed leniently
+    and ``link`` is the decision document of the row.
+    """
+    f = {c: F.col("campos")[h] for h, c in MARKET_SUSPENSION_FIELDS.items()}
+    return table_rows.select(
+        f["numero_processo"].alias("numero_processo"),
+        _folded(f["nome"]).alias("nome"),
+        f["tipo_decisao"].alias("tipo_decisao"),
+        F.try_to_date(f["data_julgamento"], "d/M/yyyy").alias("data_julgamento"),
+        F.try_to_date(f["data_vigencia"], "d/M/yyyy").alias("data_vigencia"),
+        f["tempo_vigencia"].alias("tempo_vigencia"),
+        F.col("link"),
+    )
+
+
+# ------------------------------------------------------ aircraft and embargoes
+
+
+def _owner_name(c: Column) -> Column:
+    return F.regexp_replace(fold_ascii(F.upper(F.trim(c))), "'", "")
+
+
+def aircraft(raw: DataFrame) -> DataFrame:
+    """The aircraft register (read with its banner line skipped), every column text.
+
+    Owner and operator IDs (``CPF_CNPJ``, ``CPF_CGC``) lose ``.``, ``-`` and
+    ``/``; owner and operator names are folded to ASCII upper case without
+    apostrophes.
+    """
+    return raw.withColumns(
+        {
+            "CPF_CNPJ": F.regexp_replace("CPF_CNPJ", "[.\\-/]", ""),
+            "CPF_CGC": F.regexp_replace("CPF_CGC", "[.\\-/]", ""),
+            "PROPRIETARIO": _owner_name(F.col("PROPRIETARIO")),
+            "NM_OPERADOR": _owner_name(F.col("NM_OPERADOR")),
+        }
+    )
+
+
+# Fields of an environmental embargo record, in output order.
+EMBARGO_FIELDS = [
+    "SEQ_TAD", "DES_STATUS_FORMULARIO", "DES_STATUS_FORMULARIO_AIE", "SIT_CANCELADO", "NUM_TAD", "SER_TAD",
+    "COD_SUBSTITUICAO", "DAT_EMBARGO", "DAT_IMPRESSAO", "FORMA_ENTREGA", "NUM_PESSOA_EMBARGO", "NOME_EMBARGADO",
+    "CPF_CNPJ_EMBARGADO", "NUM_PROCESSO", "DES_TAD", "COD_MUNICIPIO", "MUNICIPIO", "UF", "DES_LOCALIZACAO",
+    "NUM_LONGITUDE_TAD", "NUM_LATITUDE_TAD", "DETER_PRODES", "ID_POLIGONO", "EMBARGA_POLIGONO",
+    "QTD_AREA_EMBARGADA", "NOME_IMOVEL", "TIPO_AREA", "GEOM_AREA_EMBARGADA", "DAT_ULT_ALTER_GEOM",
+    "UNID_APRESENTACAO", "UNID_CONTROLE", "SIT_DESEMBARGO", "TIPO_DESEMBARGO", "DAT_DESEMBARGO",
+    "DES_DESEMBARGO", "SEQ_AUTO_INFRACAO", "NUM_AUTO_INFRACAO", "SEQ_NOTIFICACAO", "SEQ_ACAO_FISCALIZATORIA",
+    "CD_ACAO_FISCALIZATORIA", "OPERACAO", "SEQ_ORDEM_FISCALIZACAO", "ORDEM_FISCALIZACAO", "UNID_ORDENADORA",
+    "SEQ_SOLICITACAO_RECURSO", "SOLICITACAO_RECURSO", "OPERACAO_SOL_RECURSO", "DAT_ULT_ALTERACAO",
+    "TIPO_ALTERACAO", "JUSTIFICATIVA_ALTERACAO", "ULTIMA_ATUALIZACAO_RELATORIO",
+]
+
+def embargo_item_schema() -> StructType:
+    """Schema of one element of the embargo envelope's ``data`` array (all text)."""
+    return StructType([StructField(f, StringType()) for f in EMBARGO_FIELDS])
+
+
+def embargoes(items: DataFrame) -> DataFrame:
+    """Embargo records (one per envelope element) with the 51 fields named in lower case."""
+    return items.select(*[F.col(f).cast("string").alias(f.lower()) for f in EMBARGO_FIELDS])
+
+
+# ---------------------------------------------------------- financial institutions
+
+
+def financial_institutions(
+    banks: DataFrame, segments: DataFrame, insurers: DataFrame, markets: DataFrame, as_of: str | dt.date
+) -> DataFrame:
+    """Distinct (cnpj_raiz, segmento, data_coleta) of banks and insurers.
+
+    ``banks`` holds (CNPJ, id_segmento) rows of the central bank's lists and
+    ``segments`` (id, nome) names them; segments without a name are skipped
+    and roots are padded to 8.  ``insurers`` holds (entcgc, mercodigo) and
+    ``markets`` (Codigo, Descricao) names the market; the root is the first 8
+    characters.  Segment labels are folded to ASCII upper case and blank
+    roots are dropped.  Both lookups are tiny code lists, broadcast by size.
+    """
+    named = segments.where(F.col("nome").isNotNull() & (F.col("nome") != ""))
+    b = banks.join(F.broadcast(named), banks["id_segmento"] == named["id"]).select(
+        pad_left(F.col("CNPJ"), 8).alias("cnpj_raiz"), F.col("nome").alias("segmento")
+    )
+    i = insurers.join(F.broadcast(markets), insurers["mercodigo"] == markets["Codigo"], "left").select(
+        F.substring("entcgc", 1, 8).alias("cnpj_raiz"), F.col("Descricao").alias("segmento")
+    )
+    both = b.unionByName(i).withColumn("segmento", _folded(F.col("segmento")))
+    return (
+        both.where(F.col("cnpj_raiz").isNotNull() & (F.col("cnpj_raiz") != ""))
+        .distinct()
+        .withColumn("data_coleta", _day(as_of))
+    )
+
+
+# ---------------------------------------------------------- enforcement decisions
+
+DECISION_MARKER = "DECISÃO"
+"""Heading that opens the decision text of a sanction-case page."""
+
+
+def enforcement_decisions(pages: DataFrame, as_of: str | dt.date, max_chars: int = 8000) -> DataFrame:
+    """One row per party ID of each decision page (``url``, ``html``).
+
+    The case number is the digits of the URL's last segment; parties come
+    from the page's ``documentDescription`` element and the decision from its
+    ``content-core`` element, starting at the decision heading (null when the
+    heading is missing) and cut to ``max_chars``.  The ruling date is the
+    first ``d/m/yyyy`` on the first line that starts with ``Data``.  Party IDs
+    are the CPFs and CNPJs found in the parties text (one null row if none).
+    """
+    from procurisk.operators.cleaning import extract_tax_ids
+    from procurisk.sources.files import page_texts
+
+    texts = page_texts(
+        pages,
+        {"interessados": {"css_class": "documentDescription"}, "texto": {"element_id": "content-core"}},
+        keep=["url"],
+    )
+    start = F.instr(F.col("texto"), DECISION_MARKER)
+    date_line = F.regexp_extract(F.col("texto"), "(?m)^Data.*$", 0)
+    date_text = F.regexp_extract(date_line, r"\b(\d{1,2})/(\d{1,2})/(\d{4})\b", 0)
+    decisions = texts.select(
+        F.col("url").alias("link"),
+        F.regexp_replace(F.element_at(F.split("url", "/"), -1), "[^0-9]", "").alias("numero_processo"),
+        "interessados",
+        F.when(start > 0, F.substring(F.col("texto"), start, max_chars)).alias("decisao"),
+        F.try_to_date(F.when(date_text != "", date_text), "d/M/yyyy").alias("data_julgamento"),
+        _day(as_of).alias("data_observacao"),
+    )
+    return extract_tax_ids(decisions, "interessados", "documento_interessado")

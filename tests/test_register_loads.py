@@ -94,3 +94,77 @@ def test_simple_register_loads(spark):
     assert sorted(bp.columns) == ["CPF_CNPJ", "NOME", "PAS"] and bp.count() == 2
     ia = rl.irregular_accounts(spark.createDataFrame([("123.456.789-01", "05/06/2021")], ["cpf_cnpj", "data_julgamento"]), "2024-01-01").collect()[0]
     assert (ia.cpf_cnpj, ia.data_julgamento, ia.data_observacao) == ("12345678901", dt.date(2021, 6, 5), dt.date(2024, 1, 1))
+
+
+def test_exposed_persons_and_market_suspensions(spark):
+    from procurisk.sources.files import scan_html_table
+
+    raw = spark.createDataFrame(
+        [("***.456.789-**", " joão ", "dep", "Deputado", "1", "Câmara", "01/02/2019", "", "31/01/2025")],
+        "CPF string, Nome_PEP string, `Sigla_Função` string, `Descrição_Função` string, `Nível_Função` string, "
+        "`Nome_Órgão` string, `Data_Início_Exercício` string, `Data_Fim_Exercício` string, `Data_Fim_Carência` string",
+    )
+    r = rl.exposed_persons(raw, "2024-01-01").collect()[0]
+    assert (r.cpf_mascarado, r.nome, r.nome_orgao, r.data_inicio_exercicio, r.data_fim_exercicio, r.cpf_mascarado_prefix) == (
+        "***456789**", "JOAO", "CAMARA", dt.date(2019, 2, 1), None, "456"
+    )
+    # a made-up suspension page for the test
+    page = (
+        "<table><tr><td>Número do Processo</td><td>Participante</td><td>Tipo de Decisão</td>"
+        "<td>Data do Julgamento CVM</td><td>Data de vigência da penalidade</td><td>Tempo de afastamento</td><td>Decisão</td></tr>"
+        "<tr><td>19957.1/2020</td><td>Zé Ninguém</td><td>Inabilitação</td><td>10/03/2021</td><td>x</td><td>5 anos</td>"
+        "<td class='xl70'><a href='/d.pdf'>ver</a></td></tr></table>"
+    )
+    rows = scan_html_table(spark.createDataFrame([("p", page)], ["page_id", "html"]))
+    got = rl.market_suspensions(rows).collect()[0]
+    assert (got.numero_processo, got.nome, got.data_julgamento, got.data_vigencia, got.link) == (
+        "19957.1/2020", "ZE NINGUEM", dt.date(2021, 3, 10), None, "/d.pdf"
+    )
+
+
+def test_aircraft_and_embargoes(spark, tmp_path_factory):
+    import json
+    import os
+
+    from procurisk.sources.files import scan_json_envelope
+
+    raw = spark.createDataFrame([("12.345.678/0001-90", "123.456.789-01", " d'ávila táxi aéreo ", "Zé")], ["CPF_CNPJ", "CPF_CGC", "PROPRIETARIO", "NM_OPERADOR"])
+    r = rl.aircraft(raw).collect()[0]
+    assert (r.CPF_CNPJ, r.CPF_CGC, r.PROPRIETARIO, r.NM_OPERADOR) == ("12345678000190", "12345678901", "DAVILA TAXI AEREO", "ZE")
+    folder = str(tmp_path_factory.mktemp("embargo"))
+    with open(os.path.join(folder, "e.json"), "w") as fh:
+        json.dump({"data": [{"SEQ_TAD": "1", "UF": "PA", "EXTRA": "x"}, {"SEQ_TAD": "2"}]}, fh)
+    items = scan_json_envelope(spark, os.path.join(folder, "e.json"), rl.embargo_item_schema(), "data")
+    got = rl.embargoes(items)
+    assert len(got.columns) == 51 and got.columns[0] == "seq_tad"
+    assert sorted((x.seq_tad, x.uf) for x in got.collect()) == [("1", "PA"), ("2", None)]
+
+
+def test_financial_institutions(spark):
+    banks = spark.createDataFrame([("1234567", 1), ("1234567", 1), ("7654321", 2), (None, 1)], "CNPJ string, id_segmento int")
+    segments = spark.createDataFrame([(1, "Bancos Múltiplos"), (2, "")], "id int, nome string")
+    insurers = spark.createDataFrame([("33000000000100", 5), ("", 5)], "entcgc string, mercodigo int")
+    markets = spark.createDataFrame([(5, "Seguros")], "Codigo int, Descricao string")
+    got = sorted((r.cnpj_raiz, r.segmento) for r in rl.financial_institutions(banks, segments, insurers, markets, "2024-01-01").collect())
+    assert got == [("01234567", "BANCOS MULTIPLOS"), ("33000000", "SEGUROS")]
+
+
+def test_enforcement_decisions(spark):
+    # a made-up decision page for the test
+    html = (
+        "<html><div class='documentDescription'>Fulano (CPF 123.456.789-01) e Empresa X (12.345.678/0001-90)</div>"
+        "<div id='content-core'><p>Processo</p>\nData do julgamento: 5/3/2021\n<p>DECISÃO: multa</p><br></div></html>"
+    )
+    pages = spark.createDataFrame(
+        [("https://x/pas-2020-0042", html), ("https://x/pas-7", "<div id='content-core'>sem marcador</div>")],
+        ["url", "html"],
+    )
+    got = sorted(
+        (r.numero_processo, r.documento_interessado or "", r.decisao, r.data_julgamento)
+        for r in rl.enforcement_decisions(pages, "2024-01-01").collect()
+    )
+    assert got == [
+        ("20200042", "12345678000190", "DECISÃO: multa", dt.date(2021, 3, 5)),
+        ("20200042", "12345678901", "DECISÃO: multa", dt.date(2021, 3, 5)),
+        ("7", "", None, None),
+    ]
