@@ -10,19 +10,9 @@ from procurisk.plans.matrix_jobs import RiskModels
 from tests.oracle import assert_same, duckdb_frame, sql_text
 
 
-def _cte(name):
-    return f"{name} AS ({sql_text(name).strip().rstrip(';')})"
-
-
-def test_party_ties_matches_sql(spark, odd):
-    sources = ["partner_politician", "company_donor", "partner_donor", "company_campaign_vendor", "partner_campaign_vendor"]
-    union = " UNION ".join(f"SELECT cnpj, partido FROM {s} WHERE cargo <> 'VEREADOR' AND cnpj IS NOT NULL" for s in sources)
-    sql = (
-        "WITH " + ", ".join(_cte(s) for s in sources)
-        + f", t AS ({union}) SELECT cnpj, count(partido)::BIGINT AS n_vinculos_partidarios, "
-        "coalesce(string_agg(partido, '; ' ORDER BY partido), '') AS vinculo_partidario FROM t GROUP BY cnpj"
-    )
-    assert_same(matrix_jobs.party_ties_job(spark, odd), duckdb_frame(sql, odd))
+def test_party_ties_matches_sql(spark, sf01, odd):
+    for d in (sf01, odd):
+        assert_same(matrix_jobs.party_ties_job(spark, d), duckdb_frame(sql_text("party_ties"), d))
 
 
 @pytest.fixture(scope="module")
