@@ -132,3 +132,9 @@ def test_full_build_stores_the_same_matrix(spark, odd):
     stored = spark.read.parquet(f"{out}/matriz_risco/fornecedor")
     assert_same(stored, matrix_jobs.supplier_matrix_job(spark, odd).toPandas())
     assert {name for name, _ in SHARED_MODELS} <= set(summary)
+
+
+@pytest.mark.parametrize("name", ["supplier_flags", "supplier_matrix"])
+def test_flagship_matches_sql(spark, sf01, odd, name):
+    for d in (sf01, odd):
+        assert_same(getattr(matrix_jobs, f"{name}_job")(spark, d), duckdb_frame(sql_text(name), d))
