@@ -252,8 +252,9 @@ def collusion_shared_partner(
     Sums count every matching register row: a partner listed twice (a
     re-sent document) or a document shared by two supplier ids doubles them,
     and ``valor_propostas_ganhadoras_y`` sums y's bids in lots **x** won.
-    Co-bidding is aggregated per document pair before partners are attached,
-    so a person who is partner in many firms never pairs all of them.
+    Co-bidding is aggregated per document pair from per-(lot, document)
+    partials, and partner matches start from big winners only, so a person
+    who is partner in many firms never pairs all of them.
     """
     parts = _doc_partials(bids, lots, suppliers, max_bids)
     small = lots.where(F.col("num_propostas") <= max_bids).select("id_lote")
@@ -307,35 +308,29 @@ def collusion_shared_partner(
         F.sum(F.col("swy") * F.col("cx")).alias("own_won_y"),
     )
 
+    # Partners shared by a big winner's company (x) and another supplier company
+    # (y).  Only x's partners start the match, so a person listed by many
+    # firms fans out once per big-winner firm, never into all pairs of firms.
     listed = partners.where(F.col("documento_socio").isNotNull()).groupBy(
         "cnpj", "documento_socio", "nome_socio"
     ).agg(F.count(F.lit(1)).alias("k"))
-    pairs = stats.select("cnpj_empresa_x", "cnpj_empresa_y").distinct()
     px = listed.where(F.length("documento_socio") == 11).select(
         F.col("cnpj").alias("cnpj_empresa_x"),
         F.col("documento_socio").alias("cpf_socio"),
         "nome_socio",
         F.col("k").alias("kx"),
-    )
+    ).join(n_big, "cnpj_empresa_x")
     py = listed.select(
         F.col("cnpj").alias("cnpj_empresa_y"),
         F.col("documento_socio").alias("cpf_socio"),
         "nome_socio",
         F.col("k").alias("ky"),
-    )
+    ).join(n_ids, "cnpj_empresa_y")
     shared = (
-        pairs.join(px, "cnpj_empresa_x")
-        .join(py, ["cnpj_empresa_y", "cpf_socio", "nome_socio"])
+        px.join(py, ["cpf_socio", "nome_socio"])
+        .where(F.substring("cnpj_empresa_x", 1, 8) != F.substring("cnpj_empresa_y", 1, 8))
         .groupBy("cnpj_empresa_x", "cnpj_empresa_y", "cpf_socio")
-        .agg(F.sum(F.col("kx") * F.col("ky")).alias("m"))
-        .join(n_big, "cnpj_empresa_x")
-        .join(n_ids, "cnpj_empresa_y")
-        .select(
-            "cnpj_empresa_x",
-            "cnpj_empresa_y",
-            "cpf_socio",
-            (F.col("m") * F.col("n_big") * F.col("n_ids")).alias("m"),
-        )
+        .agg(F.sum(F.col("kx") * F.col("ky") * F.col("n_big") * F.col("n_ids")).alias("m"))
     )
     j = stats.join(shared, ["cnpj_empresa_x", "cnpj_empresa_y"])
     m = F.col("m")

@@ -22,7 +22,7 @@ class RiskModels:
     """Lazy upstream models over the tables of one folder."""
 
     def __init__(
-        self, spark: SparkSession, tables_dir: str, restrict_partners: bool = True, materialize: bool = True
+        self, spark: SparkSession, tables_dir: str, restrict_partners: bool = True, materialize: bool = False
     ):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
@@ -30,11 +30,15 @@ class RiskModels:
         self.materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a model that several others read, so it is computed once.
+        """With ``materialize``, checkpoint each model as it is first used.
 
         The checkpoint lands in the session's shared checkpoint folder and cuts
         the lineage: readers scan the stored rows instead of re-expanding the
         model's plan, and a lost executor costs only the stage that read it.
+        Each checkpoint is a job of its own, so this pays off when models are
+        large and read many times; every matrix reads each model once, so the
+        default plans them lazily as one query.  The full rebuild stores every
+        model instead.
         """
         return df.checkpoint() if self.materialize else df
 
