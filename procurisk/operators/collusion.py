@@ -155,6 +155,33 @@ def _symmetric_pairs(bids: DataFrame, lots: DataFrame, max_bids: int) -> DataFra
     )
 
 
+def _symmetry_groups(pairs: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key``: distinct tenders and lots, and winning rows and values of each side.
+
+    A lot belongs to one tender, so distinct counts come from nested groups
+    (pairs -> lot -> tender -> key) instead of ``countDistinct``, which would
+    expand every pair row once per distinct column.
+    """
+    wx = F.coalesce(F.col("ganhou_x"), F.lit(False))
+    wy = F.coalesce(F.col("ganhou_y"), F.lit(False))
+    per_lot = pairs.groupBy(*key, "id_licitacao", "id_lote").agg(
+        F.sum(F.when(wx, F.col("mult")).otherwise(F.lit(0))).alias("nx"),
+        F.sum(F.when(wy, F.col("mult")).otherwise(F.lit(0))).alias("ny"),
+        F.sum(F.when(wx, F.col("valor_x") * F.col("mult"))).alias("vx"),
+        F.sum(F.when(wy, F.col("valor_y") * F.col("mult"))).alias("vy"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("nx", "ny", "vx", "vy")]
+    per_tender = per_lot.groupBy(*key, "id_licitacao").agg(F.count(F.lit(1)).alias("nl"), *sums)
+    return per_tender.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_licitacoes_mesma_simetria"),
+        F.sum("nl").alias("n_lotes_mesma_simetria"),
+        F.sum("nx").alias("n_lotes_x_ganhou_simetria"),
+        F.sum("ny").alias("n_lotes_y_ganhou_simetria"),
+        sum_or_zero(F.col("vx")).alias("valor_total_x_ganhou_simetria"),
+        sum_or_zero(F.col("vy")).alias("valor_total_y_ganhou_simetria"),
+    )
+
+
 def collusion_price_difference(
     bids: DataFrame,
     lots: DataFrame,
@@ -172,20 +199,7 @@ def collusion_price_difference(
     p = _symmetric_pairs(bids, lots, max_bids).withColumn(
         "diferenca_valor_xy", exact_difference(F.col("valor_x"), F.col("valor_y"), 0)
     )
-    wx = F.coalesce(F.col("ganhou_x"), F.lit(False))
-    wy = F.coalesce(F.col("ganhou_y"), F.lit(False))
-    g = p.groupBy("id_base", "id_fornecedor_x", "id_fornecedor_y", "diferenca_valor_xy").agg(
-        F.countDistinct("id_licitacao").alias("n_licitacoes_mesma_simetria"),
-        F.countDistinct("id_lote").alias("n_lotes_mesma_simetria"),
-        F.sum(F.when(wx, F.col("mult")).otherwise(F.lit(0))).alias("n_lotes_x_ganhou_simetria"),
-        F.sum(F.when(wy, F.col("mult")).otherwise(F.lit(0))).alias("n_lotes_y_ganhou_simetria"),
-        sum_or_zero(F.when(wx, F.col("valor_x") * F.col("mult"))).alias(
-            "valor_total_x_ganhou_simetria"
-        ),
-        sum_or_zero(F.when(wy, F.col("valor_y") * F.col("mult"))).alias(
-            "valor_total_y_ganhou_simetria"
-        ),
-    )
+    g = _symmetry_groups(p, ["id_base", "id_fornecedor_x", "id_fornecedor_y", "diferenca_valor_xy"])
     kept = g.where(
         (F.col("n_licitacoes_mesma_simetria") >= min_tenders)
         & (F.col("n_lotes_mesma_simetria") >= min_lots)
@@ -384,22 +398,8 @@ def collusion_price_ratio(
         busy = small_rows.where(F.col("count") >= 2).select("id_fornecedor")
         p = p.join(busy.withColumnRenamed("id_fornecedor", "id_fornecedor_x"), "id_fornecedor_x", "left_semi")
         p = p.join(busy.withColumnRenamed("id_fornecedor", "id_fornecedor_y"), "id_fornecedor_y", "left_semi")
-    wx = F.coalesce(F.col("ganhou_x"), F.lit(False))
-    wy = F.coalesce(F.col("ganhou_y"), F.lit(False))
-    sim = (
-        p.groupBy("id_fornecedor_x", "id_fornecedor_y", "proporcao_valor_xy")
-        .agg(
-            F.countDistinct("id_licitacao").alias("n_licitacoes_mesma_simetria"),
-            F.countDistinct("id_lote").alias("n_lotes_mesma_simetria"),
-            F.sum(F.when(wx, F.col("mult")).otherwise(F.lit(0))).alias("n_lotes_x_ganhou_simetria"),
-            F.sum(F.when(wy, F.col("mult")).otherwise(F.lit(0))).alias("n_lotes_y_ganhou_simetria"),
-            sum_or_zero(F.when(wx, F.col("valor_x") * F.col("mult"))).alias("valor_total_x_ganhou_simetria"),
-            sum_or_zero(F.when(wy, F.col("valor_y") * F.col("mult"))).alias("valor_total_y_ganhou_simetria"),
-        )
-        .where(
-            (F.col("n_licitacoes_mesma_simetria") >= min_tenders)
-            & (F.col("n_lotes_mesma_simetria") >= min_lots)
-        )
+    sim = _symmetry_groups(p, ["id_fornecedor_x", "id_fornecedor_y", "proporcao_valor_xy"]).where(
+        (F.col("n_licitacoes_mesma_simetria") >= min_tenders) & (F.col("n_lotes_mesma_simetria") >= min_lots)
     )
     pair_ids = sim.select("id_fornecedor_x", "id_fornecedor_y").distinct()
     lot = small_lots(lots, 2, max_bids).join(lots.select("id_lote", "id_base"), "id_lote")
