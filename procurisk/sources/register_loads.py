@@ -17,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from procurisk.functions.taxids import digits_only, pad_left
 from procurisk.functions.text import fold_ascii, squeeze_spaces
+from procurisk.operators.cleaning import extract_tax_ids
+from procurisk.sources.files import page_texts
 
 SANCTION_COLUMNS = [
     "documento",
@@ -71,11 +73,13 @@ def _day(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def sanction_list(raw: DataFrame, origin: str, as_of: str | dt.date) -> DataFrame:
+def sanction_list(raw: DataFrame, origin: str, as_of: str | dt.date | None = None, collected: str | None = None) -> DataFrame:
     """One raw sanction list in the 12-column layout.
 
     Dates are day/month/year text parsed leniently (bad text gives null);
-    columns a list does not carry are typed nulls; ``data_coleta`` is ``as_of``.
+    columns a list does not carry are typed nulls; ``data_coleta`` is
+    ``as_of``, or the ``yyyy-MM-dd`` text of column ``collected`` when
+    archived collections are reloaded together.
     """
     rename, constants = SANCTION_LAYOUTS[origin]
     by_target = {target: F.col(f"`{source}`") for source, target in rename.items()}
@@ -86,7 +90,7 @@ def sanction_list(raw: DataFrame, origin: str, as_of: str | dt.date) -> DataFram
         elif name == "base_origem":
             c = F.lit(origin)
         elif name == "data_coleta":
-            c = _day(as_of)
+            c = F.to_date(F.col(collected), "yyyy-MM-dd") if collected else _day(as_of)
         elif name in constants:
             c = F.lit(constants[name])
         else:
@@ -95,9 +99,11 @@ def sanction_list(raw: DataFrame, origin: str, as_of: str | dt.date) -> DataFram
     return raw.select(*cols)
 
 
-def sanctions(lists: dict[str, DataFrame], as_of: str | dt.date) -> DataFrame:
+def sanctions(lists: dict[str, DataFrame], as_of: str | dt.date | None = None, collected: str | None = None) -> DataFrame:
     """All lists stacked, without deduplication (a sanction recurs per collection)."""
-    return reduce(lambda a, b: a.unionByName(b), [sanction_list(df, o, as_of) for o, df in lists.items()])
+    return reduce(
+        lambda a, b: a.unionByName(b), [sanction_list(df, o, as_of, collected) for o, df in lists.items()]
+    )
 
 
 BENEFIT_COLUMNS = [
@@ -256,15 +262,14 @@ CANDIDACY_HEADERS = {
 """Headers of the electoral court's candidacy files and their column names."""
 
 
-def _election_common(df: DataFrame, year: int, names: list[str], cpf: str = "cpf") -> DataFrame:
+def _election_common(df: DataFrame, year: int | None, names: list[str], cpf: str = "cpf") -> DataFrame:
     """Steps shared by candidacies, expenses and donations.
 
     Party renamed, names folded to ASCII upper case, office upper-cased, the
-    municipality blanked in national elections (``year % 4 == 2``), a blank
-    CPF nulled (as a CSV reader reads it), the rest padded to 11 and the
-    undisclosed marker nulled.
+    municipality blanked in national elections (``year % 4 == 2``; with no
+    ``year``, each row's ``ano`` decides), a blank CPF nulled (as a CSV reader
+    reads it), the rest padded to 11 and the undisclosed marker nulled.
     """
-    national = year % 4 == 2
     lookup = F.create_map(*[F.lit(x) for kv in PARTY_RENAMES.items() for x in kv])
     cols = {
         "partido": F.coalesce(F.try_element_at(lookup, F.col("partido")), F.col("partido")),
@@ -274,20 +279,30 @@ def _election_common(df: DataFrame, year: int, names: list[str], cpf: str = "cpf
         ),
     }
     cols.update({n: fold_ascii(F.trim(F.upper(n))) for n in names})
-    if national and "municipio" in df.columns:
-        cols["municipio"] = F.lit("")
+    if "municipio" in df.columns:
+        if year is None:
+            town = cols.get("municipio", F.col("municipio"))
+            cols["municipio"] = F.when(F.col("ano").cast("int") % 4 == 2, F.lit("")).otherwise(town)
+        elif year % 4 == 2:
+            cols["municipio"] = F.lit("")
     return df.withColumns(cols)
 
 
-def candidacies(raw: DataFrame, year: int) -> DataFrame:
+def candidacies(raw: DataFrame, year: int | None = None) -> DataFrame:
     """One row per (CPF, year, party, office) with the greatest value of the other columns.
 
     Rows without a CPF group by name instead; rows whose group key is null
-    are left out.  ``eleito`` is true for result codes 1, 2 and 3.
+    are left out.  ``eleito`` is true for result codes 1, 2 and 3.  ``year``
+    names the election of a one-year file; without it each row's year
+    applies, so several elections load together.
     """
     df = raw.withColumnsRenamed({k: v for k, v in CANDIDACY_HEADERS.items() if k in raw.columns})
-    df = df.withColumn("ano", F.col("ano").cast("int")).withColumn(
-        "eleito", F.col("eleito").cast("int").isin(ELECTED_RESULT_CODES)
+    df = df.withColumns(
+        {
+            "ano": F.col("ano").cast("int"),
+            "eleito": F.col("eleito").cast("int").isin(ELECTED_RESULT_CODES),
+            "numero": F.col("numero").cast("int"),
+        }
     )
     df = _election_common(df, year, ["nome", "municipio"])
     has_cpf = F.col("cpf").isNotNull() & (F.col("cpf") != "")
@@ -635,9 +650,6 @@ def enforcement_decisions(pages: DataFrame, as_of: str | dt.date, max_chars: int
     first ``d/m/yyyy`` on the first line that starts with ``Data``.  Party IDs
     are the CPFs and CNPJs found in the parties text (one null row if none).
     """
-    from procurisk.operators.cleaning import extract_tax_ids
-    from procurisk.sources.files import page_texts
-
     texts = page_texts(
         pages,
         {"interessados": {"css_class": "documentDescription"}, "texto": {"element_id": "content-core"}},

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from procurisk.sources import register_loads as rl
 from procurisk.sources.registers import headcount_by_year
