@@ -330,33 +330,52 @@ def elected_lookup(candidacies_df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _with_elected(df: DataFrame, candidacies_df: DataFrame) -> DataFrame:
     by_cpf, by_name = elected_lookup(candidacies_df)
     key = ["ano", "partido", "cargo"]
+    if "nome_candidato" not in df.columns:
+        df = df.withColumn("nome_candidato", F.lit(None).cast("string"))
     j = df.join(by_cpf, ["cpf_candidato", *key], "left").join(by_name, ["nome_candidato", *key], "left")
     return j.withColumn(
         "eleito", F.when(F.col("cpf_candidato").isNotNull(), F.col("eleito")).otherwise(F.col("eleito_nome"))
     ).drop("eleito_nome")
 
 
-def campaign_expenses(raw: DataFrame, candidacies_df: DataFrame, year: int) -> DataFrame:
-    """Expenses summed per (candidate, year, party, office, vendor), with the elected flag.
+EXPENSE_COLUMNS = [
+    "documento_fornecedor", "cpf_candidato", "nome_candidato", "partido", "cargo", "municipio", "uf",
+    "numero_candidato", "ano", "valor_despesa", "eleito",
+]
+DONATION_COLUMNS = [
+    "documento_doador", "nome_doador", "cpf_candidato", "nome_candidato", "partido", "cargo", "municipio", "uf",
+    "ano", "valor_doacao", "eleito",
+]
+
+
+def campaign_expenses(raw: DataFrame, candidacies_df: DataFrame, year: int | None = None) -> DataFrame:
+    """Expenses summed per (candidate CPF, year, party, office, vendor), with the elected flag.
 
     ``raw`` carries the layout's column names and a decimal-comma
-    ``valor_despesa``; the flag comes from the candidacies by CPF, or by name
-    where the CPF is missing.
+    ``valor_despesa``; the other columns keep their greatest value.  The flag
+    comes from the candidacies by CPF, or by name where the CPF is missing.
     """
-    df = _election_common(raw, year, ["nome_candidato", "municipio"], cpf="cpf_candidato")
-    df = df.withColumn("valor_despesa", F.regexp_replace("valor_despesa", ",", ".").cast("double"))
-    df = df.withColumn("documento_fornecedor", digits_only("documento_fornecedor"))
-    key = ["cpf_candidato", "nome_candidato", "ano", "partido", "cargo", "documento_fornecedor"]
+    if "nome_candidato" not in raw.columns:
+        raw = raw.withColumn("nome_candidato", F.lit(None).cast("string"))
+    df = _election_common(raw.withColumn("ano", F.col("ano").cast("int")), year, ["nome_candidato", "municipio"], cpf="cpf_candidato")
+    df = df.withColumns(
+        {
+            "valor_despesa": F.regexp_replace("valor_despesa", ",", ".").cast("double"),
+            "documento_fornecedor": digits_only("documento_fornecedor"),
+            "numero_candidato": F.col("numero_candidato").cast("int"),
+        }
+    )
+    key = ["cpf_candidato", "ano", "partido", "cargo", "documento_fornecedor"]
     summed = df.groupBy(*key).agg(
         F.sum("valor_despesa").alias("valor_despesa"),
-        *[F.max(c).alias(c) for c in ("municipio", "uf", "numero_candidato")],
+        *[F.max(c).alias(c) for c in ("nome_candidato", "municipio", "uf", "numero_candidato")],
     )
-    return _with_elected(summed, candidacies_df)
+    return _with_elected(summed, candidacies_df).select(*EXPENSE_COLUMNS)
 
 
-def campaign_donations(raw: DataFrame, candidacies_df: DataFrame, year: int) -> DataFrame:
+def campaign_donations(raw: DataFrame, candidacies_df: DataFrame, year: int | None = None) -> DataFrame:
     """Donations row by row with the elected flag; the tax office's donor name wins unless blank."""
-    df = _election_common(raw, year, ["nome_candidato", "municipio"], cpf="cpf_candidato")
+    df = _election_common(raw.withColumn("ano", F.col("ano").cast("int")), year, ["nome_candidato", "municipio"], cpf="cpf_candidato")
     df = df.withColumns(
         {
             "nome_doador": F.coalesce(F.nullif(F.trim("nome_doador_receita"), F.lit("")), F.col("nome_doador")),
@@ -364,7 +383,7 @@ def campaign_donations(raw: DataFrame, candidacies_df: DataFrame, year: int) ->
             "documento_doador": digits_only("documento_doador"),
         }
     ).drop("nome_doador_receita")
-    return _with_elected(df, candidacies_df)
+    return _with_elected(df, candidacies_df).select(*DONATION_COLUMNS)
 
 
 # ---------------------------------------------------------- identity resolution
