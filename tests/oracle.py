@@ -52,6 +52,8 @@ def _key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
+        elif isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+            out.append((1, str(int(v))))
         elif isinstance(v, float):
             out.append((1, f"{v:.6g}"))
         else:

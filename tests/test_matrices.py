@@ -134,7 +134,18 @@ def test_full_build_stores_the_same_matrix(spark, odd):
     assert {name for name, _ in SHARED_MODELS} <= set(summary)
 
 
-@pytest.mark.parametrize("name", ["supplier_flags", "supplier_matrix"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "supplier_flags",
+        "supplier_matrix",
+        "lot_matrix",
+        "buyer_supplier_matrix",
+        "agency_supplier_matrix",
+        "political_risk_network",
+        "politician_matrix",
+    ],
+)
 def test_flagship_matches_sql(spark, sf01, odd, name):
     for d in (sf01, odd):
         assert_same(getattr(matrix_jobs, f"{name}_job")(spark, d), duckdb_frame(sql_text(name), d))
