@@ -135,3 +135,10 @@ def test_price_anomaly_flags_the_outlier(spark):
     got = {r.id_proposta: r for r in models.bid_price_anomaly_score(bids, lots).collect()}
     assert set(got) == {0, 1, 2, 3, 4}
     assert got[4].anomala and not any(got[i].anomala for i in range(4))
+
+
+def test_company_link_components_match_sql(spark, sf01):
+    from procurisk.plans import analytics_jobs
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(analytics_jobs.company_link_components_job(spark, sf01), "company_link_components", sf01)
