@@ -189,9 +189,9 @@ def first_day_rows(batch: DataFrame, key: str = "id_proposta", day: str = "data"
 def load_new_bids(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
     """Insert the batch's bids whose id is not yet in the target, by day.
 
-    The target is partitioned by ``data``; this batch's rows go to a file set
-    tagged with the batch id, and keys already loaded by *earlier* batches
-    are skipped.  A replay therefore rewrites the same rows in place.
+    The target holds one folder per batch, partitioned by ``data`` inside;
+    keys already loaded by *earlier* batches are skipped, so a replay
+    rewrites the same rows in its own folder.
     """
     rows = first_day_rows(batch.select(*BID_COLUMNS))
     target_schema = StructType([*schemas.PROPOSTA.fields, StructField(BATCH, LongType())])
@@ -204,14 +204,9 @@ def load_new_bids(spark: SparkSession, batch: DataFrame, batch_id: int, target:
     if loaded is not None:
         earlier = loaded.where(F.col(BATCH) < batch_id).select("id_proposta").distinct()
         rows = rows.join(earlier, "id_proposta", "left_anti")
-    (
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .repartition("data")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("data", BATCH)
-        .parquet(target)
-    )
+    # Each batch owns the folder <target>/lote_carga=<id>, partitioned by day
+    # inside; overwriting that folder replaces only this batch's own rows.
+    rows.repartition("data").write.mode("overwrite").partitionBy("data").parquet(f"{target}/{BATCH}={batch_id}")
 
 
 def run_daily_catch_up(
