@@ -218,3 +218,19 @@ def headcount_by_year(headcount: DataFrame, years: list[int] | None = None) -> D
     return wide.select(
         "cnpj", *[F.col(str(y)).cast("long").alias(f"n_funcionarios_{y}") for y in years]
     )
+
+
+def partners_with_people(partners: DataFrame, people: DataFrame) -> DataFrame:
+    """Partners whose masked CPF is replaced by the full CPF of a matching person.
+
+    ``people`` holds (cpf, nome) of a person register.  A partner matches by
+    the masked key (CPF digits 4-9) and the exact name; several matching
+    people give several rows, and a partner with no match keeps its masked
+    ID.  Company partners (14-character IDs) never match.
+    """
+    keyed = people.select(
+        F.substring("cpf", 4, 6).alias("_k"), F.col("nome").alias("nome_socio"), F.col("cpf").alias("_cpf")
+    ).distinct()
+    p = partners.withColumn("_k", F.when(F.length("documento_socio") == 11, F.substring("documento_socio", 4, 6)))
+    j = p.join(keyed, ["_k", "nome_socio"], "left")
+    return j.withColumn("documento_socio", F.coalesce("_cpf", "documento_socio")).select(*partners.columns)

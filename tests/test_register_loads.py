@@ -167,3 +167,21 @@ def test_enforcement_decisions(spark):
         ("20200042", "12345678901", "DECISÃO: multa", dt.date(2021, 3, 5)),
         ("7", "", None, None),
     ]
+
+
+def test_partners_with_people(spark):
+    from procurisk.sources.registers import partners_with_people
+
+    # made-up partners and people for the test
+    partners = spark.createDataFrame(
+        [("00000000000191", "***456789**", "ANA"), ("00000000000191", "***111111**", "RUI"), ("00000000000272", "12345678000190", "EMPRESA")],
+        ["cnpj", "documento_socio", "nome_socio"],
+    )
+    people = spark.createDataFrame([("12345678901", "ANA"), ("99945678999", "ANA"), ("00011111100", "EVA")], ["cpf", "nome"])
+    got = sorted(tuple(r) for r in partners_with_people(partners, people).collect())
+    assert got == [
+        ("00000000000191", "***111111**", "RUI"),
+        ("00000000000191", "12345678901", "ANA"),
+        ("00000000000191", "99945678999", "ANA"),
+        ("00000000000272", "12345678000190", "EMPRESA"),
+    ]
