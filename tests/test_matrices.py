@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from procurisk.operators import features, supplier_risk
 from procurisk.plans import matrix_jobs
 from procurisk.plans.matrix_jobs import RiskModels
-from tests.oracle import assert_same, duckdb_frame, sql_text
+from tests.oracle import assert_same, duckdb_frame, rows_of, sql_text
+
+
+def assert_same_frames(got, expected):
+    cols = list(expected.columns)
+    assert list(got.columns) == cols and rows_of(got, cols) == rows_of(expected, cols)
 
 
 def test_party_ties_matches_sql(spark, sf01, odd):
@@ -127,7 +132,9 @@ def test_full_build_stores_the_same_matrix(spark, odd):
     from procurisk.plans.full_build import SHARED_MODELS, full_build
 
     out = tempfile.mkdtemp(prefix="run-")
-    summary = {r.tabela: r.linhas for r in full_build(spark, odd, out).collect()}
+    built = full_build(spark, odd, out).toPandas()
+    assert_same_frames(built, duckdb_frame(sql_text("risk_model_full_build", "procurisk.plans"), odd))
+    summary = dict(zip(built["tabela"], built["linhas"]))
     assert len(summary) == 25 and all(n >= 0 for n in summary.values())
     stored = spark.read.parquet(f"{out}/matriz_risco/fornecedor")
     assert_same(stored, matrix_jobs.supplier_matrix_job(spark, odd).toPandas())
