@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurisk.sources.registers import with_document
+from procurisk.sources.registers import as_documents
 
 
 def company_link_edges(raw: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def company_link_edges(raw: DataFrame) -> DataFrame:
     (``ddd_telefone_1``, not blank).  Attributes held by one company only
     link nothing and are dropped.
     """
-    doc = with_document(raw)
+    doc = as_documents(raw)
     people = (
         doc.select("cnpj", F.explode("doc.qsa").alias("p"))
         .where(

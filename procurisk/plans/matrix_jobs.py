@@ -42,9 +42,14 @@ class RiskModels:
         """
         return df.checkpoint() if self.materialize else df
 
+    @cached_property
+    def documents(self) -> DataFrame:
+        """Company register documents, parsed (the full rebuild stores them once)."""
+        return registers.as_documents(self.t.empresa_documento)
+
     @cached_property
     def partners(self) -> DataFrame:
-        return registers.parse_partners(self.t.empresa_documento)
+        return registers.parse_partners(self.documents)
 
     @cached_property
     def supplier_partners(self) -> DataFrame:
@@ -118,7 +123,7 @@ class RiskModels:
     def precocity(self) -> DataFrame:
         return self._keep(
             company.company_precocity(
-                self.t.proposta, self.t.contrato, self.t.fornecedor, registers.company_founding(self.t.empresa_documento)
+                self.t.proposta, self.t.contrato, self.t.fornecedor, registers.company_founding(self.documents)
             )
         )
 
@@ -133,7 +138,7 @@ class RiskModels:
     def same_phone(self) -> DataFrame:
         return self._keep(
             collusion.collusion_same_phone(
-                self.t.proposta, self.t.lote, self.t.fornecedor, registers.company_phones(self.t.empresa_documento)
+                self.t.proposta, self.t.lote, self.t.fornecedor, registers.company_phones(self.documents)
             )
         )
 
@@ -160,7 +165,7 @@ class RiskModels:
     def activities(self) -> DataFrame:
         return self._keep(
             features.activity_diversity(
-                registers.company_activity_codes(self.t.empresa_documento), self.t.fornecedor
+                registers.company_activity_codes(self.documents), self.t.fornecedor
             )
         )
 

@@ -96,13 +96,24 @@ def with_document(raw: DataFrame) -> DataFrame:
     )
 
 
+def as_documents(df: DataFrame) -> DataFrame:
+    """Parsed documents (``cnpj``, ``doc``, ``recebido_em``) from raw feed rows, or
+    ``df`` itself when it already holds parsed documents (a stored copy).
+
+    Storing the parsed documents once lets every register model read typed
+    fields, and Parquet's nested-column pruning reads only the fields each
+    model needs, instead of decoding every JSON document again.
+    """
+    return df if "doc" in df.columns else with_document(df)
+
+
 def _count(arr: Column) -> Column:
     return F.coalesce(F.size(arr), F.lit(0)).cast("int")
 
 
 def parse_company_documents(raw: DataFrame) -> DataFrame:
     """One typed company row per register document, re-sent documents included."""
-    doc = with_document(raw)
+    doc = as_documents(raw)
     return doc.select(
         "cnpj",
         F.col("doc.razao_social").alias("razao_social"),
@@ -123,7 +134,7 @@ def parse_partners(raw: DataFrame) -> DataFrame:
     Documents without partners give no rows; a company re-sent three times
     lists its partners three times, as the feed does.
     """
-    doc = with_document(raw)
+    doc = as_documents(raw)
     return doc.select("cnpj", "recebido_em", F.explode("doc.qsa").alias("p")).select(
         "cnpj",
         F.col("p.cnpj_cpf_do_socio").alias("documento_socio"),
@@ -142,7 +153,7 @@ def company_activity_codes(raw: DataFrame) -> DataFrame:
     Codes are 7-character zero-padded text.  ``principal`` is true when the
     code is the main activity of any document of the company.
     """
-    doc = with_document(raw)
+    doc = as_documents(raw)
     main = F.array(F.struct(F.col("doc.cnae_fiscal").alias("code"), F.lit(True).alias("main")))
     secondary = F.transform(
         F.coalesce(F.col("doc.cnaes_secundarios"), F.array().cast(ArrayType(ACTIVITY_STRUCT))),
@@ -187,7 +198,7 @@ def latest_company_documents(raw: DataFrame) -> DataFrame:
 
 def company_phones(raw: DataFrame) -> DataFrame:
     """Distinct (cnpj, telefone) from ``ddd_telefone_1`` of every document; blanks dropped."""
-    doc = with_document(raw)
+    doc = as_documents(raw)
     return (
         doc.select("cnpj", F.col("doc.ddd_telefone_1").alias("telefone"))
         .where(F.col("telefone").isNotNull() & (F.col("telefone") != ""))
@@ -197,7 +208,7 @@ def company_phones(raw: DataFrame) -> DataFrame:
 
 def company_founding(raw: DataFrame) -> DataFrame:
     """(cnpj, data_constituicao): founding dates found in any document."""
-    doc = with_document(raw)
+    doc = as_documents(raw)
     return (
         doc.select("cnpj", iso_date(F.col("doc.data_inicio_atividade")).alias("data_constituicao"))
         .distinct()
