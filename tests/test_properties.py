@@ -59,3 +59,38 @@ def test_matrix_does_not_depend_on_partitioning(spark, odd):
         assert_same(matrix_jobs.supplier_matrix_job(spark, odd), few)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _rows(df):
+    return sorted((tuple("" if v is None else v for v in r) for r in df.collect()), key=repr)
+
+
+def test_keyed_loads_are_idempotent(spark):
+    from procurisk.operators import loads
+
+    target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("b", 2, "y")], "k string, n int, v string")
+    batch = spark.createDataFrame([("b", 2, "z"), ("c", 3, "w"), ("c", 3, "w")], "k string, n int, v string")
+    once = loads.replace_by_key(target, batch, ["k", "n"])
+    assert _rows(loads.replace_by_key(once, batch, ["k", "n"])) == _rows(once)
+    assert sorted(r.k for r in once.collect()) == ["a", "b", "c", "c"]
+    added = target.unionByName(loads.insert_missing(target, batch, ["k"]))
+    assert _rows(added.unionByName(loads.insert_missing(added, batch, ["k"]))) == _rows(added)
+    latest = loads.latest_per_key(once.unionByName(batch.withColumn("n", batch.n + 10)), ["k"], "n")
+    assert _rows(loads.latest_per_key(latest, ["k"], "n")) == _rows(latest)
+
+
+def test_benefit_history_is_a_fold_over_months(spark):
+    from procurisk.operators import loads
+
+    # made-up payments for the test
+    rows = [
+        ("1", 2023, 1, "***1**", "ANA", 10.0, "bpc"), ("1", 2023, 1, "***1**", "ANA", 5.0, "bpc"),
+        ("1", 2023, 3, "***1**", "ANA", 7.0, "bpc"), ("2", 2022, 12, None, "RUI", 3.0, "peti"),
+        (None, 2023, 2, None, "X", 1.0, "peti"),
+    ]
+    cols = ["nis_beneficiario", "ano_referencia", "mes_referencia", "cpf_beneficiario_anonimizado",
+            "nome_beneficiario", "valor_parcela", "id_tipo_beneficio"]
+    pays = spark.createDataFrame(rows, cols)
+    whole = loads.benefit_history(pays)
+    got = {r.nis_beneficiario: (r.mes_primeiro_recebimento, r.mes_ultimo_recebimento, r.valor_ultima_parcela) for r in whole.collect()}
+    assert got == {"1": ("2023-01", "2023-03", 7.0), "2": ("2022-12", "2022-12", 3.0)}
