@@ -142,3 +142,11 @@ def test_company_link_components_match_sql(spark, sf01):
     from tests.oracle import assert_matches_sql
 
     assert_matches_sql(analytics_jobs.company_link_components_job(spark, sf01), "company_link_components", sf01)
+
+
+def test_price_anomaly_score_matches_sql(spark, sf01):
+    # Lots hold a handful of bids, where the approximate percentiles are exact.
+    from procurisk.plans import analytics_jobs
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(analytics_jobs.bid_price_anomaly_score_job(spark, sf01), "bid_price_anomaly_score", sf01)
