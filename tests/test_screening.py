@@ -150,3 +150,10 @@ def test_price_anomaly_score_matches_sql(spark, sf01):
     from tests.oracle import assert_matches_sql
 
     assert_matches_sql(analytics_jobs.bid_price_anomaly_score_job(spark, sf01), "bid_price_anomaly_score", sf01)
+
+
+def test_unit_price_quantiles_match_sql_on_small_groups(spark, sf01):
+    from procurisk.plans import analytics_jobs
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(analytics_jobs.unit_price_quantiles_approx_job(spark, sf01), "unit_price_quantiles_approx", sf01)
