@@ -16,7 +16,9 @@ a partner:
 
 A passage that very many documents hold would send all its runs to one task.
 Such groups are found on a sample, and their windows are dealt out one by one,
-after equal ones have been settled within each batch.
+after equal ones have been settled within each batch.  Copies of a whole earlier
+text need no sorting and take no part in step 3.  Texts are shuffled once, by
+document, for steps 3 and the cutting.
 """
 
 from __future__ import annotations
@@ -25,15 +27,16 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurisk.llm.common import runs
+from procurisk.llm.common import attach, runs
 
 GRAM = 16
 SHALLOW = 24
 #: A group with more runs than this, or than a millionth of all, is dealt by window.
-HOT_RUNS = 1000
+HOT_RUNS = 5000
 _SAMPLE = 16
 _WINDOWS_AT_ONCE = 1 << 20
 _SUFFIXES_AT_ONCE = 1 << 21
@@ -118,15 +121,17 @@ def _spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
 
 
-def _spans(keys, starts, length) -> pd.DataFrame:
-    """Neighbouring windows of a document joined to (key, first byte, end)."""
-    order = np.lexsort((starts, keys))
-    keys, starts = keys[order], starts[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + 1)
+def _spans(docs, versions, starts, length) -> pd.DataFrame:
+    """Neighbouring windows of a text joined to (doc, version, first byte, end)."""
+    order = np.lexsort((starts, versions, docs))
+    docs, versions, starts = docs[order], versions[order], starts[order]
+    new = np.ones(len(docs), bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (versions[1:] != versions[:-1]) | (starts[1:] > starts[:-1] + 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(keys)) - 1
-    return pd.DataFrame({"key": keys[first], "first": starts[first], "end": starts[last] + length})
+    last = np.flatnonzero(np.append(new[1:], True)[: len(new)])
+    return pd.DataFrame(
+        {"doc": docs[first], "version": versions[first], "first": starts[first], "end": starts[last] + length}
+    )
 
 
 def _bytes(text) -> np.ndarray:
@@ -141,7 +146,7 @@ def _hot_groups(texts: DataFrame, length: int) -> np.ndarray:
             found = [window_groups(_bytes(t), length)[0] for t in x["text"]]
             yield pd.DataFrame({"grp": np.concatenate([np.zeros(0, np.int64), *found])})
 
-    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(_SAMPLE)) == 0).select("text")
+    sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(_SAMPLE)) == 0).select("text")
     counts = sample.mapInPandas(batches, "grp long").groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.where(F.col("n") > max(2, HOT_RUNS // _SAMPLE)).checkpoint()
     # A group that is left out here for its share only costs time.
@@ -156,101 +161,103 @@ def _is_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
-def _repeated_runs(texts: DataFrame, length: int, hot) -> DataFrame:
-    """(doc, places): first windows of the runs whose group occurs elsewhere too."""
+def _copies(texts: DataFrame) -> DataFrame:
+    """(doc, copies): the versions of a document whose whole text an earlier one has."""
+    rows = texts.select("doc", "version", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    rows = rows.withColumn("route", F.xxhash64("digest"))
+    first = rows.groupBy("route", "digest").agg(F.min("doc").alias("earliest")).withColumnRenamed("digest", "same")
+    copies = attach(rows, first, "route", "inner").where("digest = same and doc > earliest")
+    return copies.groupBy("doc").agg(F.collect_set("version").alias("copies"))
+
+
+def _repeated_groups(texts: DataFrame, length: int, hot) -> DataFrame:
+    """(doc, marks): groups of a document that occur elsewhere too, by their lower half."""
 
     def find(frames):
         for x in frames:
-            ids, found = x["doc"].to_numpy(np.int64), [window_groups(_bytes(t), length) for t in x["text"]]
-            none = np.zeros(0, np.int64)
-            groups = np.concatenate([none, *(f[0] for f in found)])
-            rows = pd.DataFrame(
-                {
-                    "grp": groups,
-                    "doc": np.repeat(ids, [len(f[0]) for f in found]),
-                    "place": np.concatenate([none, *(f[1] for f in found)]),
-                }
-            )
+            found = [window_groups(_bytes(t), length)[0] for t in x["text"]]
+            groups = np.concatenate([np.zeros(0, np.int64), *found])
+            rows = pd.DataFrame({"grp": groups, "doc": np.repeat(x["doc"].to_numpy(np.int64), list(map(len, found)))})
             yield rows[~_is_in(groups, hot.value)]
 
     def keep(frames):
-        held = None
+        group, doc, repeats = np.zeros(0, np.int64), np.zeros(0, np.int64), False
         for x in frames:
-            if held is not None:
-                x = pd.concat([held, x], ignore_index=True)
             if not len(x):
                 continue
-            group = x["grp"].to_numpy()
-            # The last row waits for the next batch, with the one before it.
+            # The last row waits for the next batch to show whether its group goes on.
+            group = np.concatenate([group[-1:], x["grp"].to_numpy(np.int64)])
+            doc = np.concatenate([doc[-1:], x["doc"].to_numpy(np.int64)])
             same = group[1:] == group[:-1]
-            more = np.append(same, False) | np.append(False, same)
-            if held is not None and pending:
-                more[0] = True
-            yield x.loc[more & (np.arange(len(x)) < len(x) - 1), ["doc", "place"]]
-            held, pending = x.iloc[-1:], bool(more[-1])
-        if held is not None and pending:
-            yield held[["doc", "place"]]
+            more = np.append(same, False) | np.append(repeats, same)
+            repeats = bool(more[-1])
+            yield pd.DataFrame({"doc": doc[:-1], "mark": group[:-1].astype(np.int32)})[more[:-1]]
+        if repeats:
+            yield pd.DataFrame({"doc": doc[-1:], "mark": group[-1:].astype(np.int32)})
 
-    rows = texts.select("doc", "text").mapInPandas(find, "grp long, doc long, place long")
-    rows = rows.repartition("grp").sortWithinPartitions("grp").mapInPandas(keep, "doc long, place long")
-    return rows.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    rows = texts.select("doc", "text").mapInPandas(find, "grp long, doc long")
+    rows = rows.repartition("grp").sortWithinPartitions("grp").mapInPandas(keep, "doc long, mark int")
+    return rows.groupBy("doc").agg(F.collect_list("mark").alias("marks"))
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(key, spans): removed byte ranges of each text, sorted, some of them touching."""
+    """(doc, spans): removed byte ranges (version, first, end), sorted, some touching."""
     hot = texts.sparkSession.sparkContext.broadcast(_hot_groups(texts, length))
+    columns = ["route", "data", "doc", "version", "first", "end"]
 
     def deal(frames):
         """Runs by group, windows of hot groups by content, and settled spans."""
         for x in frames:
-            out, windows, base, buffers = [], [], 0, []
-            for doc, key, text, places in zip(x["doc"], x["key"], x["text"], x["places"]):
+            out, windows, buffers, base = [], [], [], 0
+            for doc, version, text, marks, copies in zip(*(x[c] for c in ("doc", "version", "text", "marks", "copies"))):
                 data = _bytes(text)
+                if copies is not None and version in copies:
+                    if len(data) >= length:
+                        out.append((doc, None, doc, version, 0, len(data)))
+                    continue
                 groups, first, counts = window_groups(data, length)
                 often = _is_in(groups, hot.value)
                 if often.any():
                     at = _spread(first[often], counts[often])
-                    windows.append((at + base, at, np.full(len(at), doc), np.full(len(at), key)))
+                    windows.append((at + base, at, np.full(len(at), doc), np.full(len(at), version)))
                     buffers.append(data)
                     base += len(data)
-                if places is None:
+                if marks is None:
                     continue
-                some = _is_in(first, np.sort(np.asarray(places, np.int64))) & ~often
+                some = _is_in(groups.astype(np.int32), np.sort(np.asarray(marks, np.int32))) & ~often
                 raw = data.tobytes()
                 for g, a, n in zip(groups[some].tolist(), first[some].tolist(), counts[some].tolist()):
-                    out.append((g, raw[a : a + n + length - 1], doc, key, a))
+                    out.append((g, raw[a : a + n + length - 1], doc, version, a, 0))
             if windows:
                 data = np.concatenate(buffers)
-                where, at, docs, keys = (np.concatenate(w) for w in zip(*windows))
+                where, at, docs, versions = (np.concatenate(w) for w in zip(*windows))
                 later = _later(data, where, docs, length)
-                spans = _spans(keys[later], at[later], length)
-                out += [(k, None, e, k, a) for k, a, e in spans.itertuples(index=False)]
+                spans = _spans(docs[later], versions[later], at[later], length)
+                out += [(r[0], None, *r) for r in spans.itertuples(index=False)]
                 raw = data.tobytes()
                 for i in np.flatnonzero(~later).tolist():
                     text = raw[where[i] : where[i] + length]
-                    route = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
-                    out.append((route, text, int(docs[i]), int(keys[i]), int(at[i])))
-            yield pd.DataFrame(out, columns=["route", "data", "doc", "key", "first"])
+                    out.append((xxhash.xxh64_intdigest(text) - 2**63, text, docs[i], versions[i], at[i], 0))
+            yield pd.DataFrame(out, columns=columns)
 
     def settle(frames):
         """Spans of windows that also start in an earlier document."""
-        held = []
-        size = 0
+        held, size = [], 0
         for x in frames:
             done = x["data"].isna()
-            yield pd.DataFrame({"key": x["key"], "first": x["first"], "end": x["doc"]})[done]
+            yield x.loc[done, columns[2:]]
             x = x[~done]
             if not len(x):
                 continue
             held.append(x)
-            size += int(x["data"].map(len).sum())
+            size += sum(map(len, x["data"]))
             if size >= _SUFFIXES_AT_ONCE:
                 x = pd.concat(held, ignore_index=True)
                 cut = int(np.searchsorted(x["route"].to_numpy(), x["route"].iloc[-1]))
                 if cut:
                     yield sort(x.iloc[:cut])
-                x = x.iloc[cut:]
-                held, size = [x], int(x["data"].map(len).sum())
+                held = [x.iloc[cut:]]
+                size = sum(map(len, held[0]["data"]))
         if held:
             yield sort(pd.concat(held, ignore_index=True))
 
@@ -258,21 +265,30 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         sizes = np.fromiter(map(len, x["data"]), np.int64, len(x))
         data = np.frombuffer(b"".join(x["data"]), np.uint8)
         begin, counts = np.cumsum(sizes) - sizes, sizes - length + 1
-        ids, keys = (np.repeat(x[c].to_numpy(np.int64), counts) for c in ("doc", "key"))
+        ids, versions = (np.repeat(x[c].to_numpy(np.int64), counts) for c in ("doc", "version"))
         later = _later(data, _spread(begin, counts), ids, length)
-        return _spans(keys[later], _spread(x["first"].to_numpy(np.int64), counts)[later], length)
+        at = _spread(x["first"].to_numpy(np.int64), counts)
+        return _spans(ids[later], versions[later], at[later], length)
 
-    rows = texts.join(_repeated_runs(texts, length, hot), "doc", "left").select("doc", "key", "text", "places")
-    dealt = rows.mapInPandas(deal, "route long, data binary, doc long, key long, first long")
-    spans = dealt.repartition("route").sortWithinPartitions("route").mapInPandas(settle, "key long, first long, end long")
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
+    known = _repeated_groups(texts, length, hot).join(_copies(texts), "doc", "full")
+    dealt = texts.join(known, "doc", "left").mapInPandas(
+        deal, "route long, data binary, doc long, version int, first int, end int"
+    )
+    spans = (
+        dealt.repartition("route")
+        .sortWithinPartitions("route")
+        .mapInPandas(settle, "doc long, version int, first int, end int")
+    )
+    return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("version", "first", "end"))).alias("spans"))
 
 
-def _kept(text, spans) -> tuple[bytes, int, int, int]:
+def _kept(text, version, spans) -> tuple[bytes, int, int, int]:
     """What stays of a text, its size, the bytes removed and the runs they form."""
     data = (text or "").encode("utf-8", "surrogatepass")
     parts, at, removed, count = [], 0, 0, 0
     for span in spans if spans is not None else ():
+        if span["version"] != version:
+            continue
         first, end = span["first"], span["end"]
         if first > at or not count:
             parts.append(data[at:first])
@@ -285,10 +301,10 @@ def _kept(text, spans) -> tuple[bytes, int, int, int]:
 
 
 def _texts(docs: DataFrame, *more) -> DataFrame:
-    """doc (the id, nulls last), key (of id and text) and text of each row."""
+    """doc (the id, nulls last), version (tells texts of one id apart) and text."""
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
-        F.xxhash64("doc_id", "text").alias("key"),
+        F.xxhash64("text").bitwiseAND(F.lit(0x3FFFFFFF)).cast("int").alias("version"),
         "text",
         *more,
     )
@@ -307,8 +323,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
     @F.pandas_udf(fields)
-    def measure(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = [_kept(t, s) for t, s in zip(text, spans)]
+    def measure(text: pd.Series, version: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [_kept(*x) for x in zip(text, version, spans)]
         return pd.DataFrame(
             [(size, gone, count, hashlib.sha256(rest).hexdigest()) for rest, size, gone, count in rows],
             columns=[c.split()[0] for c in fields.split(", ")],
@@ -316,8 +332,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     texts = _texts(docs)
     doc_id = F.when(F.col("doc") != _LAST, F.col("doc")).alias("doc_id")
-    joined = texts.join(repeated_spans(texts, length), "key", "left")
-    return joined.select(doc_id, measure("text", "spans").alias("r")).select("doc_id", "r.*")
+    joined = texts.join(repeated_spans(texts, length), "doc", "left")
+    return joined.select(doc_id, measure("text", "version", "spans").alias("r")).select("doc_id", "r.*")
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -327,12 +343,11 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series(
-            [None if t is None else _kept(t, s)[0].decode("utf-8", "ignore") for t, s in zip(text, spans)], dtype=object
-        )
+    def cut(text: pd.Series, version: pd.Series, spans: pd.Series) -> pd.Series:
+        rows = zip(text, version, spans)
+        return pd.Series([None if x[0] is None else _kept(*x)[0].decode("utf-8", "ignore") for x in rows], dtype=object)
 
     spans = repeated_spans(_texts(docs), length)
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
-    joined = _texts(docs, others).join(spans, "key", "left").select("row", cut("text", "spans").alias("text"))
+    joined = _texts(docs, others).join(spans, "doc", "left").select("row", cut("text", "version", "spans").alias("text"))
     return joined.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -118,7 +118,7 @@ def without_repeats(rows, length):
         yield i, len(t), int(gone.sum()), spans, hashlib.sha256(rest).hexdigest(), rest
 
 
-@pytest.mark.parametrize("hot", [0, 1000])
+@pytest.mark.parametrize("hot", [0, 5000])
 def test_repeated_passages(spark, monkeypatch, hot):
     monkeypatch.setattr(substrings, "HOT_RUNS", hot)
     rows = texts(3)
