@@ -8,17 +8,19 @@ a partner:
 1. Windows of ``length`` bytes are grouped by the smallest hash among their
    ``GRAM``-byte strings.  Equal windows have equal groups, and a group covers a
    run of neighbouring windows, so one row stands for about twenty suffixes.
-2. Groups that occur once in the corpus are dropped.
-3. The text of the remaining runs is dealt out by group, and the suffixes in it
+2. Neighbouring groups form blocks of some hundred bytes, cut where the groups'
+   hashes say.  A block that an earlier document has in full is settled at once,
+   which takes care of copies and most of near copies.
+3. Groups that occur once in the rest of the corpus are dropped.
+4. The text of the remaining runs is dealt out by group, and the suffixes in it
    are sorted: by a multikey quicksort to a shallow depth, and below it by blind
    tries that skip what all suffixes of a branch share.  Equal suffixes then
    stand together, and all but those of the smallest id are duplicates.
 
 A passage that very many documents hold would send all its runs to one task.
 Such groups are found on a sample, and their windows are dealt out one by one,
-after equal ones have been settled within each batch.  Copies of a whole earlier
-text need no sorting and take no part in step 3.  Texts are shuffled once, by
-document, for steps 3 and the cutting.
+after equal ones have been settled within each batch.  Texts are shuffled once,
+by document, for steps 3 and 4 and the cutting.
 """
 
 from __future__ import annotations
@@ -161,13 +163,44 @@ def _is_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
-def _copies(texts: DataFrame) -> DataFrame:
-    """(doc, copies): the versions of a document whose whole text an earlier one has."""
-    rows = texts.select("doc", "version", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    rows = rows.withColumn("route", F.xxhash64("digest"))
-    first = rows.groupBy("route", "digest").agg(F.min("doc").alias("earliest")).withColumnRenamed("digest", "same")
-    copies = attach(rows, first, "route", "inner").where("digest = same and doc > earliest")
-    return copies.groupBy("doc").agg(F.collect_set("version").alias("copies"))
+def _blocks(data: np.ndarray, length: int, settled=None):
+    """``window_groups`` and the first window of each run's block, without settled blocks."""
+    groups, first, counts = window_groups(data, length)
+    new = groups & 7 == 0
+    new[:1] = True
+    block = first[new][np.cumsum(new) - 1]
+    if settled is None or not len(settled):
+        return groups, first, counts, block
+    open_ = ~_is_in(block, np.sort(np.asarray(settled, np.int64)))
+    return groups[open_], first[open_], counts[open_], block[open_]
+
+
+def _of_version(pairs, version: int) -> list[int]:
+    return [] if pairs is None else [p["place"] for p in pairs if p["version"] == version]
+
+
+def _settled_blocks(texts: DataFrame, length: int) -> DataFrame:
+    """(doc, settled): version, first window and end of blocks that an earlier document has."""
+
+    def find(frames):
+        for x in frames:
+            out = []
+            for doc, version, text in zip(x["doc"], x["version"], x["text"]):
+                data = _bytes(text)
+                _, first, counts, block = _blocks(data, length)
+                starts = runs(block)
+                ends = (first + counts)[np.append(starts[1:], len(block))[: len(starts)] - 1] + length - 1
+                raw = data.tobytes()
+                for a, b in zip(block[starts].tolist(), ends.tolist()):
+                    digest = xxhash.xxh3_128_intdigest(raw[a:b])
+                    out.append(((digest >> 64) - 2**63, (digest & 2**64 - 1) - 2**63, doc, version, a, b))
+            yield pd.DataFrame(out, columns=["high", "low", "doc", "version", "place", "end"])
+
+    blocks = texts.mapInPandas(find, "high long, low long, doc long, version int, place int, end int")
+    first = blocks.groupBy("high", "low").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
+    first = first.where("latest > earliest").select("high", F.col("low").alias("same"), "earliest")
+    later = attach(blocks, first, "high", "inner").where("low = same and doc > earliest")
+    return later.groupBy("doc").agg(F.collect_list(F.struct("version", "place", "end")).alias("settled"))
 
 
 def _repeated_groups(texts: DataFrame, length: int, hot) -> DataFrame:
@@ -175,7 +208,10 @@ def _repeated_groups(texts: DataFrame, length: int, hot) -> DataFrame:
 
     def find(frames):
         for x in frames:
-            found = [window_groups(_bytes(t), length)[0] for t in x["text"]]
+            found = [
+                _blocks(_bytes(t), length, _of_version(done, v))[0]
+                for t, v, done in zip(x["text"], x["version"], x["settled"])
+            ]
             groups = np.concatenate([np.zeros(0, np.int64), *found])
             rows = pd.DataFrame({"grp": groups, "doc": np.repeat(x["doc"].to_numpy(np.int64), list(map(len, found)))})
             yield rows[~_is_in(groups, hot.value)]
@@ -195,7 +231,7 @@ def _repeated_groups(texts: DataFrame, length: int, hot) -> DataFrame:
         if repeats:
             yield pd.DataFrame({"doc": doc[-1:], "mark": group[-1:].astype(np.int32)})
 
-    rows = texts.select("doc", "text").mapInPandas(find, "grp long, doc long")
+    rows = texts.mapInPandas(find, "grp long, doc long")
     rows = rows.repartition("grp").sortWithinPartitions("grp").mapInPandas(keep, "doc long, mark int")
     return rows.groupBy("doc").agg(F.collect_list("mark").alias("marks"))
 
@@ -209,13 +245,12 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         """Runs by group, windows of hot groups by content, and settled spans."""
         for x in frames:
             out, windows, buffers, base = [], [], [], 0
-            for doc, version, text, marks, copies in zip(*(x[c] for c in ("doc", "version", "text", "marks", "copies"))):
+            for doc, version, text, done, marks in zip(*(x[c] for c in ("doc", "version", "text", "settled", "marks"))):
                 data = _bytes(text)
-                if copies is not None and version in copies:
-                    if len(data) >= length:
-                        out.append((doc, None, doc, version, 0, len(data)))
-                    continue
-                groups, first, counts = window_groups(data, length)
+                for p in () if done is None else done:
+                    if p["version"] == version:
+                        out.append((doc, None, doc, version, p["place"], p["end"]))
+                groups, first, counts, _ = _blocks(data, length, _of_version(done, version))
                 often = _is_in(groups, hot.value)
                 if often.any():
                     at = _spread(first[often], counts[often])
@@ -270,8 +305,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         at = _spread(x["first"].to_numpy(np.int64), counts)
         return _spans(ids[later], versions[later], at[later], length)
 
-    known = _repeated_groups(texts, length, hot).join(_copies(texts), "doc", "full")
-    dealt = texts.join(known, "doc", "left").mapInPandas(
+    settled = texts.join(_settled_blocks(texts, length).checkpoint(), "doc", "left")
+    marked = settled.join(_repeated_groups(settled, length, hot), "doc", "left")
+    dealt = marked.mapInPandas(
         deal, "route long, data binary, doc long, version int, first int, end int"
     )
     spans = (
