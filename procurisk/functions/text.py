@@ -1,12 +1,11 @@
 """Name normalisation for matching: ASCII, upper case, single spaces.
 
-Spark has no Unicode normalisation function, so the NFKD-then-drop-non-ASCII
-step is compiled into column expressions once, from Python's own Unicode
-tables: characters that decompose to a single ASCII character go through one
-``translate`` call, the few that expand to several ASCII characters (``ﬁ``,
-``½``, ``№``) through ``replace`` calls guarded by a character-class test, and
-whatever is left outside ASCII is deleted.  Everything runs in generated JVM
-code, with no Python on the executors.
+Spark has no Unicode normalisation function, so compatibility decomposition is
+compiled into column expressions once, from Python's own Unicode tables:
+characters that decompose to one ASCII character go through one ``translate``
+call, and in the few texts that still hold others each character is looked up
+in one map (``ﬁ``, ``½``, ``№``).  What is then left outside ASCII is deleted.
+Everything runs on the JVM, with no Python on the executors.
 """
 
 from __future__ import annotations
@@ -39,20 +38,15 @@ def ascii_folding_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(src), "".join(dst), tuple(expand)
 
 
-def _escape_class(chars: str) -> str:
-    return "".join(f"\\x{{{ord(c):X}}}" for c in chars)
-
-
 def fold_ascii(col: Column) -> Column:
     """NFKD decomposition followed by removal of every non-ASCII character."""
     src, dst, expand = ascii_folding_tables()
     out = F.translate(col, src, dst)
-    if expand:
-        chain = out
-        for ch, rep in expand:
-            chain = F.replace(chain, F.lit(ch), F.lit(rep))
-        guard = "[" + _escape_class("".join(ch for ch, _ in expand)) + "]"
-        out = F.when(out.rlike(guard), chain).otherwise(out)
+    # Control characters part the entries, since expansions hold punctuation.
+    table = F.str_to_map(F.lit("\x02".join(f"{c}\x01{e}" for c, e in expand)), F.lit("\x02"), F.lit("\x01"))
+    letters = F.regexp_extract_all(out, F.lit("(?s)."), F.lit(0))
+    long = F.array_join(F.transform(letters, lambda c: F.coalesce(F.try_element_at(table, c), c)), "")
+    out = F.when(out.rlike("[^\\x00-\\x7F]"), long).otherwise(out)
     return F.regexp_replace(out, "[^\\x00-\\x7F]", "")
 
 

@@ -393,11 +393,6 @@ def collusion_price_ratio(
     p = p.withColumn("proporcao_valor_xy", exact_ratio(F.col("valor_x"), F.col("valor_y"), 1)).where(
         F.col("proporcao_valor_xy") != 1.0
     )
-    if min_lots < 2:
-        small_rows = bids.join(small_lots(lots, 2, max_bids), "id_lote").groupBy("id_fornecedor").count()
-        busy = small_rows.where(F.col("count") >= 2).select("id_fornecedor")
-        p = p.join(busy.withColumnRenamed("id_fornecedor", "id_fornecedor_x"), "id_fornecedor_x", "left_semi")
-        p = p.join(busy.withColumnRenamed("id_fornecedor", "id_fornecedor_y"), "id_fornecedor_y", "left_semi")
     sim = _symmetry_groups(p, ["id_fornecedor_x", "id_fornecedor_y", "proporcao_valor_xy"]).where(
         (F.col("n_licitacoes_mesma_simetria") >= min_tenders) & (F.col("n_lotes_mesma_simetria") >= min_lots)
     )

@@ -53,15 +53,16 @@ def company_link_edges(raw: DataFrame) -> DataFrame:
     return edges.join(shared.select("elo"), "elo", "left_semi")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(cnpj, componente): the smallest cnpj reachable through shared attributes.
 
     Each round gives every attribute the smallest label of its companies and
     every company the smallest label of its attributes, then jumps each label
     to its own label.  Rounds stop when no label changes.
     """
+    edges = edges.checkpoint()
     label = edges.select("cnpj").distinct().withColumn("componente", F.col("cnpj")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         at_elo = edges.join(label, "cnpj").groupBy("elo").agg(F.min("componente").alias("m"))
         offered = edges.join(at_elo, "elo").groupBy("cnpj").agg(F.min("m").alias("m"))
         step = label.join(offered, "cnpj", "left").select(
@@ -79,7 +80,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         label = nxt
         if changed == 0:
             return label
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def company_link_components(raw: DataFrame) -> DataFrame:

@@ -433,16 +433,17 @@ def size_bounded_slices(
     cap: int = 20000,
     desc_above: int = 10000,
     page_rows: int = 2000,
-    max_pages: int = 5,
 ) -> DataFrame:
     """Split a table into export slices of at most ``cap`` rows by drilling down ``levels``.
 
     One ``rollup`` counts every prefix of ``levels`` (state, city, agency,
     document type...).  A slice is a prefix group with at most ``cap`` rows
     whose parent group has more; at the last level every group under an
-    oversized parent is a slice, and one still above the cap is flagged
-    ``excede_limite`` instead of failing.  ``include_desc`` marks slices above
-    ``desc_above``; ``paginas`` is ``min(n // page_rows + 1, max_pages)``.
+    oversized parent is a slice, and one still above the cap is split into
+    ``partes`` slices of nearly equal size, numbered by ``parte``: rows
+    ``primeira_linha`` to ``primeira_linha + n - 1`` in the order of the row ID.
+    ``include_desc`` marks slices above ``desc_above``, which are read from both
+    ends; ``paginas`` is the number of pages to read from each end.
     """
     k = len(levels)
     counts = records.rollup(*levels).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
@@ -464,12 +465,17 @@ def size_bounded_slices(
                 "n",
             )
         )
-    out = reduce(lambda a, b: a.unionByName(b), slices)
+    out = reduce(lambda a, b: a.unionByName(b), slices).withColumnRenamed("n", "total")
+    out = out.withColumn("partes", F.ceil(F.col("total") / cap).cast("int"))
+    out = out.withColumn("parte", F.explode(F.sequence(F.lit(1), F.col("partes"))))
+    before = F.floor((F.col("parte") - 1) * F.col("total") / F.col("partes"))
+    until = F.floor(F.col("parte") * F.col("total") / F.col("partes"))
+    out = out.select("*", (until - before).alias("n"), (before + 1).alias("primeira_linha")).drop("total")
+    both_ends = F.col("n") > desc_above
     return out.select(
         "*",
-        (F.col("n") > cap).alias("excede_limite"),
-        (F.col("n") > desc_above).alias("include_desc"),
-        F.least(F.floor(F.col("n") / page_rows) + 1, F.lit(max_pages)).cast("int").alias("paginas"),
+        both_ends.alias("include_desc"),
+        F.ceil(F.col("n") / F.when(both_ends, 2 * page_rows).otherwise(page_rows)).cast("int").alias("paginas"),
     )
 
 
@@ -496,7 +502,7 @@ def offence_taxonomy(raw: DataFrame, set_col: str = "id", rule_col: str = "regra
         "alternativa",
         F.get(parts, 0).alias("lei"),
         F.get(parts, 1).alias("artigo"),
-        F.slice(parts, 3, 100).alias("qualificadores"),
+        F.slice(parts, 3, F.size(parts)).alias("qualificadores"),
         "termina_ponto_virgula",
     )
 
@@ -659,13 +665,13 @@ DECISION_MARKER = "DECISÃO"
 """Heading that opens the decision text of a sanction-case page."""
 
 
-def enforcement_decisions(pages: DataFrame, as_of: str | dt.date, max_chars: int = 8000) -> DataFrame:
+def enforcement_decisions(pages: DataFrame, as_of: str | dt.date) -> DataFrame:
     """One row per party ID of each decision page (``url``, ``html``).
 
     The case number is the digits of the URL's last segment; parties come
     from the page's ``documentDescription`` element and the decision from its
     ``content-core`` element, starting at the decision heading (null when the
-    heading is missing) and cut to ``max_chars``.  The ruling date is the
+    heading is missing).  The ruling date is the
     first ``d/m/yyyy`` on the first line that starts with ``Data``.  Party IDs
     are the CPFs and CNPJs found in the parties text (one null row if none).
     """
@@ -681,7 +687,7 @@ def enforcement_decisions(pages: DataFrame, as_of: str | dt.date, max_chars: int
         F.col("url").alias("link"),
         F.regexp_replace(F.element_at(F.split("url", "/"), -1), "[^0-9]", "").alias("numero_processo"),
         "interessados",
-        F.when(start > 0, F.substring(F.col("texto"), start, max_chars)).alias("decisao"),
+        F.when(start > 0, F.substring(F.col("texto"), start, F.length("texto"))).alias("decisao"),
         F.try_to_date(F.when(date_text != "", date_text), "d/M/yyyy").alias("data_julgamento"),
         _day(as_of).alias("data_observacao"),
     )

@@ -81,12 +81,10 @@ def _text(c: Column) -> Column:
     return F.trim(clean_text(c))
 
 
-def flatten_warrants(raw: DataFrame, max_record_chars: int = 60000) -> DataFrame:
+def flatten_warrants(raw: DataFrame) -> DataFrame:
     """Flatten detail records (``detalhes`` JSON, ``data_raspagem``, ``data_visto_em``).
 
-    Birth dates ``dd/MM/yyyy`` become ``yyyy-MM-dd`` text; a record whose
-    flat form exceeds ``max_record_chars`` characters gets ``{}`` as its
-    decision summary.  Missing values stay null.
+    Birth dates ``dd/MM/yyyy`` become ``yyyy-MM-dd`` text.  Missing values stay null.
     """
     d = F.from_json("detalhes", WARRANT_DETAIL)
     w = raw.select("data_raspagem", "data_visto_em", d.alias("w"))
@@ -135,7 +133,4 @@ def flatten_warrants(raw: DataFrame, max_record_chars: int = 60000) -> DataFrame
         F.when(F.size(labels) > 0, F.to_json(labels)).alias("tipificacoes"),
         F.substring(_text(F.col("w.recaptura")), 1, 1).alias("recaptura"),
     )
-    size = F.length(F.to_json(F.struct(*[F.col(c) for c in WARRANT_COLUMNS])))
-    return flat.withColumn(
-        "sintese_decisao", F.when(size > max_record_chars, F.lit("{}")).otherwise(F.col("sintese_decisao"))
-    ).select(*WARRANT_COLUMNS)
+    return flat.select(*WARRANT_COLUMNS)

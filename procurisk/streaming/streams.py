@@ -206,7 +206,7 @@ def load_new_bids(spark: SparkSession, batch: DataFrame, batch_id: int, target:
         rows = rows.join(earlier, "id_proposta", "left_anti")
     # Each batch owns the folder <target>/lote_carga=<id>, partitioned by day
     # inside; overwriting that folder replaces only this batch's own rows.
-    rows.repartition("data").write.mode("overwrite").partitionBy("data").parquet(f"{target}/{BATCH}={batch_id}")
+    rows.hint("rebalance", "data").write.mode("overwrite").partitionBy("data").parquet(f"{target}/{BATCH}={batch_id}")
 
 
 def run_daily_catch_up(

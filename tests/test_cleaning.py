@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from pyspark.sql import functions as F
+
 from procurisk.operators import cleaning, loads
 
 
@@ -54,8 +56,8 @@ def test_sanitize_nested_cleans_every_string(spark):
         (3, None),
     ]
     got = {r.id: r.rec for r in cleaning.sanitize_nested(spark.createDataFrame(rows, schema), "rec").collect()}
-    assert set(got) == {1, 3}
-    assert got[1].nome == "a q b c" and list(got[1].itens) == ["xy", "z"] and got[1].extra["k"] == "say hi"
+    assert set(got) == {1, 2, 3} and got[2].nome == "keeps n escape" and got[3] is None
+    assert got[1].nome == "a q b c" and list(got[1].itens) == ["x y", "z"] and got[1].extra["k"] == "say hi"
 
 
 def test_extract_tax_ids(spark):
@@ -66,6 +68,19 @@ def test_extract_tax_ids(spark):
     assert got == [(1, "12345678000190"), (1, "12345678901"), (2, ""), (3, "")]
 
 
+def test_folding_equals_unicode_decomposition(spark):
+    import sys
+    import unicodedata
+
+    from procurisk.functions.text import fold_ascii
+
+    letters = [chr(c) for c in range(0x80, sys.maxunicode + 1) if not 0xD800 <= c <= 0xDFFF]
+    changed = [c for c in letters if any(ord(x) < 128 for x in unicodedata.normalize("NFKD", c))]
+    rows = [(c, "".join(x for x in unicodedata.normalize("NFKD", c) if ord(x) < 128)) for c in [*changed, "漢", "ж", "a:b,c"]]
+    df = spark.createDataFrame([(f"x{c}y", f"x{e}y") for c, e in rows], "t string, want string")
+    assert df.where(fold_ascii(F.col("t")) != F.col("want")).count() == 0 and len(changed) > 2000
+
+
 def test_split_pending_touch(spark):
     listing = spark.createDataFrame([("1", "P1", "{}"), ("2", "P2", "{}"), ("2", "P2", "{}")], ["id", "numero_processo", "detalhes"])
     known = spark.createDataFrame([("1",)], ["id"])

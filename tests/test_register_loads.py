@@ -72,14 +72,22 @@ def test_resolve_identity_first_unique_rule(spark):
 def test_size_bounded_slices(spark):
     rows = [("SP", "A", "x")] * 5 + [("SP", "B", "y")] * 2 + [("RJ", "C", "z")] * 3 + [("SP", "A", "w")] * 1
     df = spark.createDataFrame(rows, ["uf", "cidade", "orgao"])
-    got = sorted((r.uf, r.cidade, r.orgao, r.n, r.excede_limite) for r in rl.size_bounded_slices(df, ["uf", "cidade", "orgao"], cap=4, desc_above=3).collect())
-    assert got == [("RJ", None, None, 3, False), ("SP", "A", "w", 1, False), ("SP", "A", "x", 5, True), ("SP", "B", None, 2, False)]
+    got = sorted((r.uf, r.cidade, r.orgao, r.n, r.primeira_linha) for r in rl.size_bounded_slices(df, ["uf", "cidade", "orgao"], cap=4, desc_above=3).collect())
+    assert got == [
+        ("RJ", None, None, 3, 1),
+        ("SP", "A", "w", 1, 1),
+        ("SP", "A", "x", 2, 1),
+        ("SP", "A", "x", 3, 3),
+        ("SP", "B", None, 2, 1),
+    ]
 
 
 def test_offence_taxonomy_and_headcount(spark):
     raw = spark.createDataFrame([("ROUBO", "CP, 157, caput | CP, 157, §2;"), ("FURTO", "CP,155")], ["id", "regra"])
     got = sorted((r.conjunto, r.alternativa, r.lei, r.artigo, list(r.qualificadores), r.termina_ponto_virgula) for r in rl.offence_taxonomy(raw).collect())
     assert got == [("FURTO", 0, "CP", "155", [], False), ("ROUBO", 0, "CP", "157", ["caput"], True), ("ROUBO", 1, "CP", "157", ["§2"], True)]
+    many = spark.createDataFrame([("X", "CP,1," + ",".join(map(str, range(120))))], ["id", "regra"])
+    assert len(rl.offence_taxonomy(many).first().qualificadores) == 120
     hc = spark.createDataFrame([("1", 2010, 5), ("1", 2010, 1), ("1", 2018, 0), ("2", 2015, 7)], ["cnpj", "ano", "n_funcionarios"])
     wide = {r.cnpj: r for r in headcount_by_year(rl.headcount_rows(hc)).collect()}
     assert wide["00000000000001"].n_funcionarios_2010 == 6 and wide["00000000000001"].n_funcionarios_2011 is None

@@ -30,4 +30,4 @@ def test_flatten_warrants(spark):
     assert (a.tempo_pena_ano, a.tempo_pena_mes, a.sintese_decisao, a.data_expedicao) == ("4", "0", "Prisão q preventiva x", "2021-05-06")
     assert json.loads(a.tipificacoes) == ["Roubo", "Furto"] and a.recaptura == "N"
     b = rows["78"]
-    assert b.sintese_decisao == "{}" and b.tipificacoes is None
+    assert b.sintese_decisao == "a" * 70000 and b.tipificacoes is None
