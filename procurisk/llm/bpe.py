@@ -176,9 +176,7 @@ def encode_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def of(text: pd.Series) -> pd.DataFrame:
         bpe, stores = loaded(definition.value)
         store = stores.setdefault("ids", WordStore(bpe.words))
-        words = [split_words(t) for t in text]
-        store.fill(set().union(*words))
-        ids = [np.concatenate([np.zeros(0, np.int64), *map(store.__getitem__, w)]) for w in words]
+        ids = [np.concatenate([np.zeros(0, np.int64), *x]) for x in store.of_texts(text, split_words)]
         return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(x.tolist()) for x in ids]})
 
     return docs.select("doc_id", of("text").alias("e")).select("doc_id", "e.ids", "e.decoded")
@@ -202,10 +200,9 @@ def encoding_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
             return [(len(x), " ".join(map(str, x)), bpe.decode(x)) for x in ids]
 
         store = stores.setdefault("strings", WordStore(strings))
-        rows, texts = [], [split_words(t) for t in text]
-        store.fill(set().union(*texts))
-        for words in texts:
-            found = [x for x in map(store.__getitem__, words) if x[0]]
+        rows = []
+        for words in store.of_texts(text, split_words):
+            found = [x for x in words if x[0]]
             rows.append(
                 (
                     sum(x[0] for x in found),

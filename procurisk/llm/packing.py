@@ -142,11 +142,9 @@ def pack_documents(
         first = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
         for x in frames:
-            texts = [split_words(t) for t in x["text"]]
-            store.fill(set().union(*texts))
-            for doc, words in zip(x["doc_id"].tolist(), texts):
+            for doc, words in zip(x["doc_id"].tolist(), store.of_texts(x["text"], split_words)):
                 ids.append(None if doc != doc else doc)
-                tokens.append(b"".join([*map(store.__getitem__, words), end]))
+                tokens.append(b"".join([*words, end]))
                 held += len(tokens[-1]) // 4
                 if held >= BUFFER_TOKENS:
                     table, used = rows(ids, tokens, first)

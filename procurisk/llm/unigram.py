@@ -113,9 +113,7 @@ def token_counts(docs: DataFrame, model: str | None = None) -> DataFrame:
     def of(text: pd.Series) -> pd.Series:
         if not loaded:
             loaded.append(WordStore(UnigramCounter(scores.value).words))
-        store, parts = loaded[0], [units(t) for t in text]
-        store.fill(set().union(*parts))
-        return pd.Series([sum(map(store.__getitem__, p)) for p in parts], dtype="int64")
+        return pd.Series([sum(counts) for counts in loaded[0].of_texts(text, units)], dtype="int64")
 
     return docs.select(
         "doc_id",

@@ -7,13 +7,15 @@ reaches ``LIMIT`` entries; that costs time, never results.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
-LIMIT = 1_000_000
+LIMIT = 600_000
+#: New words worked out at once, and characters split to words at once.
+WORDS, CHARACTERS = 30_000, 1 << 21
 
 
 class WordStore(dict):
-    """Results by word; ``fill`` works out those of many new words at once."""
+    """Results by word; ``work_out`` finds those of many new words at once."""
 
     def __init__(self, work_out: Callable[[list[str]], list]):
         super().__init__()
@@ -23,5 +25,22 @@ class WordStore(dict):
         if len(self) > LIMIT:
             self.clear()
         new = [w for w in words if w not in self]
-        if new:
-            self.update(zip(new, self.work_out(new)))
+        for at in range(0, len(new), WORDS):
+            part = new[at : at + WORDS]
+            self.update(zip(part, self.work_out(part)))
+
+    def of_texts(self, texts: Iterable[str | None], split: Callable[[str | None], list[str]]) -> Iterator[list]:
+        """The results of each text's words, a few texts in memory at a time."""
+        held, size = [], 0
+        for text in texts:
+            held.append(split(text))
+            size += len(text or "")
+            if size >= CHARACTERS:
+                yield from self._results(held)
+                held, size = [], 0
+        yield from self._results(held)
+
+    def _results(self, texts: list[list[str]]) -> Iterator[list]:
+        self.fill(set().union(*texts))
+        for words in texts:
+            yield [self[w] for w in words]
