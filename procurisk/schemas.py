@@ -142,6 +142,14 @@ BENEFICIOS_SOCIAIS = _schema(
     ("valor_parcela", D),
 )
 
+FUNCIONARIOS_EMPRESA = _schema(("cnpj", S), ("ano", I), ("n_vinculos", I))
+
+PESSOA = _schema(("cpf", S), ("nome", S), ("nome_mae", S), ("data_nascimento", I))
+
+MANDADO_DETALHE = _schema(("id_mandado", L), ("dados", S))
+
+COLETA = _schema(("id_coleta", L), ("data_coleta", DT), ("fonte", S), ("url", S), ("conteudo", S))
+
 TABLES = {
     "entidade": ENTIDADE,
     "fornecedor": FORNECEDOR,
@@ -155,4 +163,8 @@ TABLES = {
     "doacao_campanha": DOACAO_CAMPANHA,
     "despesa_campanha": DESPESA_CAMPANHA,
     "beneficios_sociais": BENEFICIOS_SOCIAIS,
+    "funcionarios_empresa": FUNCIONARIOS_EMPRESA,
+    "pessoa": PESSOA,
+    "mandado_detalhe": MANDADO_DETALHE,
+    "coleta": COLETA,
 }

@@ -242,14 +242,18 @@ RELEASE_OBJECT = r"arquivos\.push\(\s*(\{[^}]*\})"
 
 
 def discover_releases(pages: DataFrame, grain: str = "day", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The first release announced in each page, as ``<url>/yyyyMMdd`` (``grain='day'``) or ``<url>/yyyyMM``."""
-    obj = F.from_json(
-        F.regexp_extract(F.col(html_col), RELEASE_OBJECT, 1),
-        StructType([StructField(k, StringType()) for k in ("ano", "mes", "dia")]),
-    )
-    stamp = F.concat(obj["ano"], obj["mes"], obj["dia"]) if grain == "day" else F.concat(obj["ano"], obj["mes"])
-    return pages.select(url_col, F.concat(F.col(url_col), F.lit("/"), stamp).alias("url_arquivo")).where(
-        F.col("url_arquivo").isNotNull()
+    """Per address, the latest release that its pages announce, as ``<url>/yyyyMMdd`` or ``<url>/yyyyMM``.
+
+    Releases may stand in any order.  Monthly data carry no day; ``grain='month'``
+    leaves the day out of daily ones too.
+    """
+    fields = StructType([StructField(k, StringType()) for k in ("ano", "mes", "dia")])
+    found = F.regexp_extract_all(F.col(html_col), F.lit(RELEASE_OBJECT), 1)
+    each = pages.select(url_col, F.explode(found).alias("o")).select(url_col, F.from_json("o", fields).alias("o"))
+    day = F.coalesce("o.dia", F.lit("")) if grain == "day" else F.lit("")
+    latest = each.groupBy(url_col).agg(F.max(F.concat("o.ano", "o.mes", day)).alias("data_lancamento"))
+    return latest.where(F.col("data_lancamento").isNotNull()).select(
+        url_col, "data_lancamento", F.concat_ws("/", url_col, "data_lancamento").alias("url_arquivo")
     )
 
 

@@ -69,8 +69,13 @@ SANCTION_LAYOUTS = {
 }
 
 
-def _day(value: str | dt.date) -> Column:
-    return F.lit(str(value)).cast("date")
+def _day(value: str | dt.date | None) -> Column:
+    """The given day, or each row's own ``data_coleta`` where none is given."""
+    return F.col("data_coleta") if value is None else F.lit(str(value)).cast("date")
+
+
+def _dated(df: DataFrame, as_of: str | dt.date | None) -> DataFrame:
+    return df if as_of is None else df.withColumn("data_coleta", _day(as_of))
 
 
 def sanction_list(raw: DataFrame, origin: str, as_of: str | dt.date | None = None, collected: str | None = None) -> DataFrame:
@@ -214,7 +219,7 @@ def bankruptcies(raw: DataFrame) -> DataFrame:
     return raw.withColumn("cnpj", pad_left(digits_only("cnpj"), 14))
 
 
-def irregular_accounts(raw: DataFrame, as_of: str | dt.date, id_col: str = "cpf_cnpj", date_col: str = "data_julgamento") -> DataFrame:
+def irregular_accounts(raw: DataFrame, as_of: str | dt.date | None = None, id_col: str = "cpf_cnpj", date_col: str = "data_julgamento") -> DataFrame:
     """Audit-court findings: digits-only ID, strict ruling date, observation date ``as_of``."""
     return raw.withColumns(
         {
@@ -397,7 +402,7 @@ IDENTITY_RULES = [
 """Rules that may fill a missing CPF, strongest first: the fields that must match."""
 
 
-def resolve_identity(records: DataFrame, people: DataFrame, id_col: str = "id", rules=IDENTITY_RULES) -> DataFrame:
+def resolve_identity(records: DataFrame, people: DataFrame, rules=IDENTITY_RULES) -> DataFrame:
     """Fill a blank ``cpf`` from the first rule whose fields match exactly one register person.
 
     For each rule the register is grouped by the rule's fields and only
@@ -405,23 +410,22 @@ def resolve_identity(records: DataFrame, people: DataFrame, id_col: str = "id",
     record with many people.  An existing CPF is never overwritten;
     ``regra_cpf`` names the rule used.
     """
-    blank = F.col("cpf").isNull() | (F.trim("cpf") == "")
-    out = records.withColumn("regra_cpf", F.lit(None).cast("string"))
-    todo = out.where(blank)
-    done = out.where(~blank)
+    out = records
     hits = []
-    for label, fields in rules:
+    for i, (label, fields) in enumerate(rules):
         unique = (
-            people.where(reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in fields]))
+            people.dropna(subset=fields)
             .groupBy(*fields)
-            .agg(F.count(F.lit(1)).alias("_n"), F.max("cpf").alias("_cpf"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.max("cpf").alias(f"_cpf{i}"))
             .where(F.col("_n") == 1)
             .drop("_n")
         )
-        matched = todo.join(unique, fields)
-        hits.append(matched.withColumn("cpf", F.col("_cpf")).withColumn("regra_cpf", F.lit(label)).drop("_cpf"))
-        todo = todo.join(matched.select(id_col), id_col, "left_anti")
-    return reduce(lambda a, b: a.unionByName(b), [done, *hits, todo])
+        out = out.join(unique, fields, "left")
+        hits.append((F.col(f"_cpf{i}"), label))
+    blank = F.col("cpf").isNull() | (F.trim("cpf") == "")
+    rule = F.coalesce(*[F.when(blank & hit.isNotNull(), F.lit(label)) for hit, label in hits])
+    found = F.when(blank, F.coalesce(*[hit for hit, _ in hits], F.col("cpf"))).otherwise(F.col("cpf"))
+    return out.withColumns({"regra_cpf": rule, "cpf": found}).select(*records.columns, "regra_cpf")
 
 
 # ----------------------------------------------------------------- export slices
@@ -528,13 +532,13 @@ EXPOSED_PERSON_HEADERS = {
 """Headers of the politically exposed persons list and their column names."""
 
 
-def exposed_persons(raw: DataFrame, as_of: str | dt.date) -> DataFrame:
+def exposed_persons(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """Politically exposed persons: 3 lenient dates, 4 folded texts, CPF kept to digits and ``*``.
 
     ``cpf_mascarado_prefix`` is the first six characters of the masked CPF
     without asterisks.
     """
-    df = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in EXPOSED_PERSON_HEADERS.items()])
+    df = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in EXPOSED_PERSON_HEADERS.items()], _day(as_of).alias("data_coleta"))
     cpf = digits_only("cpf_mascarado", "*")
     return df.select(
         cpf.alias("cpf_mascarado"),
@@ -547,7 +551,7 @@ def exposed_persons(raw: DataFrame, as_of: str | dt.date) -> DataFrame:
             F.try_to_date(F.col(c), "d/M/yyyy").alias(c)
             for c in ("data_inicio_exercicio", "data_fim_exercicio", "data_fim_carencia")
         ],
-        _day(as_of).alias("data_coleta"),
+        "data_coleta",
         F.replace(F.substring(cpf, 1, 6), F.lit("*"), F.lit("")).alias("cpf_mascarado_prefix"),
     )
 
@@ -563,11 +567,11 @@ MARKET_SUSPENSION_FIELDS = {
 """Table headings of the securities regulator's suspension page and their column names."""
 
 
-def market_suspensions(table_rows: DataFrame) -> DataFrame:
+def market_suspensions(table_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Suspension rows (from :func:`procurisk.sources.files.scan_html_table`) in 7 columns.
 
     The name is folded to ASCII upper case, both dates are parsed leniently
-    and ``link`` is the decision document of the row.
+    and ``link`` is the decision document of the row.  Columns ``keep`` follow.
     """
     f = {c: F.col("campos")[h] for h, c in MARKET_SUSPENSION_FIELDS.items()}
     return table_rows.select(
@@ -578,6 +582,7 @@ def market_suspensions(table_rows: DataFrame) -> DataFrame:
         F.try_to_date(f["data_vigencia"], "d/M/yyyy").alias("data_vigencia"),
         f["tempo_vigencia"].alias("tempo_vigencia"),
         F.col("link"),
+        *(keep or []),
     )
 
 
@@ -624,16 +629,16 @@ def embargo_item_schema() -> StructType:
     return StructType([StructField(f, StringType()) for f in EMBARGO_FIELDS])
 
 
-def embargoes(items: DataFrame) -> DataFrame:
-    """Embargo records (one per envelope element) with the 51 fields named in lower case."""
-    return items.select(*[F.col(f).cast("string").alias(f.lower()) for f in EMBARGO_FIELDS])
+def embargoes(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Embargo records (one per envelope element) with the 51 fields named in lower case, then ``keep``."""
+    return items.select(*[F.col(f).cast("string").alias(f.lower()) for f in EMBARGO_FIELDS], *(keep or []))
 
 
 # ---------------------------------------------------------- financial institutions
 
 
 def financial_institutions(
-    banks: DataFrame, segments: DataFrame, insurers: DataFrame, markets: DataFrame, as_of: str | dt.date
+    banks: DataFrame, segments: DataFrame, insurers: DataFrame, markets: DataFrame, as_of: str | dt.date | None = None
 ) -> DataFrame:
     """Distinct (cnpj_raiz, segmento, data_coleta) of banks and insurers.
 
@@ -642,21 +647,18 @@ def financial_institutions(
     and roots are padded to 8.  ``insurers`` holds (entcgc, mercodigo) and
     ``markets`` (Codigo, Descricao) names the market; the root is the first 8
     characters.  Segment labels are folded to ASCII upper case and blank
-    roots are dropped.  Both lookups are tiny code lists, broadcast by size.
+    roots are dropped.  Without ``as_of``, both lists carry ``data_coleta``.
     """
-    named = segments.where(F.col("nome").isNotNull() & (F.col("nome") != ""))
-    b = banks.join(F.broadcast(named), banks["id_segmento"] == named["id"]).select(
-        pad_left(F.col("CNPJ"), 8).alias("cnpj_raiz"), F.col("nome").alias("segmento")
+    named = segments.where(F.col("nome") != "").select(F.col("id").alias("id_segmento"), F.col("nome").alias("segmento"))
+    b = _dated(banks, as_of).join(named, "id_segmento").select(
+        pad_left(F.col("CNPJ"), 8).alias("cnpj_raiz"), "segmento", "data_coleta"
     )
-    i = insurers.join(F.broadcast(markets), insurers["mercodigo"] == markets["Codigo"], "left").select(
-        F.substring("entcgc", 1, 8).alias("cnpj_raiz"), F.col("Descricao").alias("segmento")
+    market = markets.select(F.col("Codigo").alias("mercodigo"), F.col("Descricao").alias("segmento"))
+    i = _dated(insurers, as_of).join(market, "mercodigo", "left").select(
+        F.substring("entcgc", 1, 8).alias("cnpj_raiz"), "segmento", "data_coleta"
     )
     both = b.unionByName(i).withColumn("segmento", _folded(F.col("segmento")))
-    return (
-        both.where(F.col("cnpj_raiz").isNotNull() & (F.col("cnpj_raiz") != ""))
-        .distinct()
-        .withColumn("data_coleta", _day(as_of))
-    )
+    return both.where(F.col("cnpj_raiz") != "").distinct()
 
 
 # ---------------------------------------------------------- enforcement decisions
@@ -665,7 +667,7 @@ DECISION_MARKER = "DECISÃO"
 """Heading that opens the decision text of a sanction-case page."""
 
 
-def enforcement_decisions(pages: DataFrame, as_of: str | dt.date) -> DataFrame:
+def enforcement_decisions(pages: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """One row per party ID of each decision page (``url``, ``html``).
 
     The case number is the digits of the URL's last segment; parties come
@@ -676,9 +678,9 @@ def enforcement_decisions(pages: DataFrame, as_of: str | dt.date) -> DataFrame:
     are the CPFs and CNPJs found in the parties text (one null row if none).
     """
     texts = page_texts(
-        pages,
+        _dated(pages, as_of),
         {"interessados": {"css_class": "documentDescription"}, "texto": {"element_id": "content-core"}},
-        keep=["url"],
+        keep=["url", "data_coleta"],
     )
     start = F.instr(F.col("texto"), DECISION_MARKER)
     date_line = F.regexp_extract(F.col("texto"), "(?m)^Data.*$", 0)
@@ -689,6 +691,6 @@ def enforcement_decisions(pages: DataFrame, as_of: str | dt.date) -> DataFrame:
         "interessados",
         F.when(start > 0, F.substring(F.col("texto"), start, F.length("texto"))).alias("decisao"),
         F.try_to_date(F.when(date_text != "", date_text), "d/M/yyyy").alias("data_julgamento"),
-        _day(as_of).alias("data_observacao"),
+        F.col("data_coleta").alias("data_observacao"),
     )
     return extract_tax_ids(decisions, "interessados", "documento_interessado")

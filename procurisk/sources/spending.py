@@ -89,12 +89,35 @@ BINARY_FILE = StructType(
 """The fixed schema of Spark's ``binaryFile`` source; only ``path`` is ever read."""
 
 
-def spending_rows(raw: DataFrame, kind: str) -> DataFrame:
-    """Typed rows of one kind: the issue date parsed strictly, amounts from decimal-comma text."""
+def spending_rows(raw: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
+    """Typed rows of one kind: the issue date parsed strictly, amounts from decimal-comma text.
+
+    Columns ``keep`` of ``raw`` follow those of the layout.
+    """
     _, columns, amounts, _ = SPENDING_LAYOUTS[kind]
     typed = {"data_emissao": F.to_date("data_emissao", "dd/MM/yyyy")}
     typed.update({c: F.regexp_replace(c, ",", ".").cast("double") for c in amounts})
-    return raw.select(*columns).withColumns(typed)
+    return raw.select(*columns, *(keep or [])).withColumns(typed)
+
+
+COMMON_COLUMNS = [
+    "data_emissao", "codigo_orgao_superior", "orgao_superior", "codigo_orgao", "orgao", "codigo_unidade_gestora",
+    "unidade_gestora", "codigo_gestao", "gestao", "codigo_favorecido", "favorecido", "observacao",
+]
+"""What commitments, settlements and payments have in common."""
+
+
+def common_layout(rows: DataFrame, kind: str) -> DataFrame:
+    """Typed rows of any kind as (tipo, codigo, common columns, original value, value in reais).
+
+    Settlements carry no values of their own, so theirs are null.
+    """
+    _, _, amounts, key = SPENDING_LAYOUTS[kind]
+    original, reais = [F.col(c) for c in amounts[:2]] or [F.lit(None).cast("double")] * 2
+    return rows.select(
+        F.lit(kind).alias("tipo"), F.col(key).alias("codigo"), *COMMON_COLUMNS,
+        original.alias("valor_original"), reais.alias("valor_reais"),
+    )
 
 
 def read_spending_files(listing: DataFrame, kind: str) -> DataFrame:

@@ -84,15 +84,18 @@ def _text(c: Column) -> Column:
 def flatten_warrants(raw: DataFrame) -> DataFrame:
     """Flatten detail records (``detalhes`` JSON, ``data_raspagem``, ``data_visto_em``).
 
+    A column ``id`` beside them names the warrant; without it the record does.
+
     Birth dates ``dd/MM/yyyy`` become ``yyyy-MM-dd`` text.  Missing values stay null.
     """
     d = F.from_json("detalhes", WARRANT_DETAIL)
-    w = raw.select("data_raspagem", "data_visto_em", d.alias("w"))
+    number = F.col("id").cast("string") if "id" in raw.columns else d["id"]
+    w = raw.select("data_raspagem", "data_visto_em", number.alias("id"), d.alias("w"))
     p = "w.pessoa"
     born = F.get(F.col(f"{p}.dataNascimento"), 0)["dataNascimento"]
     labels = F.transform(F.col("w.tipificacaoPenal"), lambda t: _text(t["rotulo"]))
     flat = w.select(
-        _text(F.col("w.id")).alias("id"),
+        _text(F.col("id")).alias("id"),
         _text(F.col("w.numeroPeca")).alias("numero_mandado_prisao"),
         _text(F.col("w.tipoPeca.id")).alias("tipo_peca"),
         _text(F.col("w.status.descricao")).alias("status"),
@@ -134,3 +137,16 @@ def flatten_warrants(raw: DataFrame) -> DataFrame:
         F.substring(_text(F.col("w.recaptura")), 1, 1).alias("recaptura"),
     )
     return flat.select(*WARRANT_COLUMNS)
+
+
+def listed_warrants(listings: DataFrame, details: DataFrame) -> DataFrame:
+    """The warrant table after all ``listings`` (id, data_coleta), in 39 columns.
+
+    A warrant enters on the day that first lists it (``data_raspagem``) and every
+    later listing moves ``data_visto_em``.  Warrants without a detail record
+    (id_mandado, dados) are left for a later run.  One aggregate per warrant
+    replaces a pass per listing, and gives the same table in any order.
+    """
+    days = listings.groupBy("id").agg(F.min("data_coleta").alias("data_raspagem"), F.max("data_coleta").alias("data_visto_em"))
+    known = details.where(F.col("dados").isNotNull()).select(F.col("id_mandado").alias("id"), F.col("dados").alias("detalhes"))
+    return flatten_warrants(days.join(known, "id"))
