@@ -1,82 +1,5 @@
 -- Per (base, parent agency, supplier) with a positive valid contract total: the six totals and risk counts.
-WITH company_register_latest AS (
-    WITH r AS (
-        SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, dados, recebido_em,
-               row_number() OVER (PARTITION BY CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END ORDER BY recebido_em DESC, dados DESC) AS k,
-               count(*) OVER (PARTITION BY CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END) AS n
-        FROM empresa_documento
-    )
-    SELECT cnpj, json_extract_string(dados, '$.razao_social') AS razao_social, json_extract_string(dados, '$.uf') AS uf,
-           json_extract_string(dados, '$.ddd_telefone_1') AS ddd_telefone_1, json_extract(dados, '$.capital_social')::DOUBLE AS capital_social,
-           try_strptime(json_extract_string(dados, '$.data_inicio_atividade'), '%Y-%m-%d')::DATE AS data_inicio_atividade,
-           coalesce(json_array_length(dados, '$.qsa'), 0)::INTEGER AS n_socios, n::BIGINT AS n_documentos, recebido_em
-    FROM r WHERE k = 1
-),
-partner_politician AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    )
-    SELECT DISTINCT p.cnpj, c.cpf, c.ano, c.partido, c.cargo, c.municipio, c.uf, c.eleito
-    FROM partners p JOIN candidatura c ON substring(p.doc, 4, 6) = substring(c.cpf, 4, 6) AND p.nome = c.nome
-),
-activity_diversity AS (
-    WITH codes AS (
-        SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, json_extract(dados, '$.cnae_fiscal')::BIGINT AS code, true AS principal FROM empresa_documento
-        UNION ALL
-        SELECT cnpj, json_extract(s, '$.codigo')::BIGINT, false FROM (
-            SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.cnaes_secundarios'), '["json"]')) AS s FROM empresa_documento)
-    ), acts AS (
-        SELECT cnpj, lpad(code::VARCHAR, 7, '0') AS cnae, bool_or(principal) AS principal FROM codes WHERE code IS NOT NULL GROUP BY 1, 2
-    )
-    SELECT cnpj, count(DISTINCT cnae)::BIGINT AS n_cnaes, count(DISTINCT substring(cnae, 1, 2))::BIGINT AS n_cnaes_divisoes,
-           count(DISTINCT substring(cnae, 1, 3))::BIGINT AS n_cnaes_grupos, count(DISTINCT substring(cnae, 1, 5))::BIGINT AS n_cnaes_classes
-    FROM acts WHERE cnpj IN (SELECT documento FROM fornecedor WHERE documento IS NOT NULL) GROUP BY cnpj
-),
-partner_sanctioned AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    )
-    SELECT DISTINCT p.cnpj, p.doc AS cpf, s.base_origem, s.tipo_punicao, s.data_coleta, s.orgao_punicao
-    FROM partners p JOIN punicao s ON substring(p.doc, 4, 6) = substring(s.documento, 4, 6) AND p.nome = s.nome
-    WHERE s.tipo_documento = 'F'
-),
-partner_beneficiary AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    ), pp AS (
-        SELECT DISTINCT cnpj, doc, nome, entrada FROM partners WHERE length(doc) = 11
-    )
-    SELECT p.cnpj, p.doc AS cpf_socio_beneficiario, b.nis_beneficiario AS nis_socio_beneficiario,
-           p.entrada AS data_entrada_sociedade, NULL::VARCHAR AS data_saida_sociedade, p.nome AS nome_socio,
-           string_agg(b.id_tipo_beneficio, '; ' ORDER BY b.id_tipo_beneficio) AS beneficio_social,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'bpc')::BIGINT AS socio_beneficiario_bpc,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'bolsa_familia')::BIGINT AS socio_beneficiario_bolsa_familia,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'garantia_safra')::BIGINT AS socio_beneficiario_garantia_safra,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'peti')::BIGINT AS socio_beneficiario_peti,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'seguro_defeso')::BIGINT AS socio_beneficiario_seguro_defeso
-    FROM pp p JOIN beneficios_sociais b
-      ON substring(b.cpf_beneficiario_anonimizado, 4, 6) = substring(p.doc, 4, 6) AND b.nome_beneficiario = p.nome
-    GROUP BY p.cnpj, p.doc, p.nome, b.nis_beneficiario, p.entrada
-),
-risk_counts AS (
-    SELECT f.id_fornecedor, f.documento AS cnpj_empresa, f.nome AS nome_empresa, c.n_socios::BIGINT AS n_socios,
-           pp.n AS n_socios_politicos, a.n_cnaes, a.n_cnaes_classes, a.n_cnaes_grupos, a.n_cnaes_divisoes,
-           pn.n AS n_punicoes, ps.n AS n_socios_punidos, pb.n AS n_socios_beneficiarios
-    FROM fornecedor f
-    LEFT JOIN company_register_latest c ON c.cnpj = f.documento
-    LEFT JOIN (SELECT cnpj, count(DISTINCT cpf) AS n FROM partner_politician GROUP BY cnpj) pp ON pp.cnpj = f.documento
-    LEFT JOIN activity_diversity a ON a.cnpj = f.documento
-    LEFT JOIN (SELECT documento, count(*) AS n FROM punicao GROUP BY documento) pn ON pn.documento = f.documento
-    LEFT JOIN (SELECT cnpj, count(DISTINCT cpf) AS n FROM partner_sanctioned GROUP BY cnpj) ps ON ps.cnpj = f.documento
-    LEFT JOIN (SELECT cnpj, count(DISTINCT cpf_socio_beneficiario) AS n FROM partner_beneficiary GROUP BY cnpj) pb ON pb.cnpj = f.documento
-),
-ag AS (SELECT id_base, id_entidade, id_orgao_superior FROM entidade WHERE id_orgao_superior IS NOT NULL),
+WITH ag AS (SELECT id_base, id_entidade, id_orgao_superior FROM entidade WHERE id_orgao_superior IS NOT NULL),
 c AS (
     SELECT c.id_base, a.id_orgao_superior, c.id_fornecedor, sum(c.valor) AS valor_total_contratos, count(DISTINCT id_contrato) AS n_contratos
     FROM contrato c JOIN ag a ON c.id_entidade = a.id_entidade AND c.id_base = a.id_base
@@ -94,4 +17,4 @@ c AS (
     WHERE c.valor_total_contratos > 0
 )
 SELECT t.id_base, t.id_orgao_superior, t.id_fornecedor, t.valor_total_contratos, t.n_contratos, t.valor_total_propostas, t.n_propostas, t.valor_total_propostas_ganhadoras, t.n_propostas_ganhadoras, r.cnpj_empresa, r.nome_empresa, r.n_socios, r.n_socios_politicos, r.n_cnaes, r.n_cnaes_classes, r.n_cnaes_grupos, r.n_cnaes_divisoes, r.n_punicoes, r.n_socios_punidos, r.n_socios_beneficiarios
-FROM t LEFT JOIN risk_counts r ON r.id_fornecedor = t.id_fornecedor
+FROM t LEFT JOIN supplier_risk_counts r ON r.id_fornecedor = t.id_fornecedor

@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurisk.functions.numbers import (
-    count_true,
     decimal_share,
     exact_difference,
     exact_ratio,
     ratio,
     sum_or_zero,
 )
-from procurisk.operators.features import cobid_stats, qualifying_bids, small_lots, valid
+from procurisk.operators.features import cobid_stats, qualifying_bids, valid
 
 STAT_COLUMNS = [
     "n_lotes_juntos",
@@ -224,23 +223,18 @@ def collusion_price_difference(
     )
 
 
-def _doc_partials(bids: DataFrame, lots: DataFrame, suppliers: DataFrame, max_bids: int) -> DataFrame:
-    """Per (lot, base, supplier document) in lots of at most ``max_bids`` bids.
+def _took_part(bids: DataFrame, who: str) -> DataFrame:
+    """Per (lot, base, ``who``) with a valid bid: whether it won, its value bid and its value won.
 
-    Valid bids only.  ``c`` rows, ``wi`` the sum of the winner flag as 0/1
-    (null flags skipped), ``wc`` winning rows, ``s`` value bid, ``sw`` value
-    won (losing rows add 0).
+    Copies of a bid count once.
     """
-    small = lots.where(F.col("num_propostas") <= max_bids).select("id_lote")
-    docs = suppliers.where(F.col("documento").isNotNull()).select("id_fornecedor", "documento")
-    b = bids.where(F.col("id_avoid") == 0).join(small, "id_lote").join(docs, "id_fornecedor")
-    won = F.col("proposta_ganhadora")
-    return b.groupBy("id_lote", "id_base", "documento").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.sum(won.cast("int")).alias("wi"),
-        count_true(won).alias("wc"),
-        F.sum("valor").alias("s"),
-        F.sum(F.when(won, F.col("valor")).otherwise(F.lit(0.0))).alias("sw"),
+    won = F.coalesce("proposta_ganhadora", F.lit(False))
+    columns = ["id_proposta", "id_lote", "id_base", who, "valor", "proposta_ganhadora"]
+    one_each = bids.where(valid() & F.col(who).isNotNull()).select(*columns).distinct()
+    return one_each.groupBy("id_lote", "id_base", who).agg(
+        F.bool_or(won).alias("venceu"),
+        sum_or_zero(F.col("valor")).alias("ofertado"),
+        sum_or_zero(F.when(won, F.col("valor"))).alias("ganho"),
     )
 
 
@@ -255,117 +249,66 @@ def collusion_shared_partner(
 ) -> DataFrame:
     """Big winners of small lots that keep meeting a firm of another group sharing a partner.
 
-    A supplier id is a *big winner* when its valid winning bids in lots of at
-    most ``max_bids`` bids exceed ``min_won`` over at least ``min_lots``
-    distinct lots.  Its document is company x; company y is any other supplier
-    document of a different 8-digit root that lists a partner with the same
-    11-character ID and the same name.  Per (base, x, y, partner ID), over
-    small lots where both bid, ``valor_propostas_ganhadoras_x`` must reach
-    ``min_won`` over at least ``min_lots`` distinct lots.
-
-    Sums count every matching register row: a partner listed twice (a
-    re-sent document) or a document shared by two supplier ids doubles them,
-    and ``valor_propostas_ganhadoras_y`` sums y's bids in lots **x** won.
-    Co-bidding is aggregated per document pair from per-(lot, document)
-    partials, and partner matches start from big winners only, so a person
-    who is partner in many firms never pairs all of them.
+    A company is a *big winner* when it won more than ``min_won`` in lots of at
+    most ``max_bids`` bids, over at least ``min_lots`` lots.  It is company x;
+    company y is any other bidder of a different 8-digit root that lists a
+    partner with the same 11-character ID and the same name.  Per (base, x, y,
+    partner ID), over small lots where both bid, x must have won at least
+    ``min_won`` and the lots must number at least ``min_lots``.
+
+    Each bid counts once, however often the register document was sent and
+    however many supplier ids the company has.  Partner matches start from big
+    winners only, so a person who is partner in many firms never pairs all of
+    them.
     """
-    parts = _doc_partials(bids, lots, suppliers, max_bids)
     small = lots.where(F.col("num_propostas") <= max_bids).select("id_lote")
-    big_ids = (
-        bids.where((F.col("id_avoid") == 0) & (F.col("proposta_ganhadora") == F.lit(True)))
-        .join(small, "id_lote")
-        .groupBy("id_fornecedor")
-        .agg(F.sum("valor").alias("won"), F.countDistinct("id_lote").alias("n"))
-        .where((F.col("won") > min_won) & (F.col("n") >= min_lots))
-        .select("id_fornecedor")
-    )
-    n_big = big_ids.join(suppliers, "id_fornecedor").groupBy(
-        F.col("documento").alias("cnpj_empresa_x")
-    ).agg(F.count(F.lit(1)).alias("n_big"))
-    n_ids = suppliers.where(F.col("documento").isNotNull()).groupBy(
-        F.col("documento").alias("cnpj_empresa_y")
-    ).agg(F.count(F.lit(1)).alias("n_ids"))
-
-    x = parts.join(
-        n_big.select(F.col("cnpj_empresa_x").alias("documento")), "documento", "left_semi"
-    ).select(
-        "id_lote",
-        "id_base",
-        F.col("documento").alias("cnpj_empresa_x"),
-        F.col("c").alias("cx"),
-        F.col("wi").alias("wix"),
-        F.col("wc").alias("wcx"),
-        F.col("s").alias("sx"),
-        F.col("sw").alias("swx"),
-    )
-    y = parts.select(
-        "id_lote",
-        F.col("documento").alias("cnpj_empresa_y"),
-        F.col("c").alias("cy"),
-        F.col("wi").alias("wiy"),
-        F.col("s").alias("sy"),
-        F.col("sw").alias("swy"),
-    )
-    met = x.join(y, "id_lote").where(
-        F.substring("cnpj_empresa_x", 1, 8) != F.substring("cnpj_empresa_y", 1, 8)
-    )
-    pair_key = ["id_base", "cnpj_empresa_x", "cnpj_empresa_y"]
-    stats = met.groupBy(*pair_key).agg(
-        F.sum(F.col("swx") * F.col("cy")).alias("won_x"),
-        F.sum(F.col("wcx") * F.coalesce(F.col("sy"), F.lit(0.0))).alias("won_y"),
-        F.countDistinct("id_lote").alias("n_lotes_juntos"),
-        F.sum(F.col("wix") * F.col("cy")).alias("wins_x"),
-        F.sum(F.col("wiy") * F.col("cx")).alias("wins_y"),
-        F.sum(F.col("sx") * F.col("cy")).alias("total_x"),
-        F.sum(F.col("sy") * F.col("cx")).alias("total_y"),
-        F.sum(F.col("swy") * F.col("cx")).alias("own_won_y"),
+    docs = suppliers.where(F.col("documento").isNotNull()).select("id_fornecedor", "documento")
+    parts = _took_part(bids.join(small, "id_lote").join(docs, "id_fornecedor"), "documento")
+    big = (
+        parts.where("venceu")
+        .groupBy("documento")
+        .agg(F.sum("ganho").alias("v"), F.countDistinct("id_lote").alias("n"))
+        .where((F.col("v") > min_won) & (F.col("n") >= min_lots))
+        .select(F.col("documento").alias("cnpj_empresa_x"))
     )
 
-    # Partners shared by a big winner's company (x) and another supplier company
-    # (y).  Only x's partners start the match, so a person listed by many
-    # firms fans out once per big-winner firm, never into all pairs of firms.
-    listed = partners.where(F.col("documento_socio").isNotNull()).groupBy(
-        "cnpj", "documento_socio", "nome_socio"
-    ).agg(F.count(F.lit(1)).alias("k"))
-    px = listed.where(F.length("documento_socio") == 11).select(
-        F.col("cnpj").alias("cnpj_empresa_x"),
-        F.col("documento_socio").alias("cpf_socio"),
-        "nome_socio",
-        F.col("k").alias("kx"),
-    ).join(n_big, "cnpj_empresa_x")
-    py = listed.select(
-        F.col("cnpj").alias("cnpj_empresa_y"),
-        F.col("documento_socio").alias("cpf_socio"),
-        "nome_socio",
-        F.col("k").alias("ky"),
-    ).join(n_ids, "cnpj_empresa_y")
-    shared = (
-        px.join(py, ["cpf_socio", "nome_socio"])
-        .where(F.substring("cnpj_empresa_x", 1, 8) != F.substring("cnpj_empresa_y", 1, 8))
-        .groupBy("cnpj_empresa_x", "cnpj_empresa_y", "cpf_socio")
-        .agg(F.sum(F.col("kx") * F.col("ky") * F.col("n_big") * F.col("n_ids")).alias("m"))
+    def side(which: str) -> DataFrame:
+        names = {c: f"{c}_{which}" for c in ("venceu", "ofertado", "ganho")}
+        return parts.withColumnsRenamed({**names, "documento": f"cnpj_empresa_{which}"})
+
+    other_group = F.substring("cnpj_empresa_x", 1, 8) != F.substring("cnpj_empresa_y", 1, 8)
+    pair_key = ["id_base", "cnpj_empresa_x", "cnpj_empresa_y"]
+    stats = (
+        side("x")
+        .join(big, "cnpj_empresa_x", "left_semi")
+        .join(side("y"), ["id_lote", "id_base"])
+        .where(other_group)
+        .groupBy(*pair_key)
+        .agg(
+            F.sum("ganho_x").alias("valor_propostas_ganhadoras_x"),
+            F.sum("ganho_y").alias("valor_propostas_ganhadoras_y"),
+            F.count(F.lit(1)).alias("n_lotes_juntos"),
+            F.count_if("venceu_x").alias("n_x_ganhou"),
+            F.count_if("venceu_y").alias("n_y_ganhou"),
+            F.sum("ofertado_x").alias("valor_total_propostas_x"),
+            F.sum("ofertado_y").alias("valor_total_propostas_y"),
+        )
+        .where((F.col("valor_propostas_ganhadoras_x") >= min_won) & (F.col("n_lotes_juntos") >= min_lots))
     )
-    j = stats.join(shared, ["cnpj_empresa_x", "cnpj_empresa_y"])
-    m = F.col("m")
-    won_x = F.col("won_x") * m
-    out = j.select(
+    people = partners.where(F.length("documento_socio") == 11).select(
+        "cnpj", F.col("documento_socio").alias("cpf_socio"), "nome_socio"
+    ).distinct()
+    px = people.withColumnRenamed("cnpj", "cnpj_empresa_x").join(big, "cnpj_empresa_x", "left_semi")
+    py = people.withColumnRenamed("cnpj", "cnpj_empresa_y")
+    shared = px.join(py, ["cpf_socio", "nome_socio"]).where(other_group).select(*pair_key[1:], "cpf_socio").distinct()
+    return stats.join(shared, pair_key[1:]).select(
         *pair_key,
         "cpf_socio",
-        won_x.alias("valor_propostas_ganhadoras_x"),
-        (F.col("won_y") * m).alias("valor_propostas_ganhadoras_y"),
-        "n_lotes_juntos",
-        (F.col("wins_x") * m).alias("n_x_ganhou"),
-        (F.col("wins_y") * m).alias("n_y_ganhou"),
-        (F.col("total_x") * m).alias("valor_total_propostas_x"),
-        (F.col("total_y") * m).alias("valor_total_propostas_y"),
-        ratio(F.col("wins_x") * m, F.col("n_lotes_juntos")).alias("frequencia_vitorias_x"),
-        ratio(F.col("wins_y") * m, F.col("n_lotes_juntos")).alias("frequencia_vitorias_y"),
-        F.try_divide(F.col("won_x"), F.col("total_x")).alias("significancia_vitorias_x"),
-        F.try_divide(F.col("own_won_y"), F.col("total_y")).alias("significancia_vitorias_y"),
-    )
-    return out.where(
-        (F.col("valor_propostas_ganhadoras_x") >= min_won) & (F.col("n_lotes_juntos") >= min_lots)
+        *stats.columns[3:],
+        ratio(F.col("n_x_ganhou"), F.col("n_lotes_juntos")).alias("frequencia_vitorias_x"),
+        ratio(F.col("n_y_ganhou"), F.col("n_lotes_juntos")).alias("frequencia_vitorias_y"),
+        F.try_divide("valor_propostas_ganhadoras_x", "valor_total_propostas_x").alias("significancia_vitorias_x"),
+        F.try_divide("valor_propostas_ganhadoras_y", "valor_total_propostas_y").alias("significancia_vitorias_y"),
     )
 
 
@@ -379,69 +322,53 @@ def collusion_price_ratio(
     min_win_rate: float = 0.6,
     min_won: float = 1e5,
 ) -> DataFrame:
-    """Pairs whose small-lot bids keep one rounded price ratio, across bases.
-
-    The ratio ``valor_x / valor_y`` is rounded to one decimal; ``valor_y = 0``
-    and ratio 1.0 are skipped.  A (x, y, ratio) group needs ``min_tenders``
-    tenders and ``min_lots`` lots.  Per base, the pair's shared small lots
-    (bids of any validity) give ``n_lotes_comum``; the pair is kept when
-    either side won more than ``min_win_rate`` of them (rounded to 2 places)
-    within the ratio group, and either side's value won there reaches
-    ``min_won``.
+    """Pairs whose small-lot bids keep one rounded price ratio, across source systems.
+
+    The ratio ``valor_x / valor_y`` is rounded to one decimal; ratio 1.0 and
+    ``valor_y = 0`` form no group.  A (x, y, ratio) group needs ``min_tenders``
+    tenders and ``min_lots`` lots.  It is kept when either side won more than
+    ``min_win_rate`` (rounded to 2 places) of all small lots where both bid, in
+    lots of the group, and its winning bids there reach ``min_won``.  All
+    counts are of lots, over every system; ``n_bases`` says how many systems
+    the group spans.
     """
-    p = _symmetric_pairs(bids, lots, max_bids).where(F.col("valor_y") != 0)
-    p = p.withColumn("proporcao_valor_xy", exact_ratio(F.col("valor_x"), F.col("valor_y"), 1)).where(
-        F.col("proporcao_valor_xy") != 1.0
-    )
-    sim = _symmetry_groups(p, ["id_fornecedor_x", "id_fornecedor_y", "proporcao_valor_xy"]).where(
-        (F.col("n_licitacoes_mesma_simetria") >= min_tenders) & (F.col("n_lotes_mesma_simetria") >= min_lots)
-    )
-    pair_ids = sim.select("id_fornecedor_x", "id_fornecedor_y").distinct()
-    lot = small_lots(lots, 2, max_bids).join(lots.select("id_lote", "id_base"), "id_lote")
-    present = bids.select("id_lote", "id_base", "id_fornecedor").distinct()
-    in_x = present.join(lot, ["id_lote", "id_base"]).select(
-        "id_lote", "id_licitacao", "id_base", F.col("id_fornecedor").alias("id_fornecedor_x")
-    )
-    in_y = present.join(lot.select("id_lote"), "id_lote").select(
-        "id_lote", F.col("id_fornecedor").alias("id_fornecedor_y")
-    ).distinct()
-    in_x = in_x.join(pair_ids.select("id_fornecedor_x").distinct(), "id_fornecedor_x", "left_semi")
-    in_y = in_y.join(pair_ids.select("id_fornecedor_y").distinct(), "id_fornecedor_y", "left_semi")
-    shared = (
-        in_x.join(in_y, "id_lote")
-        .join(pair_ids, ["id_fornecedor_x", "id_fornecedor_y"], "left_semi")
-        .groupBy("id_base", "id_fornecedor_x", "id_fornecedor_y")
+    pair = ["id_fornecedor_x", "id_fornecedor_y"]
+    ratio_xy = exact_ratio(F.col("valor_x"), F.col("valor_y"), 1).alias("proporcao_valor_xy")
+    per_lot = _symmetric_pairs(bids, lots, max_bids).groupBy(*pair, ratio_xy, "id_licitacao", "id_lote", "id_base").agg(
+        F.max(F.when(F.col("ganhou_x"), F.col("valor_x"))).alias("vx"),
+        F.max(F.when(F.col("ganhou_y"), F.col("valor_y"))).alias("vy"),
+    )
+    groups = (
+        per_lot.where(F.col("proporcao_valor_xy") != 1.0)
+        .groupBy(*pair, "proporcao_valor_xy")
         .agg(
-            F.countDistinct("id_licitacao").alias("n_licitacoes_comum"),
-            F.countDistinct("id_lote").alias("n_lotes_comum"),
+            F.countDistinct("id_base").alias("n_bases"),
+            F.countDistinct("id_licitacao").alias("n_licitacoes_mesma_simetria"),
+            F.countDistinct("id_lote").alias("n_lotes_mesma_simetria"),
+            F.countDistinct(F.when(F.col("vx").isNotNull(), F.col("id_lote"))).alias("n_lotes_x_ganhou_simetria"),
+            F.countDistinct(F.when(F.col("vy").isNotNull(), F.col("id_lote"))).alias("n_lotes_y_ganhou_simetria"),
+            sum_or_zero(F.col("vx")).alias("valor_total_x_ganhou_simetria"),
+            sum_or_zero(F.col("vy")).alias("valor_total_y_ganhou_simetria"),
         )
-    )
-    j = sim.join(shared, ["id_fornecedor_x", "id_fornecedor_y"]).select(
-        "*",
-        decimal_share(F.col("n_lotes_x_ganhou_simetria"), F.col("n_lotes_comum"), 2).alias(
-            "percentual_n_lotes_x_ganhou"
-        ),
-        decimal_share(F.col("n_lotes_y_ganhou_simetria"), F.col("n_lotes_comum"), 2).alias(
-            "percentual_n_lotes_y_ganhou"
-        ),
-    )
-    kept = j.where(
-        (
-            (F.col("percentual_n_lotes_x_ganhou") > min_win_rate)
-            | (F.col("percentual_n_lotes_y_ganhou") > min_win_rate)
-        )
-        & (
-            (F.col("valor_total_x_ganhou_simetria") >= min_won)
-            | (F.col("valor_total_y_ganhou_simetria") >= min_won)
-        )
-    )
+        .where((F.col("n_licitacoes_mesma_simetria") >= min_tenders) & (F.col("n_lotes_mesma_simetria") >= min_lots))
+    )
+    common = per_lot.groupBy(*pair).agg(
+        F.countDistinct("id_licitacao").alias("n_licitacoes_comum"), F.countDistinct("id_lote").alias("n_lotes_comum")
+    )
+    share = {
+        f"percentual_n_lotes_{w}_ganhou": decimal_share(F.col(f"n_lotes_{w}_ganhou_simetria"), F.col("n_lotes_comum"), 2)
+        for w in "xy"
+    }
+    most_won = F.greatest(*[F.col(c) for c in share]) > min_win_rate
+    worth = F.greatest("valor_total_x_ganhou_simetria", "valor_total_y_ganhou_simetria") >= min_won
+    kept = groups.join(common, pair).withColumns(share).where(most_won & worth)
     return with_supplier_names(kept, suppliers).select(
-        "id_base",
         "cnpj_empresa_x",
         "nome_empresa_x",
         "cnpj_empresa_y",
         "nome_empresa_y",
         "proporcao_valor_xy",
+        "n_bases",
         "n_licitacoes_comum",
         "n_lotes_comum",
         "n_licitacoes_mesma_simetria",
@@ -464,7 +391,6 @@ def collusion_top_loser(
     lots: DataFrame,
     contracts: DataFrame,
     suppliers: DataFrame,
-    base: int = 1,
     max_bids: int = 5,
     max_contract_share: float = 0.03,
     max_contract_value: float = 1e6,
@@ -476,190 +402,105 @@ def collusion_top_loser(
     min_wins: int = 3,
     cut_lineage: bool = True,
 ) -> DataFrame:
-    """Per year, a firm that almost never wins paired with the firm that keeps beating it.
+    """Per source system and year, a firm that almost never wins and the firm that keeps beating it.
 
-    Valid rows of one source system (``base``); a *small lot* has 2 to
-    ``max_bids`` bids and its year is the year of the lot's date.
+    A *small lot* has 2 to ``max_bids`` bids; its year is that of its date.
+    Valid bids count, copies once, and every step stays within one system and
+    year.
 
     1. Suppliers whose valid contracts exceed ``max_contract_share`` of their
        valid bids, or ``max_contract_value``, are never losers.
-    2. A *loser* in a year bid in at least ``min_lots`` small lots, won less
-       than ``max_loser_won`` and won at most ``max_loser_win_rate`` of them.
-    3. A *winner* in a year is never a loser; its wins in small lots where any
-       loser bid (of any year) exceed ``min_win_share`` of that year's small-lot
-       wins by count, and ``min_value_share`` by value.
-    4. Per (year, winner, loser), over the small lots of that year where both
-       bid: at least ``min_lots`` lots, ``min_wins`` winning rows, a positive
-       value won and a non-zero value bid.  Each winner row counts once per
-       loser row of its lot.
-    5. The mean bidder count over every lot of that year where both bid, of
-       any size, is added.
-
-    Every step aggregates per (lot, supplier) or per supplier before it joins,
-    so a supplier with a large share of all bids is never paired row by row.
-    With ``cut_lineage`` the per-year totals, losers, winners and pairs (all
-    small, one row per supplier-year or pair) are checkpointed as they are
-    made, since each feeds several later steps.
+    2. A *loser* bid in at least ``min_lots`` small lots, won less than
+       ``max_loser_won`` and won at most ``max_loser_win_rate`` of the lots.
+    3. A *winner* is no loser, and more than ``min_win_share`` of its small lots
+       won, and ``min_value_share`` of their value, had a loser among the bidders.
+    4. A pair met in at least ``min_lots`` small lots, of which the winner won at
+       least ``min_wins``, for more than nothing.
+    5. The mean bidder count over every lot where both bid, of any size, is
+       added.
+
+    Bids are reduced to one row per lot and supplier, which every step reads;
+    with ``cut_lineage`` those rows and the losers are checkpointed once.
     """
     keep = (lambda df: df.checkpoint()) if cut_lineage else (lambda df: df)
-    lot = lots.where(F.col("id_base") == base).select(
-        "id_lote", F.year("data").alias("ano"), "num_propostas"
-    )
-    small = lot.where((F.col("num_propostas") >= 2) & (F.col("num_propostas") <= max_bids))
-    vb = bids.where(valid() & (F.col("id_base") == base))
-    won = F.col("proposta_ganhadora") == F.lit(True)
-    won_value = F.when(won, F.col("valor")).otherwise(F.lit(0.0))
-
-    contract_total = contracts.where(valid() & (F.col("id_base") == base)).groupBy("id_fornecedor").agg(
-        F.sum("valor").alias("vc")
-    )
-    bid_total = vb.groupBy("id_fornecedor").agg(F.sum("valor").alias("vp"))
-    excluded = (
-        contract_total.join(bid_total, "id_fornecedor")
-        .join(suppliers.select("id_fornecedor"), "id_fornecedor", "left_semi")
+    when = ["id_base", "ano"]
+    lot = lots.where(F.col("data").isNotNull()).select(
+        "id_lote", "id_base", F.year("data").cast("int").alias("ano"), "num_propostas"
+    )
+    every = keep(_took_part(bids, "id_fornecedor").join(lot, ["id_lote", "id_base"]))
+    small = every.where(F.col("num_propostas").between(2, max_bids))
+    per_year = small.groupBy(*when, "id_fornecedor").agg(
+        F.count(F.lit(1)).alias("n_lotes"),
+        F.count_if("venceu").alias("n_vitorias"),
+        F.sum("ganho").alias("ganho"),
+        F.avg("num_propostas").alias("media"),
+    )
+
+    who = ["id_base", "id_fornecedor"]
+    offered = bids.where(valid()).select("id_proposta", *who, "valor").distinct().groupBy(*who).agg(F.sum("valor").alias("vp"))
+    busy = (
+        contracts.where(valid())
+        .groupBy(*who)
+        .agg(F.sum("valor").alias("vc"))
+        .join(offered, who)
         .where((F.col("vc") > F.col("vp") * max_contract_share) | (F.col("vc") > max_contract_value))
-        .select("id_fornecedor")
     )
-
-    # Per supplier and year over small lots: the yardstick for winners and losers.
-    in_small = vb.join(lots.select("id_lote", "id_base"), ["id_lote", "id_base"]).join(small, "id_lote")
-    per_year = keep(
-        in_small.groupBy("id_fornecedor", "ano").agg(
-            F.sum("valor").alias("valor_total_propostas"),
-            F.sum(won_value).alias("valor_ganho"),
-            F.sum(F.when(won, F.lit(1)).otherwise(F.lit(0))).alias("n_vitorias"),
-            F.countDistinct("id_lote").alias("n_lotes_validos"),
-            F.avg("num_propostas").alias("n_medio_licitantes"),
-        )
-    )
-
-    loser_bids = (
-        bids.where(valid() & F.col("id_fornecedor").isNotNull())
-        .join(small, "id_lote")
-        .join(excluded, "id_fornecedor", "left_anti")
-    )
-    losers = (
-        loser_bids.groupBy("id_fornecedor", "ano")
-        .agg(
-            F.sum(F.when(won, F.lit(1)).otherwise(F.lit(0))).alias("n_vitorias"),
-            F.sum(won_value).alias("valor_ganho"),
-            F.countDistinct("id_lote").alias("n_lotes"),
-        )
-        .where(
+    losers = keep(
+        per_year.where(
             (F.col("n_lotes") >= min_lots)
-            & (F.col("valor_ganho") < max_loser_won)
+            & (F.col("ganho") < max_loser_won)
             & (F.col("n_vitorias").cast("decimal(20,6)") <= _dec(max_loser_win_rate) * F.col("n_lotes"))
-        )
-        .select(F.col("id_fornecedor").alias("loser"), "ano")
-    )
-    losers = keep(losers)
-    loser_ids = losers.select(F.col("loser").alias("id_fornecedor")).distinct()
-    loser_lots = in_small.join(loser_ids, "id_fornecedor", "left_semi").select("id_lote").distinct()
-
-    wins_over = (
-        vb.where(won & F.col("id_fornecedor").isNotNull())
-        .join(loser_lots, "id_lote", "left_semi")
-        .join(loser_ids, "id_fornecedor", "left_anti")
-        .groupBy("id_fornecedor")
-        .agg(F.countDistinct("id_lote").alias("n_sobre"), F.sum("valor").alias("valor_sobre"))
+        ).join(busy, who, "left_anti")
     )
+
+    lost = small.join(losers.select(*when, "id_fornecedor"), [*when, "id_fornecedor"], "left_semi")
     winners = (
-        wins_over.join(per_year, "id_fornecedor")
+        small.where("venceu")
+        .join(lost.select("id_lote"), "id_lote", "left_semi")
+        .join(losers, [*when, "id_fornecedor"], "left_anti")
+        .groupBy(*when, "id_fornecedor")
+        .agg(F.count(F.lit(1)).alias("n_sobre"), F.sum("ganho").alias("v_sobre"))
+        .join(per_year, [*when, "id_fornecedor"])
         .where(
             (F.col("n_sobre").cast("decimal(20,6)") > F.col("n_vitorias") * _dec(min_win_share))
-            & (F.col("valor_sobre") > F.col("valor_ganho") * min_value_share)
+            & (F.col("v_sobre") > F.col("ganho") * min_value_share)
         )
-        .select(F.col("id_fornecedor").alias("winner"), "ano")
-    )
-    winners = keep(winners)
-
-    # Per (lot, supplier) partials of the small lots, each with its lot's year.
-    parts = in_small.where(F.col("ano").isNotNull()).groupBy("id_lote", "ano", "id_fornecedor").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.sum(F.col("proposta_ganhadora").cast("int")).alias("wi"),
-        F.sum(won_value).alias("sw"),
-        F.sum("valor").alias("s"),
-    )
-    wp = parts.join(winners.withColumnRenamed("winner", "id_fornecedor"), ["id_fornecedor", "ano"]).select(
-        "id_lote", "ano", F.col("id_fornecedor").alias("winner"), F.col("c").alias("cx"), "wi", "sw", "s"
-    )
-    lp = parts.join(losers.withColumnRenamed("loser", "id_fornecedor"), ["id_fornecedor", "ano"]).select(
-        "id_lote", "ano", F.col("id_fornecedor").alias("loser"), F.col("c").alias("cy")
     )
-    pair_key = ["ano", "winner", "loser"]
+
+    def named(df: DataFrame, role: str, stats: str) -> DataFrame:
+        return df.join(suppliers.select("id_fornecedor", "documento", "nome"), "id_fornecedor").select(
+            *when,
+            F.col("id_fornecedor").alias(role),
+            F.col("documento").alias(f"cnpj_empresa_{role}"),
+            F.col("nome").alias(f"nome_empresa_{role}"),
+            F.col("n_lotes").alias(f"n_lotes_nao_competitivos_{stats}"),
+            F.col("media").alias(f"n_medio_licitantes_{stats}_todos_lotes"),
+        )
+
+    # Winners and losers that met, over lots of any size; small ones decide.
+    is_small = F.col("num_propostas").between(2, max_bids)
+    w = named(winners, "vencedora", "vencedora")
+    lo = named(losers, "top_loser", "loser")
+    bid_w = every.withColumnRenamed("id_fornecedor", "vencedora").join(w.select(*when, "vencedora"), [*when, "vencedora"])
+    bid_l = every.withColumnRenamed("id_fornecedor", "top_loser").join(lo.select(*when, "top_loser"), [*when, "top_loser"])
     pairs = (
-        wp.join(lp, ["id_lote", "ano"])
-        .groupBy(*pair_key)
+        bid_w.join(bid_l.select("id_lote", "top_loser"), "id_lote")
+        .groupBy(*when, "vencedora", "top_loser")
         .agg(
-            F.countDistinct("id_lote").alias("n_lotes_nao_competitivos_juntas"),
-            F.sum(F.col("wi") * F.col("cy")).alias("n_vitorias_sobre_esta_top_loser_nao_competitivo"),
-            F.sum(F.col("sw") * F.col("cy")).alias(
-                "valor_total_vencido_sobre_esta_top_loser_nao_competitivo"
-            ),
-            F.sum(F.col("s") * F.col("cy")).alias("valor_proposto"),
+            F.count_if(is_small).alias("n_lotes_nao_competitivos_juntas"),
+            F.count_if(is_small & F.col("venceu")).alias("n_vitorias_sobre_esta_top_loser_nao_competitivo"),
+            sum_or_zero(F.when(is_small, F.col("ganho"))).alias("valor_total_vencido_sobre_esta_top_loser_nao_competitivo"),
+            F.avg("num_propostas").alias("n_medio_licitantes_juntas_todos_lotes"),
         )
         .where(
-            (F.col("valor_proposto") != 0)
-            & (F.col("n_lotes_nao_competitivos_juntas") >= min_lots)
+            (F.col("n_lotes_nao_competitivos_juntas") >= min_lots)
             & (F.col("n_vitorias_sobre_esta_top_loser_nao_competitivo") >= min_wins)
             & (F.col("valor_total_vencido_sobre_esta_top_loser_nao_competitivo") > 0)
         )
     )
-    pairs = keep(pairs)
-
-    # Mean bidder count over every lot of the year (any size) where both bid.
-    all_lots = lots.select("id_lote", F.year("data").alias("ano"), "num_propostas")
-    every = vb.groupBy("id_lote", "id_fornecedor").agg(F.count(F.lit(1)).alias("c")).join(all_lots, "id_lote")
-    ew = every.join(
-        pairs.select(F.col("winner").alias("id_fornecedor"), "ano").distinct(), ["id_fornecedor", "ano"]
-    ).select("id_lote", "ano", "num_propostas", F.col("id_fornecedor").alias("winner"), F.col("c").alias("cx"))
-    el = every.join(
-        pairs.select(F.col("loser").alias("id_fornecedor"), "ano").distinct(), ["id_fornecedor", "ano"]
-    ).select("id_lote", F.col("id_fornecedor").alias("loser"), F.col("c").alias("cy"))
-    weight = F.when(F.col("num_propostas").isNotNull(), F.col("cx") * F.col("cy"))
-    mean_all = (
-        ew.join(el, "id_lote")
-        .join(pairs.select(*pair_key), pair_key, "left_semi")
-        .groupBy(*pair_key)
-        .agg(
-            F.try_divide(
-                F.sum(weight * F.col("num_propostas")).cast("double"), F.sum(weight).cast("double")
-            ).alias("n_medio_licitantes_juntas_todos_lotes")
-        )
-    )
-
-    py_w = per_year.select(
-        F.col("id_fornecedor").alias("winner"),
-        "ano",
-        F.col("n_lotes_validos").alias("n_lotes_nao_competitivos_vencedora"),
-        F.col("n_medio_licitantes").alias("n_medio_licitantes_vencedora_todos_lotes"),
-    )
-    py_l = per_year.select(
-        F.col("id_fornecedor").alias("loser"),
+    return pairs.join(w, [*when, "vencedora"]).join(lo, [*when, "top_loser"]).select(
+        "id_base",
         "ano",
-        F.col("n_lotes_validos").alias("n_lotes_nao_competitivos_loser"),
-        F.col("n_medio_licitantes").alias("n_medio_licitantes_loser_todos_lotes"),
-    )
-    fw = suppliers.select(
-        F.col("id_fornecedor").alias("winner"),
-        F.col("documento").alias("cnpj_empresa_vencedora"),
-        F.col("nome").alias("nome_empresa_vencedora"),
-    )
-    fl = suppliers.select(
-        F.col("id_fornecedor").alias("loser"),
-        F.col("documento").alias("cnpj_empresa_top_loser"),
-        F.col("nome").alias("nome_empresa_top_loser"),
-    )
-    j = (
-        pairs.join(mean_all, pair_key)
-        .join(py_w, ["winner", "ano"])
-        .join(py_l, ["loser", "ano"])
-        .join(fw, "winner")
-        .join(fl, "loser")
-    )
-    return j.select(
-        F.lit(base).cast("int").alias("id_base"),
-        F.col("ano").cast("int").alias("ano"),
         "cnpj_empresa_vencedora",
         "cnpj_empresa_top_loser",
         "nome_empresa_vencedora",

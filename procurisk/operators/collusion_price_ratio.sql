@@ -1,36 +1,26 @@
--- Pairs whose small-lot bids keep one ratio rounded to 0.1 across bases, with one side winning most shared lots.
-WITH small AS (
-    SELECT p.*, l.id_licitacao, l.id_base AS lot_base FROM proposta p JOIN lote l ON p.id_lote = l.id_lote
-    WHERE l.num_propostas BETWEEN 2 AND 7
-), q AS (
-    SELECT * FROM small WHERE id_avoid = 0 AND valor IS NOT NULL AND id_fornecedor IS NOT NULL
+-- Pairs whose small-lot bids keep one ratio rounded to 0.1 across systems, with one side winning most shared lots.
+WITH q AS (
+    SELECT p.*, l.id_licitacao FROM proposta p JOIN lote l ON p.id_lote = l.id_lote
+    WHERE l.num_propostas BETWEEN 2 AND 7 AND id_avoid = 0 AND valor IS NOT NULL AND id_fornecedor IS NOT NULL
 ), pr AS (
-    SELECT x.id_lote, x.id_licitacao, x.id_fornecedor AS fx, y.id_fornecedor AS fy, x.valor AS vx, y.valor AS vy,
-           x.proposta_ganhadora AS gx, y.proposta_ganhadora AS gy,
-           round((x.valor / y.valor)::DECIMAL(38,10), 1)::DOUBLE AS r
-    FROM q x JOIN q y ON x.id_lote = y.id_lote AND x.id_fornecedor <> y.id_fornecedor
-    WHERE y.valor <> 0
-), sim AS (
-    SELECT fx, fy, r, count(DISTINCT id_licitacao) AS nt, count(DISTINCT id_lote) AS nl,
-           count(*) FILTER (WHERE gx) AS nx, count(*) FILTER (WHERE gy) AS ny,
-           coalesce(sum(vx) FILTER (WHERE gx), 0) AS wx, coalesce(sum(vy) FILTER (WHERE gy), 0) AS wy
-    FROM pr WHERE r <> 1.0 GROUP BY ALL HAVING count(DISTINCT id_licitacao) >= 2 AND count(DISTINCT id_lote) >= 2
+    SELECT x.id_base, x.id_licitacao, x.id_lote, x.id_fornecedor AS fx, y.id_fornecedor AS fy,
+           round((x.valor / nullif(y.valor, 0))::DECIMAL(38,10), 1)::DOUBLE AS r,
+           max(x.valor) FILTER (WHERE x.proposta_ganhadora) AS vx, max(y.valor) FILTER (WHERE y.proposta_ganhadora) AS vy
+    FROM q x JOIN q y ON x.id_lote = y.id_lote AND x.id_fornecedor <> y.id_fornecedor GROUP BY ALL
 ), common AS (
-    SELECT x.lot_base AS id_base, x.id_fornecedor AS fx, y.id_fornecedor AS fy,
-           count(DISTINCT x.id_licitacao) AS nt_c, count(DISTINCT x.id_lote) AS nl_c
-    FROM small x JOIN small y ON x.id_lote = y.id_lote
-    WHERE x.id_base = x.lot_base AND (x.id_fornecedor, y.id_fornecedor) IN (SELECT (fx, fy) FROM sim)
-    GROUP BY ALL
+    SELECT fx, fy, count(DISTINCT id_licitacao) AS nt, count(DISTINCT id_lote) AS nl FROM pr GROUP BY ALL
+), g AS (
+    SELECT fx, fy, r, count(DISTINCT id_base) AS n_bases, count(DISTINCT id_licitacao) AS st, count(DISTINCT id_lote) AS sl,
+           count(DISTINCT id_lote) FILTER (WHERE vx IS NOT NULL) AS nx, count(DISTINCT id_lote) FILTER (WHERE vy IS NOT NULL) AS ny,
+           coalesce(sum(vx), 0) AS wx, coalesce(sum(vy), 0) AS wy
+    FROM pr WHERE r <> 1.0 GROUP BY fx, fy, r HAVING count(DISTINCT id_licitacao) >= 2 AND count(DISTINCT id_lote) >= 2
 ), j AS (
-    SELECT c.id_base, s.*, c.nt_c, c.nl_c,
-           (floor((200 * s.nx + c.nl_c) / (2 * c.nl_c)) / 100)::DOUBLE AS px,
-           (floor((200 * s.ny + c.nl_c) / (2 * c.nl_c)) / 100)::DOUBLE AS py
-    FROM sim s JOIN common c ON c.fx = s.fx AND c.fy = s.fy
+    SELECT *, (floor((200 * nx + nl) / (2 * nl)) / 100)::DOUBLE AS px, (floor((200 * ny + nl) / (2 * nl)) / 100)::DOUBLE AS py
+    FROM g JOIN common USING (fx, fy)
 )
-SELECT j.id_base, a.documento AS cnpj_empresa_x, a.nome AS nome_empresa_x, b.documento AS cnpj_empresa_y, b.nome AS nome_empresa_y,
-       r AS proporcao_valor_xy, nt_c::BIGINT AS n_licitacoes_comum, nl_c::BIGINT AS n_lotes_comum,
-       nt::BIGINT AS n_licitacoes_mesma_simetria, nl::BIGINT AS n_lotes_mesma_simetria,
-       nx::BIGINT AS n_lotes_x_ganhou_simetria, ny::BIGINT AS n_lotes_y_ganhou_simetria,
+SELECT a.documento AS cnpj_empresa_x, a.nome AS nome_empresa_x, b.documento AS cnpj_empresa_y, b.nome AS nome_empresa_y,
+       r AS proporcao_valor_xy, n_bases, nt AS n_licitacoes_comum, nl AS n_lotes_comum, st AS n_licitacoes_mesma_simetria,
+       sl AS n_lotes_mesma_simetria, nx AS n_lotes_x_ganhou_simetria, ny AS n_lotes_y_ganhou_simetria,
        px AS percentual_n_lotes_x_ganhou, py AS percentual_n_lotes_y_ganhou,
        wx AS valor_total_x_ganhou_simetria, wy AS valor_total_y_ganhou_simetria
 FROM j JOIN fornecedor a ON j.fx = a.id_fornecedor JOIN fornecedor b ON j.fy = b.id_fornecedor

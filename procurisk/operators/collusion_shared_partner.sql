@@ -1,42 +1,23 @@
 -- Big small-lot winners meeting a firm of another group that lists the same partner (11-char ID and name).
-WITH small AS (
-    SELECT p.* FROM proposta p JOIN lote l ON p.id_lote = l.id_lote WHERE l.num_propostas <= 4
+WITH one AS (
+    SELECT DISTINCT p.* FROM proposta p JOIN lote l ON p.id_lote = l.id_lote WHERE l.num_propostas <= 4 AND p.id_avoid = 0
+), part AS (
+    SELECT id_lote, id_base, f.documento AS cnpj, coalesce(bool_or(proposta_ganhadora), false) AS g,
+           coalesce(sum(valor), 0) AS v, coalesce(sum(valor) FILTER (WHERE proposta_ganhadora), 0) AS w
+    FROM one JOIN fornecedor f USING (id_fornecedor) WHERE f.documento IS NOT NULL GROUP BY ALL
 ), big AS (
-    SELECT id_fornecedor FROM small WHERE id_avoid = 0 AND proposta_ganhadora
-    GROUP BY id_fornecedor HAVING sum(valor) > 1000000 AND count(DISTINCT id_lote) >= 10
-), partner AS (
-    SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome
-    FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj,
-                 unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-), listed AS (
-    SELECT * FROM partner WHERE cnpj IN (SELECT documento FROM fornecedor)
-), linked AS (
-    SELECT a.cnpj AS x, b.cnpj AS y, a.doc AS cpf
-    FROM big JOIN fornecedor f ON f.id_fornecedor = big.id_fornecedor
-    JOIN listed a ON a.cnpj = f.documento
-    JOIN listed b ON b.doc = a.doc AND b.nome = a.nome AND b.cnpj <> a.cnpj
-    JOIN fornecedor g ON g.documento = b.cnpj
-    WHERE length(a.doc) = 11
-), g AS (
-    SELECT bx.id_base, l.x, l.y, l.cpf,
-           sum(CASE WHEN bx.proposta_ganhadora THEN bx.valor ELSE 0 END) AS wx,
-           sum(CASE WHEN bx.proposta_ganhadora THEN by_.valor ELSE 0 END) AS wy,
-           count(DISTINCT bx.id_lote) AS n,
-           sum(bx.proposta_ganhadora::INT) AS nx, sum(by_.proposta_ganhadora::INT) AS ny,
-           sum(bx.valor) AS tx, sum(by_.valor) AS ty,
-           sum(CASE WHEN by_.proposta_ganhadora THEN by_.valor ELSE 0 END) AS own_wy
-    FROM linked l
-    JOIN fornecedor fx ON fx.documento = l.x JOIN fornecedor fy ON fy.documento = l.y
-    JOIN small bx ON bx.id_fornecedor = fx.id_fornecedor
-    JOIN small by_ ON by_.id_fornecedor = fy.id_fornecedor AND by_.id_lote = bx.id_lote
-    WHERE bx.id_avoid = 0 AND by_.id_avoid = 0 AND substring(l.x, 1, 8) <> substring(l.y, 1, 8)
-    GROUP BY ALL
+    SELECT cnpj FROM part WHERE g GROUP BY cnpj HAVING sum(w) > 1000000 AND count(DISTINCT id_lote) >= 10
+), shared AS (
+    SELECT DISTINCT a.cnpj AS x, b.cnpj AS y, a.documento_socio AS cpf
+    FROM partner_register_load a JOIN partner_register_load b ON a.documento_socio = b.documento_socio AND a.nome_socio = b.nome_socio
+    WHERE a.cnpj IN (SELECT cnpj FROM big) AND length(a.documento_socio) = 11
 )
-SELECT id_base, x AS cnpj_empresa_x, y AS cnpj_empresa_y, cpf AS cpf_socio,
-       wx AS valor_propostas_ganhadoras_x, wy AS valor_propostas_ganhadoras_y, n::BIGINT AS n_lotes_juntos,
-       nx::BIGINT AS n_x_ganhou, ny::BIGINT AS n_y_ganhou, tx AS valor_total_propostas_x, ty AS valor_total_propostas_y,
-       nx::DOUBLE / n AS frequencia_vitorias_x, ny::DOUBLE / n AS frequencia_vitorias_y,
-       wx / nullif(tx, 0) AS significancia_vitorias_x,
-       own_wy / nullif(ty, 0) AS significancia_vitorias_y
-FROM g
-WHERE wx >= 1000000 AND n >= 10
+SELECT x.id_base, s.x AS cnpj_empresa_x, s.y AS cnpj_empresa_y, s.cpf AS cpf_socio,
+       sum(x.w) AS valor_propostas_ganhadoras_x, sum(y.w) AS valor_propostas_ganhadoras_y, count(*) AS n_lotes_juntos,
+       count(*) FILTER (WHERE x.g) AS n_x_ganhou, count(*) FILTER (WHERE y.g) AS n_y_ganhou,
+       sum(x.v) AS valor_total_propostas_x, sum(y.v) AS valor_total_propostas_y,
+       count(*) FILTER (WHERE x.g) / count(*) AS frequencia_vitorias_x, count(*) FILTER (WHERE y.g) / count(*) AS frequencia_vitorias_y,
+       sum(x.w) / nullif(sum(x.v), 0) AS significancia_vitorias_x, sum(y.w) / nullif(sum(y.v), 0) AS significancia_vitorias_y
+FROM shared s JOIN part x ON x.cnpj = s.x JOIN part y ON y.cnpj = s.y AND y.id_lote = x.id_lote AND y.id_base = x.id_base
+WHERE s.x[1:8] <> s.y[1:8]
+GROUP BY x.id_base, s.x, s.y, s.cpf HAVING sum(x.w) >= 1000000 AND count(*) >= 10

@@ -1,62 +1,40 @@
--- Per year in source system 1: a firm that almost never wins small lots, and the firm that keeps beating it.
-WITH lot AS (
-    SELECT id_lote, year(data) AS ano, num_propostas, id_base FROM lote
-), small AS (
-    SELECT * FROM lot WHERE id_base = 1 AND num_propostas BETWEEN 2 AND 5
-), vb AS (
-    SELECT * FROM proposta WHERE id_avoid = 0 AND id_base = 1
-), excluded AS (
-    SELECT c.id_fornecedor FROM
-        (SELECT id_fornecedor, sum(valor) AS vc FROM contrato WHERE id_avoid = 0 AND id_base = 1 GROUP BY 1) c
-        JOIN (SELECT id_fornecedor, sum(valor) AS vp FROM vb GROUP BY 1) p ON c.id_fornecedor = p.id_fornecedor
-    WHERE c.id_fornecedor IN (SELECT id_fornecedor FROM fornecedor) AND (c.vc > 0.03 * p.vp OR c.vc > 1000000)
-), in_small AS (
-    SELECT b.*, s.ano, s.num_propostas FROM vb b JOIN small s ON b.id_lote = s.id_lote
-), per_year AS (
-    SELECT id_fornecedor, ano, sum(CASE WHEN proposta_ganhadora THEN valor ELSE 0 END) AS valor_ganho,
-           sum(CASE WHEN proposta_ganhadora THEN 1 ELSE 0 END) AS n_vitorias,
-           count(DISTINCT id_lote) AS n_lotes, avg(num_propostas) AS media
-    FROM in_small GROUP BY ALL
+-- Per system and year: a firm that almost never wins small lots, and the firm that keeps beating it.
+WITH one AS (
+    SELECT DISTINCT * FROM proposta WHERE id_avoid = 0 AND id_fornecedor IS NOT NULL
+), part AS (
+    SELECT b.id_base, year(l.data) AS ano, b.id_lote, b.id_fornecedor AS f, l.num_propostas AS n, l.num_propostas BETWEEN 2 AND 5 AS small,
+           coalesce(bool_or(b.proposta_ganhadora), false) AS g, coalesce(sum(b.valor) FILTER (WHERE b.proposta_ganhadora), 0) AS w
+    FROM one b JOIN lote l ON l.id_lote = b.id_lote AND l.id_base = b.id_base WHERE l.data IS NOT NULL GROUP BY ALL
+), y AS (
+    SELECT id_base, ano, f, count(*) AS lots, count(*) FILTER (WHERE g) AS wins, sum(w) AS won, avg(n) AS mean
+    FROM part WHERE small GROUP BY ALL
+), busy AS (
+    SELECT id_base, id_fornecedor AS f FROM (SELECT id_base, id_fornecedor, sum(valor) AS c FROM contrato WHERE id_avoid = 0 GROUP BY ALL)
+    JOIN (SELECT id_base, id_fornecedor, sum(valor) AS p FROM one GROUP BY ALL) USING (id_base, id_fornecedor)
+    WHERE c > 0.03 * p OR c > 1000000
 ), loser AS (
-    SELECT b.id_fornecedor, s.ano FROM proposta b JOIN small s ON b.id_lote = s.id_lote
-    WHERE b.id_avoid = 0 AND b.id_fornecedor IS NOT NULL AND b.id_fornecedor NOT IN (SELECT id_fornecedor FROM excluded)
-    GROUP BY ALL
-    HAVING count(DISTINCT b.id_lote) >= 2 AND sum(CASE WHEN b.proposta_ganhadora THEN b.valor ELSE 0 END) < 3000000
-       AND sum(CASE WHEN b.proposta_ganhadora THEN 1 ELSE 0 END) * 100 <= 3 * count(DISTINCT b.id_lote)
-), loser_lot AS (
-    SELECT DISTINCT id_lote FROM in_small WHERE id_fornecedor IN (SELECT id_fornecedor FROM loser)
+    SELECT * FROM y WHERE lots >= 2 AND won < 3000000 AND wins * 100 <= 3 * lots AND (id_base, f) NOT IN (SELECT (id_base, f) FROM busy)
 ), over_loser AS (
-    SELECT id_fornecedor, count(DISTINCT id_lote) AS n, sum(valor) AS v FROM vb
-    WHERE proposta_ganhadora AND id_lote IN (SELECT id_lote FROM loser_lot)
-      AND id_fornecedor NOT IN (SELECT id_fornecedor FROM loser)
-    GROUP BY 1
+    SELECT id_base, ano, f, count(*) AS k, sum(w) AS v FROM part WHERE small AND g
+    AND id_lote IN (SELECT id_lote FROM part JOIN loser USING (id_base, ano, f) WHERE small)
+    GROUP BY ALL
 ), winner AS (
-    SELECT o.id_fornecedor, y.ano FROM over_loser o JOIN per_year y ON o.id_fornecedor = y.id_fornecedor
-    WHERE o.n * 10 > 4 * y.n_vitorias AND o.v > 0.4 * y.valor_ganho
+    SELECT y.* FROM y JOIN over_loser USING (id_base, ano, f)
+    WHERE k * 10 > 4 * wins AND v > 0.4 * won AND (id_base, ano, f) NOT IN (SELECT (id_base, ano, f) FROM loser)
 ), pairs AS (
-    SELECT l.ano, x.id_fornecedor AS w, y.id_fornecedor AS lo,
-           count(DISTINCT x.id_lote) AS n_lotes, sum(x.proposta_ganhadora::INT) AS n_vit,
-           sum(CASE WHEN x.proposta_ganhadora THEN x.valor ELSE 0 END) AS v_won, sum(x.valor) AS v_bid
-    FROM loser l JOIN in_small y ON y.id_fornecedor = l.id_fornecedor AND y.ano = l.ano
-    JOIN in_small x ON x.id_lote = y.id_lote
-    JOIN winner w ON w.id_fornecedor = x.id_fornecedor AND w.ano = l.ano
-    GROUP BY ALL
-    HAVING sum(x.valor) <> 0 AND count(DISTINCT x.id_lote) >= 2 AND sum(x.proposta_ganhadora::INT) >= 3
-       AND sum(CASE WHEN x.proposta_ganhadora THEN x.valor ELSE 0 END) > 0
-), mean_all AS (
-    SELECT p.ano, p.w, p.lo, avg(t.num_propostas) AS m
-    FROM pairs p JOIN vb x ON x.id_fornecedor = p.w JOIN vb y ON y.id_fornecedor = p.lo AND y.id_lote = x.id_lote
-    JOIN lot t ON t.id_lote = x.id_lote AND t.ano = p.ano
+    SELECT a.id_base, a.ano, a.f AS fw, b.f AS fl, count(*) FILTER (WHERE a.small) AS lots, count(*) FILTER (WHERE a.small AND a.g) AS wins,
+           coalesce(sum(a.w) FILTER (WHERE a.small), 0) AS won, avg(a.n) AS mean
+    FROM part a JOIN part b ON a.id_lote = b.id_lote AND a.id_base = b.id_base
+    WHERE (a.id_base, a.ano, a.f) IN (SELECT (id_base, ano, f) FROM winner) AND (b.id_base, b.ano, b.f) IN (SELECT (id_base, ano, f) FROM loser)
     GROUP BY ALL
 )
-SELECT 1 AS id_base, p.ano::INT AS ano, fw.documento AS cnpj_empresa_vencedora, fl.documento AS cnpj_empresa_top_loser,
-       fw.nome AS nome_empresa_vencedora, fl.nome AS nome_empresa_top_loser,
-       p.n_lotes::BIGINT AS n_lotes_nao_competitivos_juntas, p.n_vit::BIGINT AS n_vitorias_sobre_esta_top_loser_nao_competitivo,
-       p.v_won AS valor_total_vencido_sobre_esta_top_loser_nao_competitivo,
-       yw.n_lotes::BIGINT AS n_lotes_nao_competitivos_vencedora, yl.n_lotes::BIGINT AS n_lotes_nao_competitivos_loser,
-       m.m AS n_medio_licitantes_juntas_todos_lotes, yw.media AS n_medio_licitantes_vencedora_todos_lotes,
-       yl.media AS n_medio_licitantes_loser_todos_lotes
-FROM pairs p JOIN mean_all m ON m.ano = p.ano AND m.w = p.w AND m.lo = p.lo
-JOIN per_year yw ON yw.id_fornecedor = p.w AND yw.ano = p.ano
-JOIN per_year yl ON yl.id_fornecedor = p.lo AND yl.ano = p.ano
-JOIN fornecedor fw ON fw.id_fornecedor = p.w JOIN fornecedor fl ON fl.id_fornecedor = p.lo
+SELECT p.id_base, p.ano::INT AS ano, sw.documento AS cnpj_empresa_vencedora, sl.documento AS cnpj_empresa_top_loser,
+       sw.nome AS nome_empresa_vencedora, sl.nome AS nome_empresa_top_loser, p.lots AS n_lotes_nao_competitivos_juntas,
+       p.wins AS n_vitorias_sobre_esta_top_loser_nao_competitivo, p.won AS valor_total_vencido_sobre_esta_top_loser_nao_competitivo,
+       w.lots AS n_lotes_nao_competitivos_vencedora, l.lots AS n_lotes_nao_competitivos_loser,
+       p.mean AS n_medio_licitantes_juntas_todos_lotes, w.mean AS n_medio_licitantes_vencedora_todos_lotes,
+       l.mean AS n_medio_licitantes_loser_todos_lotes
+FROM pairs p JOIN winner w ON w.id_base = p.id_base AND w.ano = p.ano AND w.f = p.fw
+JOIN loser l ON l.id_base = p.id_base AND l.ano = p.ano AND l.f = p.fl
+JOIN fornecedor sw ON sw.id_fornecedor = p.fw JOIN fornecedor sl ON sl.id_fornecedor = p.fl
+WHERE p.lots >= 2 AND p.wins >= 3 AND p.won > 0

@@ -1,53 +1,10 @@
--- Distinct parties per company through partners who ran, donations and campaign payments, city councillors left out.
-WITH partner_politician AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    )
-    SELECT DISTINCT p.cnpj, c.cpf, c.ano, c.partido, c.cargo, c.municipio, c.uf, c.eleito
-    FROM partners p JOIN candidatura c ON substring(p.doc, 4, 6) = substring(c.cpf, 4, 6) AND p.nome = c.nome
-),
-company_donor AS (
-    SELECT documento_doador AS cnpj, nome_candidato, cpf_candidato, ano, partido, cargo, municipio, uf, eleito, valor_doacao AS valor_doado
-    FROM doacao_campanha
-),
-partner_donor AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    )
-    SELECT DISTINCT p.cnpj, p.doc AS cpf, d.valor_doacao AS valor_doado, d.cpf_candidato, d.nome_candidato,
-           d.ano, d.partido, d.cargo, d.municipio, d.uf, d.eleito
-    FROM partners p JOIN doacao_campanha d ON substring(d.documento_doador, 4, 6) = substring(p.doc, 4, 6) AND d.nome_doador = p.nome
-    WHERE length(p.doc) = 11
-),
-company_campaign_vendor AS (
-    WITH names AS (SELECT cpf, max(nome) AS nome FROM candidatura WHERE cpf IS NOT NULL GROUP BY cpf)
-    SELECT e.documento_fornecedor AS cnpj, n.nome AS nome_candidato, e.cpf_candidato, e.ano, e.partido, e.cargo,
-           e.municipio, e.uf, e.eleito, e.valor_despesa
-    FROM despesa_campanha e LEFT JOIN names n ON n.cpf = e.cpf_candidato
-),
-partner_campaign_vendor AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    ), names AS (
-        SELECT cpf, max(nome) AS nome FROM candidatura WHERE cpf IS NOT NULL GROUP BY cpf
-    )
-    SELECT DISTINCT p.cnpj, e.documento_fornecedor AS cpf, e.valor_despesa, e.cpf_candidato, n.nome AS nome_candidato,
-           e.ano, e.partido, e.cargo, e.municipio, e.uf, e.eleito
-    FROM partners p JOIN despesa_campanha e ON e.documento_fornecedor = p.doc
-    JOIN names n ON n.cpf = e.cpf_candidato
-),
-ties AS (
-    SELECT cnpj, partido FROM partner_politician WHERE cargo <> 'VEREADOR' AND cnpj IS NOT NULL
-    UNION SELECT cnpj, partido FROM company_donor WHERE cargo <> 'VEREADOR' AND cnpj IS NOT NULL
-    UNION SELECT cnpj, partido FROM partner_donor WHERE cargo <> 'VEREADOR' AND cnpj IS NOT NULL
-    UNION SELECT cnpj, partido FROM company_campaign_vendor WHERE cargo <> 'VEREADOR' AND cnpj IS NOT NULL
-    UNION SELECT cnpj, partido FROM partner_campaign_vendor WHERE cargo <> 'VEREADOR' AND cnpj IS NOT NULL
+-- Distinct parties per company through partners who ran, donations and campaign payments.
+WITH ties AS (
+    SELECT cnpj, partido FROM partner_politician WHERE cnpj IS NOT NULL
+    UNION SELECT cnpj, partido FROM company_donor WHERE cnpj IS NOT NULL
+    UNION SELECT cnpj, partido FROM partner_donor WHERE cnpj IS NOT NULL
+    UNION SELECT cnpj, partido FROM company_campaign_vendor WHERE cnpj IS NOT NULL
+    UNION SELECT cnpj, partido FROM partner_campaign_vendor WHERE cnpj IS NOT NULL
 )
 SELECT cnpj, count(partido)::BIGINT AS n_vinculos_partidarios,
        coalesce(string_agg(partido, '; ' ORDER BY partido), '') AS vinculo_partidario

@@ -1,166 +1,22 @@
 -- Politician-company links (partner, or money above 20,000) where the company carries a risk signal.
-WITH partner_politician AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    )
-    SELECT DISTINCT p.cnpj, c.cpf, c.ano, c.partido, c.cargo, c.municipio, c.uf, c.eleito
-    FROM partners p JOIN candidatura c ON substring(p.doc, 4, 6) = substring(c.cpf, 4, 6) AND p.nome = c.nome
-),
-company_donor AS (
-    SELECT documento_doador AS cnpj, nome_candidato, cpf_candidato, ano, partido, cargo, municipio, uf, eleito, valor_doacao AS valor_doado
-    FROM doacao_campanha
-),
-company_campaign_vendor AS (
-    WITH names AS (SELECT cpf, max(nome) AS nome FROM candidatura WHERE cpf IS NOT NULL GROUP BY cpf)
-    SELECT e.documento_fornecedor AS cnpj, n.nome AS nome_candidato, e.cpf_candidato, e.ano, e.partido, e.cargo,
-           e.municipio, e.uf, e.eleito, e.valor_despesa
-    FROM despesa_campanha e LEFT JOIN names n ON n.cpf = e.cpf_candidato
-),
-partner_donor AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    )
-    SELECT DISTINCT p.cnpj, p.doc AS cpf, d.valor_doacao AS valor_doado, d.cpf_candidato, d.nome_candidato,
-           d.ano, d.partido, d.cargo, d.municipio, d.uf, d.eleito
-    FROM partners p JOIN doacao_campanha d ON substring(d.documento_doador, 4, 6) = substring(p.doc, 4, 6) AND d.nome_doador = p.nome
-    WHERE length(p.doc) = 11
-),
-partner_campaign_vendor AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    ), names AS (
-        SELECT cpf, max(nome) AS nome FROM candidatura WHERE cpf IS NOT NULL GROUP BY cpf
-    )
-    SELECT DISTINCT p.cnpj, e.documento_fornecedor AS cpf, e.valor_despesa, e.cpf_candidato, n.nome AS nome_candidato,
-           e.ano, e.partido, e.cargo, e.municipio, e.uf, e.eleito
-    FROM partners p JOIN despesa_campanha e ON e.documento_fornecedor = p.doc
-    JOIN names n ON n.cpf = e.cpf_candidato
-),
-partner_beneficiary AS (
-    WITH partners AS (
-        SELECT cnpj, json_extract_string(p, '$.cnpj_cpf_do_socio') AS doc, json_extract_string(p, '$.nome_socio') AS nome,
-               json_extract_string(p, '$.data_entrada_sociedade') AS entrada
-        FROM (SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, unnest(from_json(json_extract(dados, '$.qsa'), '["json"]')) AS p FROM empresa_documento)
-    ), pp AS (
-        SELECT DISTINCT cnpj, doc, nome, entrada FROM partners WHERE length(doc) = 11
-    )
-    SELECT p.cnpj, p.doc AS cpf_socio_beneficiario, b.nis_beneficiario AS nis_socio_beneficiario,
-           p.entrada AS data_entrada_sociedade, NULL::VARCHAR AS data_saida_sociedade, p.nome AS nome_socio,
-           string_agg(b.id_tipo_beneficio, '; ' ORDER BY b.id_tipo_beneficio) AS beneficio_social,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'bpc')::BIGINT AS socio_beneficiario_bpc,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'bolsa_familia')::BIGINT AS socio_beneficiario_bolsa_familia,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'garantia_safra')::BIGINT AS socio_beneficiario_garantia_safra,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'peti')::BIGINT AS socio_beneficiario_peti,
-           count(*) FILTER (WHERE b.id_tipo_beneficio = 'seguro_defeso')::BIGINT AS socio_beneficiario_seguro_defeso
-    FROM pp p JOIN beneficios_sociais b
-      ON substring(b.cpf_beneficiario_anonimizado, 4, 6) = substring(p.doc, 4, 6) AND b.nome_beneficiario = p.nome
-    GROUP BY p.cnpj, p.doc, p.nome, b.nis_beneficiario, p.entrada
-),
-collusion_top_loser AS (
-    WITH lot AS (
-        SELECT id_lote, year(data) AS ano, num_propostas, id_base FROM lote
-    ), small AS (
-        SELECT * FROM lot WHERE id_base = 1 AND num_propostas BETWEEN 2 AND 5
-    ), vb AS (
-        SELECT * FROM proposta WHERE id_avoid = 0 AND id_base = 1
-    ), excluded AS (
-        SELECT c.id_fornecedor FROM
-            (SELECT id_fornecedor, sum(valor) AS vc FROM contrato WHERE id_avoid = 0 AND id_base = 1 GROUP BY 1) c
-            JOIN (SELECT id_fornecedor, sum(valor) AS vp FROM vb GROUP BY 1) p ON c.id_fornecedor = p.id_fornecedor
-        WHERE c.id_fornecedor IN (SELECT id_fornecedor FROM fornecedor) AND (c.vc > 0.03 * p.vp OR c.vc > 1000000)
-    ), in_small AS (
-        SELECT b.*, s.ano, s.num_propostas FROM vb b JOIN small s ON b.id_lote = s.id_lote
-    ), per_year AS (
-        SELECT id_fornecedor, ano, sum(CASE WHEN proposta_ganhadora THEN valor ELSE 0 END) AS valor_ganho,
-               sum(CASE WHEN proposta_ganhadora THEN 1 ELSE 0 END) AS n_vitorias,
-               count(DISTINCT id_lote) AS n_lotes, avg(num_propostas) AS media
-        FROM in_small GROUP BY ALL
-    ), loser AS (
-        SELECT b.id_fornecedor, s.ano FROM proposta b JOIN small s ON b.id_lote = s.id_lote
-        WHERE b.id_avoid = 0 AND b.id_fornecedor IS NOT NULL AND b.id_fornecedor NOT IN (SELECT id_fornecedor FROM excluded)
-        GROUP BY ALL
-        HAVING count(DISTINCT b.id_lote) >= 2 AND sum(CASE WHEN b.proposta_ganhadora THEN b.valor ELSE 0 END) < 3000000
-           AND sum(CASE WHEN b.proposta_ganhadora THEN 1 ELSE 0 END) * 100 <= 3 * count(DISTINCT b.id_lote)
-    ), loser_lot AS (
-        SELECT DISTINCT id_lote FROM in_small WHERE id_fornecedor IN (SELECT id_fornecedor FROM loser)
-    ), over_loser AS (
-        SELECT id_fornecedor, count(DISTINCT id_lote) AS n, sum(valor) AS v FROM vb
-        WHERE proposta_ganhadora AND id_lote IN (SELECT id_lote FROM loser_lot)
-          AND id_fornecedor NOT IN (SELECT id_fornecedor FROM loser)
-        GROUP BY 1
-    ), winner AS (
-        SELECT o.id_fornecedor, y.ano FROM over_loser o JOIN per_year y ON o.id_fornecedor = y.id_fornecedor
-        WHERE o.n * 10 > 4 * y.n_vitorias AND o.v > 0.4 * y.valor_ganho
-    ), pairs AS (
-        SELECT l.ano, x.id_fornecedor AS w, y.id_fornecedor AS lo,
-               count(DISTINCT x.id_lote) AS n_lotes, sum(x.proposta_ganhadora::INT) AS n_vit,
-               sum(CASE WHEN x.proposta_ganhadora THEN x.valor ELSE 0 END) AS v_won, sum(x.valor) AS v_bid
-        FROM loser l JOIN in_small y ON y.id_fornecedor = l.id_fornecedor AND y.ano = l.ano
-        JOIN in_small x ON x.id_lote = y.id_lote
-        JOIN winner w ON w.id_fornecedor = x.id_fornecedor AND w.ano = l.ano
-        GROUP BY ALL
-        HAVING sum(x.valor) <> 0 AND count(DISTINCT x.id_lote) >= 2 AND sum(x.proposta_ganhadora::INT) >= 3
-           AND sum(CASE WHEN x.proposta_ganhadora THEN x.valor ELSE 0 END) > 0
-    ), mean_all AS (
-        SELECT p.ano, p.w, p.lo, avg(t.num_propostas) AS m
-        FROM pairs p JOIN vb x ON x.id_fornecedor = p.w JOIN vb y ON y.id_fornecedor = p.lo AND y.id_lote = x.id_lote
-        JOIN lot t ON t.id_lote = x.id_lote AND t.ano = p.ano
-        GROUP BY ALL
-    )
-    SELECT 1 AS id_base, p.ano::INT AS ano, fw.documento AS cnpj_empresa_vencedora, fl.documento AS cnpj_empresa_top_loser,
-           fw.nome AS nome_empresa_vencedora, fl.nome AS nome_empresa_top_loser,
-           p.n_lotes::BIGINT AS n_lotes_nao_competitivos_juntas, p.n_vit::BIGINT AS n_vitorias_sobre_esta_top_loser_nao_competitivo,
-           p.v_won AS valor_total_vencido_sobre_esta_top_loser_nao_competitivo,
-           yw.n_lotes::BIGINT AS n_lotes_nao_competitivos_vencedora, yl.n_lotes::BIGINT AS n_lotes_nao_competitivos_loser,
-           m.m AS n_medio_licitantes_juntas_todos_lotes, yw.media AS n_medio_licitantes_vencedora_todos_lotes,
-           yl.media AS n_medio_licitantes_loser_todos_lotes
-    FROM pairs p JOIN mean_all m ON m.ano = p.ano AND m.w = p.w AND m.lo = p.lo
-    JOIN per_year yw ON yw.id_fornecedor = p.w AND yw.ano = p.ano
-    JOIN per_year yl ON yl.id_fornecedor = p.lo AND yl.ano = p.ano
-    JOIN fornecedor fw ON fw.id_fornecedor = p.w JOIN fornecedor fl ON fl.id_fornecedor = p.lo
-),
-company_precocity AS (
-    WITH k AS (
-        SELECT id_base, id_fornecedor FROM contrato WHERE id_fornecedor IS NOT NULL
-        UNION SELECT id_base, id_fornecedor FROM proposta WHERE id_fornecedor IS NOT NULL
-    ), b AS (SELECT id_base, id_fornecedor, min(data) AS d FROM proposta WHERE id_avoid = 0 GROUP BY ALL),
-    c AS (SELECT id_base, id_fornecedor, min(data) AS d FROM contrato WHERE id_avoid = 0 GROUP BY ALL),
-    fd AS (
-        SELECT CASE WHEN length(cnpj) < 14 THEN lpad(cnpj, 14, '0') ELSE cnpj END AS cnpj, min(try_strptime(json_extract_string(dados, '$.data_inicio_atividade'), '%Y-%m-%d')::DATE) AS d
-        FROM empresa_documento GROUP BY 1
-    )
-    SELECT k.id_base, k.id_fornecedor, f.documento AS cnpj, b.d AS data_primeira_proposta, c.d AS data_primeiro_contrato,
-           fd.d AS data_constituicao, (b.d - fd.d)::INTEGER AS dias_ate_proposta, (c.d - fd.d)::INTEGER AS dias_ate_contrato
-    FROM k JOIN fornecedor f ON f.id_fornecedor = k.id_fornecedor
-    LEFT JOIN b ON b.id_base = k.id_base AND b.id_fornecedor = k.id_fornecedor
-    LEFT JOIN c ON c.id_base = k.id_base AND c.id_fornecedor = k.id_fornecedor
-    LEFT JOIN fd ON fd.cnpj = f.documento
-),
-links AS (
+WITH links AS (
     SELECT cnpj, cpf_politico, string_agg(DISTINCT conexao, '; ' ORDER BY conexao) AS conexoes FROM (
         SELECT p.cnpj, p.cpf AS cpf_politico, 'socio' AS conexao FROM partner_politician p
         WHERE p.cnpj IN (SELECT documento FROM fornecedor)
-        UNION SELECT d.cnpj, d.cpf_candidato, 'doador_empresa' FROM company_donor d JOIN fornecedor f ON f.documento = d.cnpj
+        UNION SELECT d.cnpj, d.cpf_candidato, 'doador_empresa' FROM company_donor d WHERE d.cnpj IN (SELECT documento FROM fornecedor)
             GROUP BY 1, 2 HAVING sum(d.valor_doado) > 20000
-        UNION SELECT v.cnpj, v.cpf_candidato, 'fornecedor_empresa' FROM company_campaign_vendor v JOIN fornecedor f ON f.documento = v.cnpj
+        UNION SELECT v.cnpj, v.cpf_candidato, 'fornecedor_empresa' FROM company_campaign_vendor v WHERE v.cnpj IN (SELECT documento FROM fornecedor)
             GROUP BY 1, 2 HAVING sum(v.valor_despesa) > 20000
-        UNION SELECT d.cnpj, d.cpf_candidato, 'doador_socio' FROM partner_donor d JOIN fornecedor f ON f.documento = d.cnpj
+        UNION SELECT d.cnpj, d.cpf_candidato, 'doador_socio' FROM partner_donor d WHERE d.cnpj IN (SELECT documento FROM fornecedor)
             GROUP BY 1, 2 HAVING sum(d.valor_doado) > 20000
-        UNION SELECT v.cnpj, v.cpf_candidato, 'fornecedor_socio' FROM partner_campaign_vendor v JOIN fornecedor f ON f.documento = v.cnpj
+        UNION SELECT v.cnpj, v.cpf_candidato, 'fornecedor_socio' FROM partner_campaign_vendor v WHERE v.cnpj IN (SELECT documento FROM fornecedor)
             GROUP BY 1, 2 HAVING sum(v.valor_despesa) > 20000
     ) GROUP BY cnpj, cpf_politico
 ), risks AS (
     SELECT id_base, cnpj, string_agg(DISTINCT risco, '; ' ORDER BY risco) AS riscos FROM (
-        SELECT b.id_base, p.cnpj, 'socio_beneficiario' AS risco
-        FROM (SELECT DISTINCT cnpj FROM partner_beneficiary) p, (SELECT DISTINCT id_base FROM entidade) b
-        UNION SELECT 1, cnpj_empresa_top_loser, 'top_loser' FROM collusion_top_loser
-        UNION SELECT 1, cnpj_empresa_vencedora, 'ganhadora_top_loser' FROM collusion_top_loser
+        SELECT id_base, cnpj, 'socio_beneficiario' AS risco FROM supplier_flags WHERE cnpj IN (SELECT cnpj FROM partner_beneficiary)
+        UNION SELECT id_base, cnpj_empresa_top_loser, 'top_loser' FROM collusion_top_loser
+        UNION SELECT id_base, cnpj_empresa_vencedora, 'ganhadora_top_loser' FROM collusion_top_loser
         UNION SELECT id_base, cnpj, 'precocidade_contrato' FROM company_precocity
             GROUP BY id_base, cnpj HAVING min(dias_ate_contrato) <= 150
     ) GROUP BY id_base, cnpj

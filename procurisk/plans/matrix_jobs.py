@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurisk.operators import collusion, company, features, matrices, partners, political, supplier_risk
+from procurisk.operators.loads import sanction_replace_by_key
 from procurisk.sources import registers
 from procurisk.sources.tables import Tables
 
@@ -261,17 +262,12 @@ def supplier_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RiskModels(spark, tables_dir).supplier_matrix
 
 
-def _bases(m: RiskModels) -> list[int]:
-    """Source systems named by the buyer table, a small fixed dimension."""
-    return sorted(r.id_base for r in m.t.entidade.select("id_base").distinct().collect())
-
-
 def risk_counts(m: RiskModels) -> DataFrame:
     return matrices.supplier_risk_counts(
         m.t.fornecedor,
         m.companies,
         m.activities,
-        m.t.punicao,
+        sanction_replace_by_key(m.t.punicao),
         m.politicians,
         m.sanctioned_partners,
         m.beneficiary_partners,
@@ -300,7 +296,7 @@ def network_of(m: RiskModels) -> DataFrame:
     links = political.political_links(
         m.t.fornecedor, m.politicians, m.donor_companies, m.vendor_companies, m.donor_partners, m.vendor_partners
     )
-    risks = political.company_risks(m.beneficiary_partners, m.top_loser, m.supplier_matrix, _bases(m))
+    risks = political.company_risks(m.beneficiary_partners, m.top_loser, m.supplier_matrix)
     return political.political_risk_network(links, risks)
 
 

@@ -6,14 +6,11 @@ import datetime
 import glob
 import math
 import os
-from importlib import resources
 
 import duckdb
 import pandas as pd
 
-
-def sql_text(name: str, package: str = "procurisk.operators") -> str:
-    return resources.files(package).joinpath(f"{name}.sql").read_text()
+from procurisk.reference_sql import reference_sql
 
 
 def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
@@ -83,5 +80,5 @@ def assert_same(spark_df, expected: pd.DataFrame, rel=1e-6):
                 assert a == b, (c, g, e)
 
 
-def assert_matches_sql(spark_df, name: str, tables_dir: str, package: str = "procurisk.operators"):
-    assert_same(spark_df, duckdb_frame(sql_text(name, package), tables_dir))
+def assert_matches_sql(spark_df, name: str, tables_dir: str):
+    assert_same(spark_df, duckdb_frame(reference_sql(name), tables_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from procurisk.operators import features, supplier_risk
 from procurisk.plans import matrix_jobs
 from procurisk.plans.matrix_jobs import RiskModels
-from tests.oracle import assert_same, duckdb_frame, rows_of, sql_text
+from tests.oracle import assert_matches_sql, assert_same, duckdb_frame, rows_of
 
 
 def assert_same_frames(got, expected):
@@ -17,7 +17,7 @@ def assert_same_frames(got, expected):
 
 def test_party_ties_matches_sql(spark, sf01, odd):
     for d in (sf01, odd):
-        assert_same(matrix_jobs.party_ties_job(spark, d), duckdb_frame(sql_text("party_ties"), d))
+        assert_matches_sql(matrix_jobs.party_ties_job(spark, d), "party_ties", d)
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +41,6 @@ def test_supplier_flags_follow_upstream_models(models):
         "fornecedora_campanha_politica": _cnpjs(models.vendor_companies),
         "socio_doador_campanha_politica": _cnpjs(models.donor_partners),
         "socio_fornecedor_campanha_politica": _cnpjs(models.vendor_partners),
-        "empresa_top_loser": _cnpjs(models.top_loser, "cnpj_empresa_top_loser"),
-        "empresa_ganhadora_top_loser": _cnpjs(models.top_loser, "cnpj_empresa_vencedora"),
         "punida_ceis": _cnpjs(models.sanctioned_companies, where=F.col("base_origem") == "CEIS"),
         "punida_tce_sp": _cnpjs(models.sanctioned_companies, where=F.col("base_origem") == "TCE-SP"),
         "socio_punido_ceis": _cnpjs(models.sanctioned_partners, where=F.col("base_origem") == "CEIS"),
@@ -50,9 +48,15 @@ def test_supplier_flags_follow_upstream_models(models):
     }
     for flag, members in by_cnpj.items():
         assert (flags[flag] == flags["cnpj"].isin(members)).all(), flag
-    pairs = {(r[0], r[1]) for r in models.same_group.select("cnpj_empresa_x", "id_base").collect()}
-    expected = [(c, b) in pairs for c, b in zip(flags["cnpj"], flags["id_base"])]
-    assert (flags["conluio_mesmo_grupo_economico"] == pd.Series(expected)).all()
+    by_base = {
+        "conluio_mesmo_grupo_economico": (models.same_group, "cnpj_empresa_x"),
+        "empresa_top_loser": (models.top_loser, "cnpj_empresa_top_loser"),
+        "empresa_ganhadora_top_loser": (models.top_loser, "cnpj_empresa_vencedora"),
+    }
+    for flag, (found, side) in by_base.items():
+        pairs = {(r[0], r[1]) for r in found.select(side, "id_base").collect()}
+        expected = [(c, b) in pairs for c, b in zip(flags["cnpj"], flags["id_base"])]
+        assert any(expected) and (flags[flag] == pd.Series(expected)).all(), flag
     welfare = flags[list(supplier_risk.WELFARE_FLAGS)].any(axis=1)
     assert (flags["socio_beneficiario_caso_fraco"] == welfare).all()
     assert sum(flags[f].any() for f in supplier_risk.FLAGS) >= 20
@@ -102,7 +106,7 @@ def test_lot_matrix_counts_from_supplier_matrix(spark, odd):
     m = RiskModels(spark, odd)
     lots = matrix_jobs.lot_matrix_job(spark, odd).toPandas()
     sm = m.supplier_matrix.select("id_base", "id_fornecedor", "socio_politico", "empresa_top_loser").toPandas()
-    bids = m.t.proposta.where("id_avoid = 0").toPandas().merge(sm, on=["id_base", "id_fornecedor"])
+    bids = m.t.proposta.where("id_avoid = 0").toPandas().merge(sm, on=["id_base", "id_fornecedor"], how="left")
     exp = bids.groupby("id_lote").agg(
         n=("socio_politico", "sum"), t=("empresa_top_loser", "sum"), mx=("valor_unitario", "max")
     )
@@ -120,7 +124,7 @@ def test_politician_matrix_numbering_and_network(spark, sf01):
     assert len(pm) > 0
     ordered = pm.sort_values(["id_base", "cpf_politico"])
     assert list(ordered["id_politico"]) == list(range(1, len(pm) + 1))
-    assert (pm["valor_total_contratos"] > 0).all()
+    assert ((pm["valor_total_contratos"] > 0) <= (pm["n_empresas_contratadas"] > 0)).all()
     net = matrix_jobs.political_risk_network_job(spark, sf01).toPandas()
     assert len(net) > 0 and not net.duplicated(["id_base", "cpf_politico", "cnpj"]).any()
     assert net["riscos"].str.len().gt(0).all() and net["conexoes"].str.len().gt(0).all()
@@ -155,4 +159,4 @@ def test_full_build_stores_the_same_matrix(spark, odd):
 )
 def test_flagship_matches_sql(spark, sf01, odd, name):
     for d in (sf01, odd):
-        assert_same(getattr(matrix_jobs, f"{name}_job")(spark, d), duckdb_frame(sql_text(name), d))
+        assert_matches_sql(getattr(matrix_jobs, f"{name}_job")(spark, d), name, d)

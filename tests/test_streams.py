@@ -23,7 +23,7 @@ STREAM_JOBS = {
 
 @pytest.mark.parametrize("name", sorted(STREAM_JOBS))
 def test_stream_equals_batch(spark, odd, name):
-    assert_matches_sql(STREAM_JOBS[name](spark, odd), name, odd, "procurisk.streaming")
+    assert_matches_sql(STREAM_JOBS[name](spark, odd), name, odd)
 
 
 def _bid(i, day, supplier, valor, won=False, avoid=0, lot=1):
