@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurisk.session import work_path
+
 BAD_BID_RULES = [
     "fornecedor_desconhecido",
     "lote_desconhecido",
@@ -95,10 +97,23 @@ def flag_bad_bids(bids: DataFrame, lots: DataFrame, suppliers: DataFrame) -> Dat
     return j.withColumn("motivo", motivo).drop("_sup", "_lot_base")
 
 
-def bid_table_validation(bids: DataFrame, lots: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """(id_proposta, id_lote, motivo) for every bid row that breaks a rule."""
-    return flag_bad_bids(bids, lots, suppliers).where(F.col("motivo").isNotNull()).select(
-        "id_proposta", "id_lote", "motivo"
+def bid_table_validation(
+    spark: SparkSession, bids: DataFrame, lots: DataFrame, suppliers: DataFrame, output: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write bids apart as clean and set aside; return (set aside, clean, rows per broken rule).
+
+    One pass writes ``<output>/propostas``, parted by ``limpa``, and the counts
+    go to ``<output>/contagens``.  Rows set aside carry ``motivo``.
+    """
+    out = (output or work_path(spark, "propostas-validadas")).rstrip("/")
+    flagged = flag_bad_bids(bids, lots, suppliers).withColumn("limpa", F.col("motivo").isNull())
+    flagged.write.partitionBy("limpa").parquet(f"{out}/propostas")
+    stored = spark.read.schema(flagged.schema).parquet(f"{out}/propostas")
+    rule_counts(stored).write.parquet(f"{out}/contagens")
+    return (
+        stored.where(~F.col("limpa")).drop("limpa"),
+        stored.where("limpa").select(*bids.columns),
+        spark.read.parquet(f"{out}/contagens"),
     )
 
 

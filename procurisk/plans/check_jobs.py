@@ -25,9 +25,10 @@ def donation_candidate_coverage_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def bid_table_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bid rows that break a basic rule, with the first broken rule."""
+    """Bid rows set aside for breaking a basic rule, with the first broken rule."""
     t = Tables(spark, tables_dir)
-    return quality.bid_table_validation(t.proposta, t.lote, t.fornecedor)
+    aside, _, _ = quality.bid_table_validation(spark, t.proposta, t.lote, t.fornecedor)
+    return aside.select("id_proposta", "id_lote", "motivo")
 
 
 def supplier_name_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:

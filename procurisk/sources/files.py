@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
@@ -44,8 +45,13 @@ def scan_delimited(
     return df.select(*columns) if columns else df
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _open(path: str):
+    """A seekable binary file on any storage that Arrow knows (local, HDFS, object stores)."""
+    if "://" in path or path.startswith("file:"):
+        found, inner = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    else:
+        found, inner = fs.LocalFileSystem(), path
+    return found.open_input_file(inner)
 
 
 def _read_members(
@@ -60,18 +66,17 @@ def _read_members(
 ) -> Iterator[pd.DataFrame]:
     for batch in paths:
         for path in batch["path"]:
-            local = _local(path)
-            if zipfile.is_zipfile(local):
-                with zipfile.ZipFile(local) as zf:
-                    names = [n for n in zf.namelist() if fnmatch.fnmatch(n, member_glob)]
-                    for name in names:
-                        with zf.open(name) as raw:
-                            yield from _chunks(
-                                io.TextIOWrapper(raw, encoding), path, name, columns, sep, skip, chunk_rows, positional
-                            )
-            else:
-                with open(local, encoding=encoding, newline="") as fh:
-                    yield from _chunks(fh, path, "", columns, sep, skip, chunk_rows, positional)
+            with _open(path) as raw:
+                if not zipfile.is_zipfile(raw):
+                    raw.seek(0)
+                    text = io.TextIOWrapper(raw, encoding, newline="")
+                    yield from _chunks(text, path, "", columns, sep, skip, chunk_rows, positional)
+                    continue
+                with zipfile.ZipFile(raw) as zf:
+                    for name in fnmatch.filter(zf.namelist(), member_glob):
+                        with zf.open(name) as member:
+                            text = io.TextIOWrapper(member, encoding)
+                            yield from _chunks(text, path, name, columns, sep, skip, chunk_rows, positional)
 
 
 def _chunks(fh, path, member, columns, sep, skip, chunk_rows, positional=False) -> Iterator[pd.DataFrame]:

@@ -124,7 +124,7 @@ BENEFIT_COLUMNS = [
 _PAID = {"MÊS REFERÊNCIA": "mes", "VALOR PARCELA": "valor_parcela", "NOME FAVORECIDO": "nome_beneficiario"}
 
 # Raw headers of each welfare programme's monthly file: (renames, squeeze names,
-# blank name as '', drop placeholder NIS values).
+# blank name as '').
 BENEFIT_LAYOUTS = {
     "bpc": (
         {
@@ -136,21 +136,18 @@ BENEFIT_LAYOUTS = {
         },
         True,
         False,
-        True,
     ),
-    "garantia_safra": ({**_PAID, "NIS FAVORECIDO": "nis_beneficiario"}, True, False, False),
-    "peti": ({**_PAID, "NIS FAVORECIDO": "nis_beneficiario"}, True, True, False),
+    "garantia_safra": ({**_PAID, "NIS FAVORECIDO": "nis_beneficiario"}, True, False),
+    "peti": ({**_PAID, "NIS FAVORECIDO": "nis_beneficiario"}, True, True),
     "seguro_defeso": (
         {**_PAID, "NIS FAVORECIDO": "nis_beneficiario", "CPF FAVORECIDO": "cpf_beneficiario_anonimizado"},
         True,
         False,
-        False,
     ),
     "bolsa_familia": (
         {**_PAID, "NIS FAVORECIDO": "nis_beneficiario", "CPF FAVORECIDO": "cpf_beneficiario_anonimizado"},
         True,
         False,
-        False,
     ),
     "auxilio_brasil": (
         {
@@ -162,18 +159,16 @@ BENEFIT_LAYOUTS = {
         },
         False,
         False,
-        False,
     ),
     "novo_bolsa_familia": (
         {**_PAID, "NIS FAVORECIDO": "nis_beneficiario", "CPF FAVORECIDO": "cpf_beneficiario_anonimizado"},
         False,
         False,
-        False,
     ),
 }
 
 PLACEHOLDER_NIS = ["-1", "-3", "", "***Titular menor de 16 anos***", "99999990003"]
-"""NIS values the continuous-benefit file uses for 'no recipient ID'."""
+"""NIS values that stand for 'no recipient ID'; payments under them are left out."""
 
 
 def benefit_programme(raw: DataFrame, programme: str) -> DataFrame:
@@ -185,7 +180,7 @@ def benefit_programme(raw: DataFrame, programme: str) -> DataFrame:
     it).  A missing column, such as the CPF of programmes that publish none,
     is null.
     """
-    rename, squeeze, blank_name, drop_placeholders = BENEFIT_LAYOUTS[programme]
+    rename, squeeze, blank_name = BENEFIT_LAYOUTS[programme]
     src = {target: F.col(f"`{source}`") for source, target in rename.items() if source in raw.columns}
     none = F.lit(None).cast("string")
     mes = src.get("mes", none).cast("string")
@@ -204,9 +199,7 @@ def benefit_programme(raw: DataFrame, programme: str) -> DataFrame:
         F.regexp_replace(src.get("valor_parcela", none), ",", ".").cast("double").alias("valor_parcela"),
         F.lit(programme).alias("id_tipo_beneficio"),
     )
-    if drop_placeholders:
-        out = out.where(~F.coalesce(F.col("nis_beneficiario").isin(PLACEHOLDER_NIS), F.lit(False)))
-    return out
+    return out.where(~F.coalesce(F.col("nis_beneficiario").isin(PLACEHOLDER_NIS), F.lit(False)))
 
 
 def benefits(programmes: dict[str, DataFrame]) -> DataFrame:
@@ -371,7 +364,9 @@ def campaign_expenses(raw: DataFrame, candidacies_df: DataFrame, year: int | Non
         }
     )
     key = ["cpf_candidato", "ano", "partido", "cargo", "documento_fornecedor"]
-    summed = df.groupBy(*key).agg(
+    # Without a CPF, the ballot number and place tell candidates apart.
+    who = F.when(F.col("cpf_candidato").isNull(), F.struct("numero_candidato", "uf", "municipio")).alias("_quem")
+    summed = df.groupBy(*key, who).agg(
         F.sum("valor_despesa").alias("valor_despesa"),
         *[F.max(c).alias(c) for c in ("nome_candidato", "municipio", "uf", "numero_candidato")],
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
-from procurisk.operators.loads import insert_missing
+from procurisk.operators.loads import first_per_key, insert_missing
 from procurisk.sources.files import read_listed_files
 
 # Column names of the commitment file, in file order.
@@ -121,10 +121,13 @@ def common_layout(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def read_spending_files(listing: DataFrame, kind: str) -> DataFrame:
-    """Typed rows of every archive named in ``listing.path``."""
-    member, columns, _, _ = SPENDING_LAYOUTS[kind]
+    """Typed rows of every archive named in ``listing.path``, each entry as its first file has it.
+
+    Archives are named by day, so the order of names is that of days.
+    """
+    member, columns, _, key = SPENDING_LAYOUTS[kind]
     raw = read_listed_files(listing, columns, member_glob=f"*_{member}", encoding="iso-8859-1", positional=True)
-    return spending_rows(raw, kind)
+    return first_per_key(spending_rows(raw, kind, keep=["arquivo"]), [key], "arquivo").drop("arquivo")
 
 
 def load_spending_batch(spark: SparkSession, listing: DataFrame, batch_id: int, kind: str, target: str) -> None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from procurisk import schemas
-from procurisk.operators import collusion, matrices, political
+from procurisk.operators import collusion, matrices, political, quality
 from procurisk.operators.loads import sanction_replace_by_key
 
 DAY = dt.date(2023, 5, 1)
@@ -103,3 +103,13 @@ def test_second_candidacy_and_second_supplier_id_change_no_totals(spark, supplie
     assert (r.n_empresas_contratadas, r.valor_total_contratos, r.valor_total_doacao, r.valor_total_despesa) == (1, 150.0, 15000.0, 30000.0)
     links = political.political_links(suppliers, partner, given, paid, no_gift, no_pay)
     assert {(x.cnpj, x.conexoes) for x in links.collect()} == {(A, "socio"), (B, "fornecedor_empresa")}
+
+
+def test_validated_bids_are_all_kept(spark, market, suppliers):
+    bids, lots = market([(1, 1, 5.0, True), (1, 9, 5.0, True), (2, 2, 0.0, False), (2, 3, 1.0, None)], repeat=2)
+    aside, clean, counts = quality.bid_table_validation(spark, bids, lots, suppliers)
+    assert aside.count() == 6 and clean.count() == 2 and clean.columns == bids.columns
+    assert sorted(clean.union(aside.drop("motivo").select(*bids.columns)).collect(), key=str) == sorted(bids.collect(), key=str)
+    assert {r.motivo: r.n_linhas for r in counts.collect()} == {
+        "fornecedor_desconhecido": 2, "valor_invalido": 2, "ganhadora_nula": 2
+    }

@@ -34,3 +34,13 @@ def test_catch_up_loads_each_entry_once(spark):
         ("L1", "2024-01-02"), ("L2", "2024-01-02"), ("L3", "2024-01-03"), ("L3", "2024-01-03")
     ]
     assert str(next_day(rows, "data_emissao").collect()[0][0]) == "2024-01-04"
+
+
+def test_one_batch_and_many_give_the_same_entries(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{root}/in")
+    _archive(f"{root}/in", "20240102", [("L1", "02/01/2024"), ("L2", "02/01/2024")])
+    _archive(f"{root}/in", "20240103", [("L2", "03/01/2024"), ("L3", "03/01/2024")])
+    spending.run_spending_catch_up(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", "liquidacao")
+    rows = spark.read.parquet(f"{root}/out").collect()
+    assert sorted((r.codigo_liquidacao, r.data_emissao.day) for r in rows) == [("L1", 2), ("L2", 2), ("L3", 3)]
