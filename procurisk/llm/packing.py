@@ -1,11 +1,12 @@
 """Packing tokenised documents into training sequences of several lengths.
 
-Documents are routed by length to tiers.  Whole context windows are cut from
+Documents are routed by length to tiers, each with a context size of its own,
+such as 512, 1024, 2048 and 4096.  Whole windows of the largest size are cut from
 long documents first; what is left of each document opens a window in its tier,
 and its gap is filled from shorter tiers, with whole documents while any fit
 and with one cut piece at the end.  What remains when the documents run out is
 dealt to sequences whose lengths are powers of two, so no sequence is padded.
-Finished sequences are dealt to step groups of equal attention cost.
+Finished sequences of all tiers are dealt to step groups of equal attention cost.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ PIECES = (
 )
 
 
-def pack(lengths: list[int], window: int) -> list[list[tuple[int, int, int]]]:
+def pack(lengths: list[int], window: int, tiers: int = 4) -> list[list[tuple[int, int, int]]]:
     """Sequences of (document, start, length) that hold every token once.
 
-    Every sequence is ``window`` long, but for the last few, whose lengths are
-    different powers of two.  ``window`` itself must be one.
+    The highest tier's sequences are ``window`` long, a power of two, and those of
+    each further tier half as long.  A document goes to the lowest tier that holds
+    it whole.  Only the last few sequences may be shorter than their tier's; their
+    lengths are different powers of two.
     """
-    sequences, tails = [], []
+    sequences, tails, shortest = [], [], max(window >> (tiers - 1), 1)
     for doc, n in enumerate(lengths):
         whole = n - n % window
         sequences += [[(doc, at, window)] for at in range(0, whole, window)]
@@ -45,7 +48,8 @@ def pack(lengths: list[int], window: int) -> list[list[tuple[int, int, int]]]:
     while tails:
         # The longest tail comes from the highest tier that still has any.
         n, doc, start = tails.pop()
-        sequence, gap = [(doc, start, n)], window - n
+        size = max(1 << (n - 1).bit_length(), shortest)
+        sequence, gap = [(doc, start, n)], size - n
         while gap and tails:
             at = bisect_right(tails, (gap, len(lengths), 0))
             if at:
@@ -59,7 +63,6 @@ def pack(lengths: list[int], window: int) -> list[list[tuple[int, int, int]]]:
         if not gap:
             sequences.append(sequence)
             continue
-        size = window
         while sequence:
             size //= 2
             if size <= sum(p[2] for p in sequence):
@@ -101,10 +104,12 @@ def pack_documents(
     tokenizer: str | None = None,
     end_id: int = 2,
     window: int = 4096,
+    tiers: int = 4,
     group_size: int = 64,
 ) -> DataFrame:
     """One row per piece of a document in a training sequence.
 
+    Sequences have ``tiers`` lengths: ``window``, its half, its quarter and so on.
     Every document is its tokens and ``end_id``; a null or blank text is only
     that.  Returns doc_id, start and length of the piece in its document,
     ids_crc32 (of its ids as little-endian 32-bit numbers), doc_tokens,
@@ -115,11 +120,13 @@ def pack_documents(
     """
     if window < 2 or window & (window - 1):
         raise ValueError("window must be a power of two")
+    if tiers < 1:
+        raise ValueError("tiers must be at least 1")
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def rows(ids, tokens, first):
-        sequences = pack([len(t) // 4 for t in tokens], window)
+        sequences = pack([len(t) // 4 for t in tokens], window, tiers)
         groups = step_groups(sequences, group_size)
         out = []
         for n, sequence in enumerate(sequences):

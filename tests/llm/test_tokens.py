@@ -51,6 +51,17 @@ def test_pack_holds_every_token_once_without_padding():
         assert all((s == 1).all() for s in seen)
 
 
+def test_documents_are_packed_in_the_tier_of_their_length():
+    lengths = [3000] * 40 + [1500] * 60 + [700] * 100 + [200] * 900
+    sequences = packing.pack(lengths, 4096)
+    sizes = [sum(n for _, _, n in s) for s in sequences]
+    assert all(sizes.count(size) >= 10 for size in (512, 1024, 2048, 4096))
+    assert sum(size not in (512, 1024, 2048, 4096) for size in sizes) <= 9
+    for size, sequence in zip(sizes, sequences):
+        longest = max(n for _, _, n in sequence)
+        assert size <= 512 or longest > size // 2
+
+
 def test_packed_documents_have_the_library_s_tokens(spark, library):
     rows = [r for r in dict(texts(7) + SPECIAL).items()]
     tokens = {i: [*library.encode(t or "", add_special_tokens=False).ids, 2] for i, t in rows}
