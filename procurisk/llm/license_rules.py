@@ -60,7 +60,7 @@ gpl-3.0 name | gpl | (gnu )?gpl ?v?( version)? ?3( 0)?( or later| only)?
 gpl-3.0 url | licenses gpl 3 | (gnu|opensource) org licenses gpl 3 0( txt| html)?
 gpl clue | general public licen | (gnu )?general public licen[cs]e
 gpl clue | gnu gpl | (the )?gnu gpl
-gpl url | licenses gpl | gnu org (licenses|copyleft) gpl( txt| html)?
+gpl url | gnu org | gnu org (licenses|copyleft) gpl( txt| html)?
 lgpl-2.0 tag | identifier lgpl 2 0 | spdx license identifier lgpl 2 0( only| or later)?
 lgpl-2.0 name | library general public licen | gnu library general public licen[cs]e( version 2( 0)?)?
 lgpl-2.1 text | the gnu lesser general public license as published | under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1
@@ -82,7 +82,7 @@ agpl-3.0 url | licenses agpl | (gnu|opensource) org licenses agpl( 3 0)?
 gfdl text | the gnu free documentation license | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
 gfdl tag | identifier gfdl | spdx license identifier gfdl 1 [123]( only| or later)?
 gfdl name | free documentation licen | (gnu )?free documentation licen[cs]e( version 1 [123])?
-gfdl url | licenses fdl | gnu org (licenses|copyleft) fdl( 1 [123])?
+gfdl url | gnu org | gnu org (licenses|copyleft) fdl( 1 [123])?
 bsd-2-clause tag | identifier bsd 2 | spdx license identifier bsd 2 clause
 bsd-2-clause name | bsd | (simplified|freebsd|2 clause|two clause) bsd licen[cs]e
 bsd-2-clause name | bsd 2 | bsd 2 clause( licen[cs]e)?

@@ -1,6 +1,7 @@
 """License scan, quality, shards and vectors against plain versions."""
 
 import re
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -17,9 +18,27 @@ NOTICES = [
     (3002, "This work is licensed under the GNU General Public License, version 3."),
     (3003, "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0."),
     (3004, "permit license; the mits license; MITé license"),
+    (3005, "see http://www.gnu.org/copyleft/gpl.html"),
+    (3006, "see http://www.gnu.org/copyleft/fdl.html"),
 ]
 
 
+def every_match(parts):
+    """All texts that a pattern of letters, sets, groups, | and ? matches, up to its closing bracket."""
+    letters, found, row, before = string.ascii_lowercase + string.digits + " ", set(), {""}, set()
+    for part in parts:
+        if part == ")":
+            break
+        if part == "|":
+            found, row = found | row, {""}
+        elif part == "?":
+            row = row | before
+        else:
+            options = every_match(parts) if part == "(" else re.findall(part, letters)
+            before, row = row, {a + b for a in row for b in options}
+    return found | row
+
+
 def scan(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     base = defaultdict(list)
@@ -31,8 +50,7 @@ def scan(text):
     line = " " + " ".join(words) + " "
     found = []
     for n, rule in enumerate(rules()):
-        if rule.keyword in line:
-            found += [(m.start(), -m.end(), rule.kind, n) for m in re.finditer(rule.pattern, line)]
+        found += [(m.start(), -m.end(), rule.kind, n) for m in re.finditer(rule.pattern, line)]
     found.sort()
     alone = [x for i, x in enumerate(found) if not any(y[1] <= x[1] and y[2] <= x[2] for y in found[:i])]
     labels = sorted({*base, *(rules()[x[3]].label for x in alone)})
@@ -49,7 +67,7 @@ def test_license_scan(spark):
     want = sorted([(i, *scan(t)) for i, t in rows], key=str)
     got = licenses.scan_licenses(frame(spark, rows))
     assert sorted([tuple(r) for r in got.collect()], key=str) == want
-    assert {r[6] for r in want} >= {"mit", "gpl-3.0", "gpl,gpl-3.0", "apache,apache-2.0,cc-by-nc"}
+    assert {r[6] for r in want} >= {"mit", "gpl-3.0", "gpl,gpl-3.0", "apache,apache-2.0,cc-by-nc", "gfdl"}
     assert licenses.scan_licenses(frame(spark, rows).limit(0)).count() == 0
 
 
@@ -57,6 +75,9 @@ def test_every_rule_holds_its_keyword_and_labels_are_known():
     assert len(rules()) > 200
     for rule in rules():
         assert re.compile(rule.pattern) and rule.keyword == rule.keyword.strip()
+        pattern = rule.pattern.removeprefix("(?<= )(?:").removesuffix(")(?= )")
+        for text in every_match(iter(re.findall(r"\[.*?\]|.", pattern))):
+            assert re.fullmatch(pattern, text) and rule.keyword in text, (rule, text)
 
 
 def test_quality_on_held_out_documents(spark, sf01):
