@@ -7,7 +7,9 @@ executor repeats part of one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurisk.llm import exact, packing, quality, simhash, substrings
@@ -15,37 +17,44 @@ from procurisk.llm.common import read
 from procurisk.llm.jobs import GOOD
 from procurisk.session import work_path
 
+#: The column with each row's own key, from the first stage to the last dedup by rows.
+KEY = "corpus_row"
+
 
-def _rows_of(docs: DataFrame, ids: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is among ``ids``; null is an id like others.
+def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` keeps, each by its own stored key.
 
-    ``once``: of rows that repeat both doc_id and text, one stays.
+    ``choose`` gets a doc_id that no two rows share: the document's own, where
+    there is one, then the row's key.  So rows that repeat or lack an id are
+    decided on one by one.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    rows = rows.withColumn("id", F.xxhash64("row.doc_id"))
-    rows = rows.join(ids.select(F.xxhash64("doc_id").alias("id")), "id", "left_semi")
-    if once:
-        same = Window.partitionBy("id", F.xxhash64("row.text")).orderBy("id")
-        rows = rows.withColumn("n", F.row_number().over(same)).where("n = 1")
-    return rows.select("row.*")
+    if KEY not in docs.columns:
+        docs = docs.withColumn(KEY, F.monotonically_increasing_id()).checkpoint()
+    own = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", KEY)
+    kept = choose(docs.select(own.alias("doc_id"), "text")).select(F.col(f"doc_id.{KEY}").alias(KEY))
+    return docs.join(kept, KEY, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     model = quality.fit(docs, read(spark, sf_dir, "labels"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    return quality.with_scores(rows, model).where(F.col("score") >= GOOD).select("row.*")
+    good = quality.with_scores(rows, model).where(F.col("score") >= GOOD)
+    return good.select("row.*", F.monotonically_increasing_id().alias(KEY))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _rows_of(docs, exact.exact_duplicates(docs).where("kept"), once=True)
+    return _chosen(docs, lambda rows: exact.exact_duplicates(rows).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicate fingerprints."""
-    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
-    return _rows_of(docs, groups.where("doc_id <=> component_id"))
+
+    def first_of_groups(rows: DataFrame) -> DataFrame:
+        return simhash.near_duplicates(rows, words=4, max_bits=4).where("doc_id = component_id")
+
+    return _chosen(docs, first_of_groups).drop(KEY)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
