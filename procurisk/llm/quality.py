@@ -98,7 +98,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
     """Learn from at most ``sample`` labelled documents that are not held out.
 
     ``sample`` bounds what is broadcast; the documents are those whose ids hash
-    lowest.  A document labelled more than once counts as its lowest label.
+    lowest.  A document labelled more than once counts as its lowest label, and of
+    rows that share an id one is learnt from.
     """
     known = (
         labels.where("quality is not null and doc_id is not null")
@@ -114,7 +115,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
     def packed(text: pd.Series) -> pd.Series:
         return pd.Series([terms(t).tobytes() for t in text])
 
-    rows = docs.join(F.broadcast(known), "doc_id").select("quality", packed("text").alias("terms")).collect()
+    sampled = docs.join(F.broadcast(known), "doc_id").select("doc_id", "quality", packed("text").alias("terms"))
+    rows = sampled.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("terms").alias("terms")).collect()
     if not rows:
         raise ValueError("no labelled document to learn from")
     counts = np.stack([np.frombuffer(r["terms"], np.float32) for r in rows])

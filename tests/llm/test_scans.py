@@ -94,6 +94,13 @@ def test_quality_on_held_out_documents(spark, sf01):
         quality.fit(docs, labels.limit(0))
 
 
+def test_quality_learns_from_one_row_of_each_id(spark):
+    docs = frame(spark, [(i % 10, f"text number {i}") for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    learnt = labels.where(~quality.is_held_out("doc_id")).count()
+    assert len(quality.fit(docs, labels).vectors) == learnt > 0
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(20)]
     table = shards.lookup_table(names)
