@@ -13,8 +13,8 @@ a partner:
    which takes care of copies and most of near copies.
 3. Groups that occur once in the rest of the corpus are dropped.
 4. The text of the remaining runs is dealt out by group, and the suffixes in it
-   are sorted: by a multikey quicksort to a shallow depth, and below it by blind
-   tries that skip what all suffixes of a branch share.  Equal suffixes then
+   are sorted: eight bytes at a time, and below a shallow depth only where
+   suffixes that are equal so far differ in the next eight.  Equal suffixes then
    stand together, and all but those of the smallest id are duplicates.
 
 A passage that very many documents hold would send all its runs to one task.
