@@ -77,14 +77,14 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.xxh
 
     Returns one row per row of ``docs``: doc_id, keep_id, group_size, kept and
     text_sha256 (of the text without white space).  The row with the most code
-    points stays, of several the one with the smallest doc_id.  Null and blank
+    points stays, of several the one with the smallest doc_id, nulls last.  Null and blank
     texts are equal to each other.  Rows that repeat a doc_id and its text are
     members of the group like any other and share one answer.
     """
     listed = recipes(docs, digest).withColumn("key", F.xxhash64("recipe")).checkpoint()
     groups = listed.groupBy("recipe").agg(
         F.count(F.lit(1)).alias("group_size"),
-        F.min(F.struct((-F.col("points")).alias("points"), "doc_id")).alias("first"),
+        F.min(F.struct((-F.col("points")).alias("points"), F.isnull("doc_id"), "doc_id")).alias("first"),
     )
     # Joined on the recipe and its hash, so that both sides are shuffled anew
     # and adaptive execution can split a group that holds very many documents.

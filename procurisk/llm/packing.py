@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from procurisk.llm.bpe import loaded, split_words, vocabulary
 from procurisk.llm.words import WordStore
@@ -123,7 +124,6 @@ def pack_documents(
     if tiers < 1:
         raise ValueError("tiers must be at least 1")
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer))
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def rows(ids, tokens, first):
         sequences = pack([len(t) // 4 for t in tokens], window, tiers)
@@ -138,9 +138,7 @@ def pack_documents(
                 )
                 offset += length
         names = ["doc_id", *(c.split()[0] for c in PIECES.split(", "))]
-        table = pd.DataFrame(out, columns=names)
-        table["doc_id"] = pd.Series([r[0] for r in out], dtype=object)
-        return table, len(sequences)
+        return pd.DataFrame(out, columns=names), len(sequences)
 
     def batches(frames):
         bpe, stores = loaded(definition.value)
@@ -150,7 +148,7 @@ def pack_documents(
         ids, tokens, held = [], [], 0
         for x in frames:
             for doc, words in zip(x["doc_id"].tolist(), store.of_texts(x["text"], split_words)):
-                ids.append(None if doc != doc else doc)
+                ids.append(doc)
                 tokens.append(b"".join([*words, end]))
                 held += len(tokens[-1]) // 4
                 if held >= BUFFER_TOKENS:
@@ -160,4 +158,6 @@ def pack_documents(
         if ids:
             yield rows(ids, tokens, first)[0]
 
-    return docs.select("doc_id", "text").mapInPandas(batches, f"doc_id {kind}, {PIECES}")
+    # Ids travel as text: numbers with nulls among them would lose digits in pandas.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(batches, f"doc_id string, {PIECES}")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

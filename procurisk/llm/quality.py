@@ -69,6 +69,8 @@ class QualityModel:
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 5):
+        if not len(labels):
+            return cls(*np.zeros((3, 0)), labels)
         seen = (counts > 0).sum(axis=0)
         weights = np.log((1 + len(counts)) / (1 + seen)) + 1
         rows = _unit(np.log1p(counts) * weights)
@@ -78,6 +80,8 @@ class QualityModel:
 
     def score(self, texts: list) -> np.ndarray:
         """The labels of the nearest documents, weighted by cosine; 0 for empty texts."""
+        if not len(self.labels):
+            return np.full(len(texts), 0.5)
         out = np.zeros(len(texts))
         for at in range(0, len(texts), _BLOCK):
             counts = _matrix(texts[at : at + _BLOCK])
@@ -99,7 +103,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
 
     ``sample`` bounds what is broadcast; the documents are those whose ids hash
     lowest.  A document labelled more than once counts as its lowest label, and of
-    rows that share an id one is learnt from.
+    rows that share an id one is learnt from.  A model that found nothing to learn
+    from gives every text a score of 0.5.
     """
     known = (
         labels.where("quality is not null and doc_id is not null")
@@ -117,16 +122,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
 
     sampled = docs.join(F.broadcast(known), "doc_id").select("doc_id", "quality", packed("text").alias("terms"))
     rows = sampled.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("terms").alias("terms")).collect()
-    if not rows:
-        raise ValueError("no labelled document to learn from")
-    counts = np.stack([np.frombuffer(r["terms"], np.float32) for r in rows])
+    counts = np.array([np.frombuffer(r["terms"], np.float32) for r in rows])
     return QualityModel.fit(counts, np.array([r["quality"] for r in rows]))
 
 
 def with_scores(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """``docs`` with a column ``name``: the quality of each whole text, from 0 to 1.
 
-    Null and empty texts score 0.  A column of that name is replaced.
+    Null and empty texts score 0 if the model has learnt anything.  A column of that name is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 

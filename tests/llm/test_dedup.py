@@ -24,7 +24,7 @@ def test_exact_duplicates(spark):
     rows = texts()
     groups = defaultdict(list)
     for i, t in rows:
-        groups[(t or "").encode().translate(None, BLANKS)].append((-len(t or ""), i is not None, i or 0, i))
+        groups[(t or "").encode().translate(None, BLANKS)].append((-len(t or ""), i is None, i or 0, i))
     want = []
     for i, t in rows:
         text = (t or "").encode().translate(None, BLANKS)

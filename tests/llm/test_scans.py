@@ -5,7 +5,6 @@ import string
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from procurisk.llm import embeddings, licenses, quality, shards
@@ -90,8 +89,8 @@ def test_quality_on_held_out_documents(spark, sf01):
     odd = quality.with_scores(frame(spark, rows), model)
     assert odd.count() == len(rows) and odd.where("score is null or score < 0 or score > 1").count() == 0
     assert quality.with_scores(frame(spark, rows).limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        quality.fit(docs, labels.limit(0))
+    ignorant = quality.with_scores(frame(spark, rows), quality.fit(docs, labels.limit(0)))
+    assert ignorant.where("score = 0.5").count() == len(rows)
 
 
 def test_quality_learns_from_one_row_of_each_id(spark):

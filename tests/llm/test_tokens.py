@@ -63,7 +63,8 @@ def test_documents_are_packed_in_the_tier_of_their_length():
 
 
 def test_packed_documents_have_the_library_s_tokens(spark, library):
-    rows = [r for r in dict(texts(7) + SPECIAL).items()]
+    beyond_doubles = [(2**60 + 1, "an id"), (2**60 + 3, "and the next")]
+    rows = [r for r in dict(texts(7) + SPECIAL + beyond_doubles).items()]
     tokens = {i: [*library.encode(t or "", add_special_tokens=False).ids, 2] for i, t in rows}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(frame(spark, rows), window=256, group_size=8).collect():
