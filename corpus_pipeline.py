@@ -17,10 +17,22 @@ from procurisk.llm.common import read
 from procurisk.llm.jobs import GOOD
 from procurisk.session import work_path
 
-#: The column with each row's own key, from the first stage to the last dedup by rows.
+#: Marks the column with each row's own key, from the first stage to the last dedup by rows.
 KEY = "corpus_row"
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` and a column of row keys, under a name that no other column has."""
+    name, taken = KEY, {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()).withMetadata(name, {KEY: True})
+
+
+def _key(docs: DataFrame) -> str | None:
+    return next((f.name for f in docs.schema if f.metadata.get(KEY)), None)
+
+
 def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that ``choose`` keeps, each by its own stored key.
 
@@ -28,37 +40,45 @@ def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFr
     there is one, then the row's key.  So rows that repeat or lack an id are
     decided on one by one.
     """
-    if KEY not in docs.columns:
-        docs = docs.withColumn(KEY, F.monotonically_increasing_id()).checkpoint()
-    own = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", KEY)
-    kept = choose(docs.select(own.alias("doc_id"), "text")).select(F.col(f"doc_id.{KEY}").alias(KEY))
-    return docs.join(kept, KEY, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    if not _key(docs):
+        docs = _with_key(docs).checkpoint()
+    key = _key(docs)
+    own = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", key)
+    kept = choose(docs.select(own.alias("doc_id"), "text")).select(F.col(f"doc_id.{key}").alias(key))
+    return docs.join(kept, key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject.
+
+    Null and empty texts go; without any labelled document, all stay.
+    """
     model = quality.fit(docs, read(spark, sf_dir, "labels"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
     good = quality.with_scores(rows, model).where(F.col("score") >= GOOD)
-    return good.select("row.*", F.monotonically_increasing_id().alias(KEY))
+    return _with_key(good.select("row.*"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, null and blank ones being equal."""
     return _chosen(docs, lambda rows: exact.exact_duplicates(rows).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicate fingerprints."""
+    """One document of each group of near-duplicate fingerprints; blank texts are one group."""
 
     def first_of_groups(rows: DataFrame) -> DataFrame:
         return simhash.near_duplicates(rows, words=4, max_bits=4).where("doc_id = component_id")
 
-    return _chosen(docs, first_of_groups).drop(KEY)
+    kept = _chosen(docs, first_of_groups)
+    return kept.drop(_key(kept))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without 50-byte passages of earlier ones; ``n_chars`` follows the text."""
+    """Documents without 50-byte passages of earlier ones; ``n_chars`` follows the text.
+
+    No document goes: what is left of one may be empty, and null texts stay null.
+    """
     cut = substrings.without_repeats(docs, length=50)
     if "n_chars" not in docs.columns:
         return cut
@@ -66,7 +86,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces in training sequences."""
+    """The documents' pieces in training sequences; an empty text is an end mark only."""
     return packing.pack_documents(docs, end_id=2, window=4096)
 
 
