@@ -121,10 +121,14 @@ def _member_digests(ends: DataFrame) -> DataFrame:
 
     def join(frames):
         for x in frames:
-            for key, ids in x.groupby("key", sort=False)["conv_id"]:
-                ids = ids.tolist()
-                parts = [ids[at : at + IDS] for at in range(0, len(ids), IDS)]
-                yield pd.DataFrame([(key, p[0], ",".join(map(str, p))) for p in parts], columns=["key", "first", "ids"])
+            parts = []
+            for key, conv in zip(x["key"], x["conv_id"].tolist()):
+                if parts and parts[-1][0] == key and len(parts[-1][1]) < IDS:
+                    parts[-1][1].append(conv)
+                else:
+                    parts.append((key, [conv]))
+            rows = [(key, ids[0], ",".join(map(str, ids))) for key, ids in parts]
+            yield pd.DataFrame(rows, columns=["key", "first", "ids"])
 
     def digest(frames):
         key, state = None, None
