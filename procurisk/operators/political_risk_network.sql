@@ -19,6 +19,8 @@ WITH links AS (
         UNION SELECT id_base, cnpj_empresa_vencedora, 'ganhadora_top_loser' FROM collusion_top_loser
         UNION SELECT id_base, cnpj, 'precocidade_contrato' FROM company_precocity
             GROUP BY id_base, cnpj HAVING min(dias_ate_contrato) <= 150
+        UNION SELECT k.id_base, k.cnpj, 'sem_funcionario' FROM supplier_flags k JOIN headcount_by_year h ON h.cnpj = k.cnpj
+            WHERE greatest(n_funcionarios_2010, n_funcionarios_2011, n_funcionarios_2012, n_funcionarios_2013, n_funcionarios_2014, n_funcionarios_2015, n_funcionarios_2016, n_funcionarios_2017, n_funcionarios_2018) = 0
     ) GROUP BY id_base, cnpj
 ), network AS (
     SELECT r.id_base, l.cpf_politico, l.cnpj, r.riscos, l.conexoes FROM links l JOIN risks r ON r.cnpj = l.cnpj

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurisk.operators.loads import first_per_key, latest_per_key
-from procurisk.sources import register_loads, registers, spending, warrants
+from procurisk.plans.matrix_jobs import RiskModels
+from procurisk.sources import register_loads, spending, warrants
 from procurisk.sources.downloads import delimited_records, feed, json_records
 from procurisk.sources.files import discover_releases, scan_html_table
 from procurisk.sources.tables import Tables
@@ -94,8 +95,7 @@ def financial_institutions_load_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def headcount_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees per company, one column per year from 2010 to 2018."""
-    staff = Tables(spark, tables_dir).funcionarios_empresa.withColumnRenamed("n_vinculos", "n_funcionarios")
-    return registers.headcount_by_year(register_loads.headcount_rows(staff))
+    return RiskModels(spark, tables_dir).headcount
 
 
 def irregular_accounts_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from procurisk.operators import collusion, company, features, matrices, partners, political, supplier_risk
 from procurisk.operators.loads import sanction_replace_by_key
-from procurisk.sources import registers
+from procurisk.sources import register_loads, registers
 from procurisk.sources.tables import Tables
 
 
@@ -70,6 +70,11 @@ class RiskModels:
             registers.latest_company_documents(self.t.empresa_documento)
         )
 
+    @cached_property
+    def headcount(self) -> DataFrame:
+        staff = self.t.funcionarios_empresa.withColumnRenamed("n_vinculos", "n_funcionarios")
+        return self._keep(registers.headcount_by_year(register_loads.headcount_rows(staff)))
+
     # partner risk
     @cached_property
     def politicians(self) -> DataFrame:
@@ -215,6 +220,7 @@ class RiskModels:
                 self.ties,
                 features.competitor_counts(self.t.proposta),
                 self.precocity,
+                self.headcount,
             )
         )
 

@@ -221,11 +221,12 @@ HEADCOUNT_YEARS = list(range(2010, 2019))
 def headcount_by_year(headcount: DataFrame, years: list[int] | None = None) -> DataFrame:
     """(cnpj, ano, n_funcionarios) rows pivoted to ``n_funcionarios_<year>`` columns.
 
-    Counts of one company and year are summed; a year with no row stays null.
+    A company may declare a year twice, the second time corrected or unchanged:
+    the greatest count stands, never the sum.  A year with no row stays null.
     The year list is fixed, so the pivot needs no extra pass to find it.
     """
     years = years or HEADCOUNT_YEARS
-    wide = headcount.groupBy("cnpj").pivot("ano", years).agg(F.sum("n_funcionarios"))
+    wide = headcount.groupBy("cnpj").pivot("ano", years).agg(F.max("n_funcionarios"))
     return wide.select(
         "cnpj", *[F.col(str(y)).cast("long").alias(f"n_funcionarios_{y}") for y in years]
     )

@@ -1,10 +1,13 @@
 """Risk matrices against DuckDB oracles and against the upstream models they summarise."""
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from procurisk.operators import features, supplier_risk
+from procurisk import schemas
+from procurisk.operators import features, matrices, supplier_risk
 from procurisk.plans import matrix_jobs
 from procurisk.plans.matrix_jobs import RiskModels
 from tests.oracle import assert_matches_sql, assert_same, duckdb_frame, rows_of
@@ -80,26 +83,52 @@ def test_supplier_matrix_keys_and_measures(spark, sf01, models):
     assert set(m["data_primeira_proposta"].map(len)) <= {0, 10}
 
 
-def test_buyer_supplier_totals_match_sql(spark, sf01):
-    got = matrix_jobs.buyer_supplier_matrix_job(spark, sf01).select(
-        "id_base", "id_entidade", F.col("id_fornecedor").cast("string").alias("id_fornecedor"), "valor_total_contratos", "n_contratos",
-        "valor_total_propostas", "n_propostas", "valor_total_propostas_ganhadoras", "n_propostas_ganhadoras",
+def test_buyer_and_agency_totals(spark):
+    day = dt.date(2022, 3, 4)
+    # Buyers 1 and 2 belong to agency 7, buyer 3 to none; buyer 4 has no contract.
+    buyers = [(1, 1, 7, "CITY"), (2, 1, 7, "PORT"), (3, 1, None, "ALONE"), (4, 1, 8, "NEW")]
+    contracts = [(1, 1, 1, 50, 10.0, day, 0), (2, 1, 2, 50, 5.0, day, 0), (3, 1, 2, 51, None, day, 0), (4, 1, 1, 50, 99.0, day, 1), (5, 1, 3, 50, 1.0, day, 0)]
+    lots = [(lot, 1, lot, buyer, 2, 1.0, 1.0, day) for lot, buyer in [(10, 1), (20, 2), (40, 4)]]
+    bids = [
+        (number, 1, lot, who, 1.0, "un", value, value, day, won, avoid)
+        for number, lot, who, value, won, avoid in [
+            (1, 10, 50, 3.0, True, 0), (1, 10, 50, 3.0, True, 0), (2, 10, 52, 4.0, False, 0),
+            (3, 20, 50, 6.0, True, 2), (4, 40, 50, 8.0, False, 0),
+        ]
+    ]
+    tables = [
+        spark.createDataFrame(rows, schema)
+        for rows, schema in [(buyers, schemas.ENTIDADE), (contracts, schemas.CONTRATO), (bids, schemas.PROPOSTA), (lots, schemas.LOTE)]
+    ]
+    agencies = matrices.agency_matrix(*tables).collect()
+    # A repeated bid row counts once as a bid; its value and win count as often as it stands there.
+    assert [tuple(r) for r in agencies] == [(1, 7, 3, 15.0, 3, 16.0, 3, 12.0)]
+
+    counts = spark.createDataFrame([(50, 4)], "id_fornecedor long, n_socios long")
+    for c in set(matrices.RISK_COUNT_COLUMNS) - {"n_socios"}:
+        counts = counts.withColumn(c, F.lit(None).cast("string"))
+    found = matrices.buyer_supplier_matrix(*tables, counts).select(
+        "id_entidade", "nome_entidade", "id_fornecedor", "n_contratos", "valor_total_contratos", "n_propostas",
+        "valor_total_propostas", "n_propostas_ganhadoras", "valor_total_propostas_ganhadoras", "n_socios",
     )
-    sql = """
-    WITH c AS (SELECT c.id_base, c.id_entidade, c.id_fornecedor, sum(c.valor) AS vc, count(DISTINCT id_contrato) AS nc
-               FROM contrato c JOIN entidade e ON c.id_entidade = e.id_entidade AND c.id_base = e.id_base
-               WHERE c.id_avoid = 0 GROUP BY ALL),
-         p AS (SELECT l.id_base, l.id_entidade, p.id_fornecedor, sum(p.valor) AS vp, count(DISTINCT id_proposta) AS np,
-                      sum(CASE WHEN proposta_ganhadora THEN p.valor ELSE 0 END) AS vw, sum(proposta_ganhadora::INT) AS nw
-               FROM proposta p JOIN lote l ON p.id_lote = l.id_lote JOIN entidade e ON e.id_entidade = l.id_entidade
-               WHERE p.id_avoid = 0 GROUP BY ALL)
-    SELECT coalesce(c.id_base, p.id_base) AS id_base, coalesce(c.id_entidade, p.id_entidade) AS id_entidade,
-           (CASE WHEN c.id_base IS NULL THEN p.id_fornecedor ELSE c.id_fornecedor END)::VARCHAR AS id_fornecedor,
-           vc AS valor_total_contratos, nc::BIGINT AS n_contratos, vp AS valor_total_propostas, np::BIGINT AS n_propostas,
-           vw AS valor_total_propostas_ganhadoras, nw::BIGINT AS n_propostas_ganhadoras
-    FROM c FULL JOIN p ON c.id_base = p.id_base AND c.id_entidade = p.id_entidade AND c.id_fornecedor = p.id_fornecedor
-    """
-    assert_same(got, duckdb_frame(sql, sf01))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "CITY", 50, 1, 10.0, 1, 6.0, 2, 6.0, 4),
+        (1, "CITY", 52, None, None, 1, 4.0, 0, 0.0, None),
+        (2, "PORT", 50, 1, 5.0, None, None, None, None, 4),
+        (2, "PORT", 51, 1, None, None, None, None, None, None),
+        (3, "ALONE", 50, 1, 1.0, None, None, None, None, 4),
+        (4, "NEW", 50, None, None, 1, 8.0, 0, 0.0, 4),
+    ]
+
+
+def test_idle_companies_reach_the_network(spark, sf01):
+    """Companies that never declared an employee are a risk of their politicians."""
+    m = RiskModels(spark, sf01)
+    idle = m.headcount.where("greatest(" + ", ".join(m.headcount.columns[1:]) + ") = 0")
+    marked = m.network.where("riscos like '%sem_funcionario%'").select("cnpj").distinct()
+    assert marked.count() > 0 and marked.join(idle, "cnpj", "left_anti").count() == 0
+    staffed = m.supplier_matrix.join(m.headcount.select("cnpj", F.col("n_funcionarios_2014").alias("n")), "cnpj")
+    assert staffed.where("n is not null").count() > 0 and staffed.where("n_funcionarios_2014 <> n").count() == 0
 
 
 def test_lot_matrix_counts_from_supplier_matrix(spark, odd):
@@ -151,7 +180,6 @@ def test_full_build_stores_the_same_matrix(spark, odd):
         "supplier_flags",
         "supplier_matrix",
         "lot_matrix",
-        "buyer_supplier_matrix",
         "agency_supplier_matrix",
         "political_risk_network",
         "politician_matrix",

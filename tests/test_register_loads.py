@@ -90,7 +90,7 @@ def test_offence_taxonomy_and_headcount(spark):
     assert len(rl.offence_taxonomy(many).first().qualificadores) == 120
     hc = spark.createDataFrame([("1", 2010, 5), ("1", 2010, 1), ("1", 2018, 0), ("2", 2015, 7)], ["cnpj", "ano", "n_funcionarios"])
     wide = {r.cnpj: r for r in headcount_by_year(rl.headcount_rows(hc)).collect()}
-    assert wide["00000000000001"].n_funcionarios_2010 == 6 and wide["00000000000001"].n_funcionarios_2011 is None
+    assert wide["00000000000001"].n_funcionarios_2010 == 5 and wide["00000000000001"].n_funcionarios_2011 is None
     assert wide["00000000000002"].n_funcionarios_2015 == 7 and len(wide["00000000000002"]) == 10
 
 
