@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from procurisk.operators.loads import first_per_key, latest_per_key
 from procurisk.plans.matrix_jobs import RiskModels
+from procurisk.session import work_path
 from procurisk.sources import register_loads, spending, warrants
 from procurisk.sources.downloads import delimited_records, feed, json_records
 from procurisk.sources.files import discover_releases, scan_html_table
-from procurisk.sources.tables import Tables
+from procurisk.sources.tables import Tables, stream_path
 
 # Columns of the aircraft register, in file order.
 AIRCRAFT_COLUMNS = [
@@ -126,13 +127,13 @@ def release_discovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spending_daily_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commitments, settlements and payments, each entry as its first daily file has it."""
+    """Commitments, settlements and payments, loaded by streams that take each entry once."""
+    root = work_path(spark, "spending")
     kinds = []
     for kind in spending.SPENDING_LAYOUTS:
-        columns, key = spending.SPENDING_LAYOUTS[kind][1], spending.SPENDING_LAYOUTS[kind][3]
-        raw = delimited_records(_feed(spark, tables_dir, kind), columns)
-        first = first_per_key(spending.spending_rows(raw, kind, keep=["data_coleta"]), [key], "data_coleta")
-        kinds.append(spending.common_layout(first, kind))
+        target = f"{root}/{kind}"
+        spending.run_collected_catch_up(spark, stream_path(tables_dir, "coleta"), target, f"{target}/checkpoint", kind)
+        kinds.append(spending.common_layout(spending.read_entries(spark, target, kind), kind))
     return reduce(lambda a, b: a.unionByName(b), kinds)
 
 

@@ -1,24 +1,18 @@
 """Raw files and downloaded pages as DataFrames.
 
-Delimited text goes through Spark's CSV reader with every column as text.
-ZIP archives and files with banner lines, which that reader cannot open, are
-read on the executors: the archive *paths* are listed (never their bytes, so
-archives above 2 GB are fine) and each task streams its archive's members in
-chunks with pandas.  Pages are parsed with regular expressions where the
-markup is regular, and with the standard ``html.parser`` where it is not.
+Delimited text goes through Spark's CSV reader with every column as text;
+:mod:`procurisk.sources.raw_lines` reads archives and files with banner lines.
+Pages are parsed with regular expressions where the markup is regular, and with
+the standard ``html.parser`` where it is not.
 """
 
 from __future__ import annotations
 
-import fnmatch
-import io
 import re
-import zipfile
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
@@ -45,106 +39,6 @@ def scan_delimited(
     return df.select(*columns) if columns else df
 
 
-def _open(path: str):
-    """A seekable binary file on any storage that Arrow knows (local, HDFS, object stores)."""
-    if "://" in path or path.startswith("file:"):
-        found, inner = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-    else:
-        found, inner = fs.LocalFileSystem(), path
-    return found.open_input_file(inner)
-
-
-def _read_members(
-    paths: Iterator[pd.DataFrame],
-    columns: list[str],
-    member_glob: str,
-    sep: str,
-    encoding: str,
-    skip: int,
-    chunk_rows: int,
-    positional: bool = False,
-) -> Iterator[pd.DataFrame]:
-    for batch in paths:
-        for path in batch["path"]:
-            with _open(path) as raw:
-                if not zipfile.is_zipfile(raw):
-                    raw.seek(0)
-                    text = io.TextIOWrapper(raw, encoding, newline="")
-                    yield from _chunks(text, path, "", columns, sep, skip, chunk_rows, positional)
-                    continue
-                with zipfile.ZipFile(raw) as zf:
-                    for name in fnmatch.filter(zf.namelist(), member_glob):
-                        with zf.open(name) as member:
-                            text = io.TextIOWrapper(member, encoding)
-                            yield from _chunks(text, path, name, columns, sep, skip, chunk_rows, positional)
-
-
-def _chunks(fh, path, member, columns, sep, skip, chunk_rows, positional=False) -> Iterator[pd.DataFrame]:
-    reader = pd.read_csv(
-        fh, sep=sep, dtype=str, keep_default_na=False, skiprows=skip, chunksize=chunk_rows, quotechar='"'
-    )
-    for chunk in reader:
-        if positional:
-            if len(chunk.columns) != len(columns):
-                raise ValueError(f"{member or path}: {len(chunk.columns)} columns, layout has {len(columns)}")
-            chunk.columns = columns
-        out = pd.DataFrame({c: chunk[c] if c in chunk.columns else None for c in columns})
-        out["arquivo"] = path
-        out["membro"] = member
-        yield out
-
-
-def scan_files_on_executors(
-    spark: SparkSession,
-    path: str,
-    columns: list[str],
-    member_glob: str = "*.csv",
-    sep: str = ";",
-    encoding: str = "latin-1",
-    skip: int = 0,
-    chunk_rows: int = 100_000,
-    positional: bool = False,
-) -> DataFrame:
-    """Delimited files, zipped or with ``skip`` banner lines, read by the executors.
-
-    Each archive or file becomes one task; inside an archive every member
-    whose name matches ``member_glob`` is read (one, the first, one per state:
-    the glob decides).  Only ``columns`` are kept, as text; ``arquivo`` and
-    ``membro`` name the source of each row.  With ``positional`` the file's
-    header is ignored and its columns take the names in ``columns``, in order.
-    """
-    listing = spark.read.format("binaryFile").load(path).select("path")
-    return read_listed_files(listing, columns, member_glob, sep, encoding, skip, chunk_rows, positional)
-
-
-def read_listed_files(
-    listing: DataFrame,
-    columns: list[str],
-    member_glob: str = "*.csv",
-    sep: str = ";",
-    encoding: str = "latin-1",
-    skip: int = 0,
-    chunk_rows: int = 100_000,
-    positional: bool = False,
-) -> DataFrame:
-    """The rows of the files named in ``listing.path`` (one task per file), as text columns."""
-    schema = StructType([StructField(c, StringType()) for c in [*columns, "arquivo", "membro"]])
-    n = max(1, listing.count())
-    return listing.select("path").repartition(n, "path").mapInPandas(
-        lambda it: _read_members(it, columns, member_glob, sep, encoding, skip, chunk_rows, positional), schema
-    )
-
-
-def scan_zipped_csv(spark: SparkSession, path: str, columns: list[str], member_glob: str = "*.csv", **kw) -> DataFrame:
-    """CSV members of ZIP archives (see :func:`scan_files_on_executors`)."""
-    return scan_files_on_executors(spark, path, columns, member_glob=member_glob, **kw)
-
-
-def scan_csv_preamble(spark: SparkSession, path: str, columns: list[str], skip: int = 1, **kw) -> DataFrame:
-    """Delimited files whose header follows ``skip`` banner lines."""
-    return scan_files_on_executors(spark, path, columns, skip=skip, **kw)
-
-
 def scan_json_envelope(spark: SparkSession, path: str, item_schema: StructType, field: str | None = None) -> DataFrame:
     """One row per element of a JSON document's ``field`` array, or of a top-level array."""
     if field is None:

@@ -3,7 +3,7 @@
 Each day's ZIP holds ``<yyyyMMdd>_Despesas_<Kind>.csv`` (semicolon, Latin-1).
 Columns are taken by position, because headers change spelling between
 releases; the layouts below name them.  A daily catch-up stream lists new
-archives, reads them on the executors and inserts only entries whose key is
+archives, unpacks them on the executors and inserts only entries whose key is
 not yet loaded, so a restart or a replayed batch loads nothing twice.
 """
 
@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
+from procurisk import schemas
 from procurisk.operators.loads import first_per_key, insert_missing
-from procurisk.sources.files import read_listed_files
+from procurisk.session import work_path
+from procurisk.sources.downloads import delimited_records, feed
+from procurisk.sources.raw_lines import archive_lines, placed_records
 
 # Column names of the commitment file, in file order.
 COMMITMENT_COLUMNS = [
@@ -76,16 +78,11 @@ SPENDING_LAYOUTS = {
     ),
 }
 
-BATCH = "lote_carga"
+BATCH, PART = "lote_carga", "parte"
+PARTS = 64
+"""Parts of the key index, by the key's hash."""
 
-BINARY_FILE = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("modificationTime", TimestampType()),
-        StructField("length", LongType()),
-        StructField("content", BinaryType()),
-    ]
-)
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 """The fixed schema of Spark's ``binaryFile`` source; only ``path`` is ever read."""
 
 
@@ -120,46 +117,89 @@ def common_layout(rows: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def read_spending_files(listing: DataFrame, kind: str) -> DataFrame:
-    """Typed rows of every archive named in ``listing.path``, each entry as its first file has it.
-
-    Archives are named by day, so the order of names is that of days.
-    """
-    member, columns, _, key = SPENDING_LAYOUTS[kind]
-    raw = read_listed_files(listing, columns, member_glob=f"*_{member}", encoding="iso-8859-1", positional=True)
-    return first_per_key(spending_rows(raw, kind, keep=["arquivo"]), [key], "arquivo").drop("arquivo")
-
-
-def load_spending_batch(spark: SparkSession, listing: DataFrame, batch_id: int, kind: str, target: str) -> None:
-    """Insert this batch's entries whose key no earlier batch loaded; replays rewrite the same rows."""
-    rows = read_spending_files(listing, kind)
-    key = SPENDING_LAYOUTS[kind][3]
+def _earlier_keys(spark: SparkSession, index: str, key: str, batch_id: int, parts: list[int]) -> DataFrame:
+    """(part, key) of all entries that earlier batches loaded, read from ``parts`` of the index only."""
+    schema = f"{key} string, {BATCH} long, {PART} int"
     try:
-        loaded = spark.read.parquet(target).where(F.col(BATCH) < batch_id)
-        rows = insert_missing(loaded, rows, [key])
+        found = spark.read.schema(schema).parquet(index)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
+        found = spark.createDataFrame([], schema)
+    return found.where((F.col(BATCH) < batch_id) & F.col(PART).isin(parts)).select(PART, key)
+
+
+def load_entries(raw: DataFrame, order: str, batch_id: int, kind: str, target: str) -> None:
+    """Insert a batch's entries that no earlier batch loaded.
+
+    Within the batch, an entry is taken from the file that comes first by ``order``.
+    Entries lie under ``lancamentos``, and ``chaves`` holds their keys alone, by
+    hash: a batch is compared with the parts that its own keys fall into and never
+    reads loaded entries.  Both are written to folders of the batch, keys last, so
+    a batch that is run again replaces what it left.
+    """
+    spark = raw.sparkSession
+    key = SPENDING_LAYOUTS[kind][3]
+    rows = first_per_key(spending_rows(raw, kind, keep=[order]), [key], order).drop(order)
+    rows = rows.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")).checkpoint()
+    parts = [r[0] for r in rows.select(PART).distinct().collect()]
+    loaded = _earlier_keys(spark, f"{target}/chaves", key, batch_id, parts)
+    entries = f"{target}/lancamentos/{BATCH}={batch_id}"
+    insert_missing(loaded, rows, [PART, key]).write.mode("overwrite").parquet(entries)
     (
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        spark.read.schema(f"{key} string, {PART} int").parquet(entries)
+        .where(F.col(key).isNotNull())
+        .distinct()
+        .repartition(PART)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(target)
+        .partitionBy(PART)
+        .parquet(f"{target}/chaves/{BATCH}={batch_id}")
     )
 
 
-def run_spending_catch_up(spark: SparkSession, landing: str, target: str, checkpoint: str, kind: str, max_files: int | None = None):
-    """Load every daily archive under ``landing`` not yet loaded, then stop."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.zip")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    listing = reader.load(landing).select("path")
+def read_entries(spark: SparkSession, target: str, kind: str) -> DataFrame:
+    """All entries of one kind loaded so far."""
+    _, columns, amounts, _ = SPENDING_LAYOUTS[kind]
+    types = {"data_emissao": "date", **dict.fromkeys(amounts, "double")}
+    schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in columns)
+    return spark.read.schema(schema).parquet(f"{target}/lancamentos").select(*columns)
+
+
+def _load_all(arrivals: DataFrame, load, checkpoint: str):
     q = (
-        listing.writeStream.foreachBatch(lambda df, bid: load_spending_batch(spark, df, bid, kind, target))
+        arrivals.writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
     return q
+
+
+def run_spending_catch_up(spark: SparkSession, landing: str, target: str, checkpoint: str, kind: str, max_files: int | None = None):
+    """Load every daily archive under ``landing`` not yet loaded, then stop.
+
+    Archives are named by day and arrive in that order.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.zip")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    member, columns, _, _ = SPENDING_LAYOUTS[kind]
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        lines = archive_lines(files, work_path(files.sparkSession, "spending-lines"), f"*_{member}")
+        load_entries(placed_records(lines, columns), "arquivo", batch_id, kind, target)
+
+    return _load_all(reader.load(landing).select("path"), load, checkpoint)
+
+
+def run_collected_catch_up(spark: SparkSession, source: str, target: str, checkpoint: str, kind: str, max_files: int | None = None):
+    """Load every collected file of ``kind`` not yet loaded, then stop; ``source`` holds ``coleta`` rows."""
+    reader = spark.readStream.schema(schemas.TABLES["coleta"]).option("latestFirst", "false")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        load_entries(delimited_records(files, SPENDING_LAYOUTS[kind][1]), "data_coleta", batch_id, kind, target)
+
+    return _load_all(feed(reader.parquet(source), kind), load, checkpoint)

@@ -1,9 +1,11 @@
 """Daily spending archives: positional layout, strict dates, keyed catch-up with restarts."""
 
+import datetime as dt
 import os
 import tempfile
 import zipfile
 
+from procurisk import schemas
 from procurisk.operators.loads import next_day
 from procurisk.sources import spending
 
@@ -29,7 +31,7 @@ def test_catch_up_loads_each_entry_once(spark):
     _archive(landing, "20240103", [("L2", "03/01/2024"), ("L3", "03/01/2024"), ("L3", "03/01/2024")])
     spending.run_spending_catch_up(spark, landing, target, ckpt, "liquidacao", max_files=1)
     spending.run_spending_catch_up(spark, landing, target, ckpt, "liquidacao", max_files=1)
-    rows = spark.read.parquet(target)
+    rows = spending.read_entries(spark, target, "liquidacao")
     assert sorted((r.codigo_liquidacao, str(r.data_emissao)) for r in rows.collect()) == [
         ("L1", "2024-01-02"), ("L2", "2024-01-02"), ("L3", "2024-01-03"), ("L3", "2024-01-03")
     ]
@@ -42,5 +44,42 @@ def test_one_batch_and_many_give_the_same_entries(spark):
     _archive(f"{root}/in", "20240102", [("L1", "02/01/2024"), ("L2", "02/01/2024")])
     _archive(f"{root}/in", "20240103", [("L2", "03/01/2024"), ("L3", "03/01/2024")])
     spending.run_spending_catch_up(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", "liquidacao")
-    rows = spark.read.parquet(f"{root}/out").collect()
+    rows = spending.read_entries(spark, f"{root}/out", "liquidacao").collect()
     assert sorted((r.codigo_liquidacao, r.data_emissao.day) for r in rows) == [("L1", 2), ("L2", 2), ("L3", 3)]
+
+
+def test_collected_files_in_one_batch_or_many(spark):
+    """Made-up files of three days; an entry that comes again keeps its first values."""
+    def record(code, value):
+        fields = ["x"] * len(spending.PAYMENT_COLUMNS)
+        fields[0], fields[2], fields[31:34] = code, "05/01/2024", [value, value, "1"]
+        return ";".join(f'"{f}"' for f in fields)
+
+    root = tempfile.mkdtemp(prefix="run-")
+    days = [[("P1", "1,5"), ("P2", "2"), ("P2", "2")], [("P2", "9"), ("P3", "3")], [("P1", "8"), ("P4", "4"), ("P3", "7")]]
+    files = [
+        (n, dt.date(2024, 1, n + 5), "pagamento", "", "\n".join(record(*r) for r in rows)) for n, rows in enumerate(days)
+    ]
+    tables = []
+    for cuts in ([3], [1, 2], [1, 1, 1]):
+        run, at = f"{root}/{len(tables)}", 0
+        for n, size in enumerate(cuts):
+            spark.createDataFrame(files[at : at + size], schemas.COLETA).coalesce(1).write.parquet(f"{run}/in/{n}")
+            at += size
+            spending.run_collected_catch_up(spark, f"{run}/in/*", f"{run}/out", f"{run}/checkpoint", "pagamento")
+        got = spending.read_entries(spark, f"{run}/out", "pagamento")
+        tables.append(sorted((r.codigo_pagamento, r.valor_original_do_pagamento) for r in got.collect()))
+    assert tables[0] == [("P1", 1.5), ("P2", 2.0), ("P2", 2.0), ("P3", 3.0), ("P4", 4.0)]
+    assert tables[1] == tables[0] and tables[2] == tables[0]
+
+
+def test_a_batch_reads_only_its_own_parts_of_the_key_index(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    row = dict.fromkeys(spending.SETTLEMENT_COLUMNS, "x") | {"data_emissao": "05/01/2024", "arquivo": "a"}
+    for batch, codes in enumerate([[f"L{n}" for n in range(300)], ["L7", "new"], ["L7", "new"]]):
+        raw = spark.createDataFrame([row | {"codigo_liquidacao": c} for c in codes])
+        spending.load_entries(raw, "arquivo", batch, "liquidacao", root)
+    assert spending.read_entries(spark, root, "liquidacao").count() == 301
+    keys = spending._earlier_keys(spark, f"{root}/chaves", "codigo_liquidacao", 2, [3])
+    assert 0 < len(keys.inputFiles()) and "PartitionFilters: [isnotnull(lote_carga" in keys._jdf.queryExecution().toString()
+    assert 0 < keys.count() < 30
