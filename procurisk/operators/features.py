@@ -159,18 +159,62 @@ def supplier_lots(bids: DataFrame) -> DataFrame:
     )
 
 
-def competitor_counts(bids: DataFrame) -> DataFrame:
+def _met_in_crowds(me: DataFrame, crowds: DataFrame) -> DataFrame:
+    """(id_base, id_fornecedor, lotados, n): each supplier's crowded lots, and how many bid in any of them.
+
+    A lot's bidders are one bit each.  Suppliers with the same crowded lots share
+    one union of bitmaps, so 100,000 bidders of a lot cost 100,000 rows, not pairs.
+    """
+    inside = me.join(crowds, "id_lote")
+    bits = inside.groupBy("id_lote", F.bitmap_bucket_number("id_fornecedor").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("id_fornecedor")).alias("bits")
+    )
+    own = inside.groupBy("id_base", "id_fornecedor").agg(F.sort_array(F.collect_set("id_lote")).alias("lotados"))
+    sets = own.select("lotados").distinct().select("lotados", F.explode("lotados").alias("id_lote"))
+    sizes = (
+        sets.join(bits, "id_lote")
+        .groupBy("lotados", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
+        .groupBy("lotados")
+        .agg(F.sum("n").alias("n"))
+    )
+    return own.join(sizes, "lotados")
+
+
+def competitor_counts(bids: DataFrame, crowded: int = 1000) -> DataFrame:
     """Distinct rival suppliers each supplier met in any lot, invalid bids included.
 
-    Bids collapse to distinct (lot, supplier) before the lot self-join, so a
-    supplier's repeated rows in one lot do not multiply pairs.
+    Bids collapse to distinct (lot, supplier) first, so a supplier's repeated rows
+    in one lot do not multiply pairs.  Pairs are formed in lots of at most
+    ``crowded`` bidders; larger ones are counted by bitmaps.  A rival met in both
+    counts once: two suppliers that share a crowded lot are told by their lists of
+    such lots.
     """
+    key = ["id_base", "id_fornecedor"]
     me = supplier_lots(bids)
-    rival = me.select("id_lote", F.col("id_fornecedor").alias("rival")).distinct()
-    pairs = me.join(rival, "id_lote").where(F.col("id_fornecedor") != F.col("rival"))
-    return pairs.groupBy("id_base", "id_fornecedor").agg(
-        F.countDistinct("rival").alias("n_licitantes_contra")
+    bidders = me.groupBy("id_lote").agg(F.count_distinct("id_fornecedor").alias("n"))
+    crowds = bidders.where(F.col("n") > crowded).select("id_lote").checkpoint()
+    any_crowds = not crowds.isEmpty()
+    small = me.join(crowds, "id_lote", "left_anti") if any_crowds else me
+    rival = small.select("id_lote", F.col("id_fornecedor").alias("rival")).distinct()
+    pairs = small.join(rival, "id_lote").where(F.col("id_fornecedor") != F.col("rival"))
+    if not any_crowds:
+        return pairs.groupBy(*key).agg(F.countDistinct("rival").alias("n_licitantes_contra"))
+    met = _met_in_crowds(me, crowds).checkpoint()
+    theirs = met.groupBy(F.col("id_fornecedor").alias("rival")).agg(
+        F.flatten(F.collect_list("lotados")).alias("_theirs")
+    )
+    elsewhere = (
+        pairs.select(*key, "rival")
+        .distinct()
+        .join(met.select(*key, "lotados"), key, "left")
+        .join(theirs, "rival", "left")
+        .where(~F.coalesce(F.arrays_overlap("lotados", "_theirs"), F.lit(False)))
+        .select(*key, F.lit(1).cast("long").alias("n"))
     )
+    # A supplier is itself among the bidders of its crowded lots.
+    counts = elsewhere.unionByName(met.select(*key, (F.col("n") - 1).alias("n")))
+    return counts.groupBy(*key).agg(F.sum("n").alias("n_licitantes_contra"))
 
 
 def supplier_bid_profile(bids: DataFrame, lots: DataFrame) -> DataFrame:

@@ -54,3 +54,19 @@ def bid_warehouse_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     bids = Tables(spark, tables_dir).proposta
     out = append_sorted(spark, bids, work_path(spark, "bid-warehouse"), ["id_base", "id_lote"])
     return out.select(*[f.name for f in schemas.PROPOSTA.fields])
+
+
+def warrant_detail_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed arrest warrants with their detail's number, and which still wait for one."""
+    root = work_path(spark, "warrant-matching")
+    sources = (stream_path(tables_dir, name) for name in ("coleta", "mandado_detalhe"))
+    streams.run_warrant_matching(spark, *sources, f"{root}/out", f"{root}/ckpt")
+    return streams.read_matched_warrants(spark, f"{root}/out")
+
+
+def partner_full_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company partners with full CPFs from the person register, namesakes counted."""
+    root = work_path(spark, "partner-ids")
+    people = Tables(spark, tables_dir).pessoa
+    streams.run_partner_ids(spark, stream_path(tables_dir, "empresa_documento"), people, f"{root}/out", f"{root}/ckpt")
+    return spark.read.parquet(f"{root}/out")

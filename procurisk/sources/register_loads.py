@@ -400,27 +400,47 @@ IDENTITY_RULES = [
 def resolve_identity(records: DataFrame, people: DataFrame, rules=IDENTITY_RULES) -> DataFrame:
     """Fill a blank ``cpf`` from the first rule whose fields match exactly one register person.
 
-    For each rule the register is grouped by the rule's fields and only
-    groups of exactly one person are kept, so a common name never pairs a
-    record with many people.  An existing CPF is never overwritten;
-    ``regra_cpf`` names the rule used.
+    One pass groups the register by every rule's fields at once, and only groups of
+    exactly one person are kept, so a common name never pairs a record with many
+    people.  Records ask for all rules in one join.  An existing CPF is never
+    overwritten; ``regra_cpf`` names the rule used.
     """
-    out = records
-    hits = []
-    for i, (label, fields) in enumerate(rules):
-        unique = (
-            people.dropna(subset=fields)
-            .groupBy(*fields)
-            .agg(F.count(F.lit(1)).alias("_n"), F.max("cpf").alias(f"_cpf{i}"))
-            .where(F.col("_n") == 1)
-            .drop("_n")
-        )
-        out = out.join(unique, fields, "left")
-        hits.append((F.col(f"_cpf{i}"), label))
+    fields = sorted({f for _, of in rules for f in of})
+
+    def key(i: int) -> Column:
+        used = [F.when(F.lit(f in rules[i][1]), F.col(f).cast("string")).alias(f) for f in fields]
+        return F.struct(F.lit(i).alias("_rule"), *[F.coalesce(u, F.lit("")).alias(f) for u, f in zip(used, fields)])
+
+    def complete(i: int) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in rules[i][1]])
+
+    def keys(of_rule) -> Column:
+        """The keys of all rules that ``of_rule`` admits and whose fields are known."""
+        each = F.array(*[F.when(of_rule(i) & complete(i), key(i)) for i in range(len(rules))])
+        return F.explode(F.filter(each, lambda k: k.isNotNull())).alias("_k")
+
+    # grouping_id sets a bit for each field left out, the last field lowest.
+    left_out = [sum(1 << n for n, f in enumerate(reversed(fields)) if f not in of) for _, of in rules]
+    groups = people.groupingSets([[F.col(f) for f in of] for _, of in rules], *[F.col(f) for f in fields]).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("cpf").alias("_cpf"), F.grouping_id().alias("_g")
+    )
+    unique = groups.where("_n = 1 and _cpf is not null").select(keys(lambda i: F.col("_g") == left_out[i]), "_cpf")
+
+    numbered = records.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     blank = F.col("cpf").isNull() | (F.trim("cpf") == "")
-    rule = F.coalesce(*[F.when(blank & hit.isNotNull(), F.lit(label)) for hit, label in hits])
-    found = F.when(blank, F.coalesce(*[hit for hit, _ in hits], F.col("cpf"))).otherwise(F.col("cpf"))
-    return out.withColumns({"regra_cpf": rule, "cpf": found}).select(*records.columns, "regra_cpf")
+    asked = numbered.where(blank).select("_row", keys(lambda i: F.lit(True)))
+    best = (
+        asked.select("_row", "_k.*")
+        .join(unique.select("_k.*", "_cpf"), ["_rule", *fields])
+        .groupBy("_row")
+        .agg(F.min(F.struct("_rule", "_cpf")).alias("_hit"))
+    )
+    label = F.get(F.array(*[F.lit(name) for name, _ in rules]), F.col("_hit._rule"))
+    return (
+        numbered.join(best, "_row", "left")
+        .withColumns({"regra_cpf": label, "cpf": F.coalesce("_hit._cpf", "cpf")})
+        .select(*records.columns, "regra_cpf")
+    )
 
 
 # ----------------------------------------------------------------- export slices

@@ -233,16 +233,22 @@ def headcount_by_year(headcount: DataFrame, years: list[int] | None = None) -> D
 
 
 def partners_with_people(partners: DataFrame, people: DataFrame) -> DataFrame:
-    """Partners whose masked CPF is replaced by the full CPF of a matching person.
+    """Partners whose masked CPF (``***dddddd**``) is replaced by the full CPF of a registered person.
 
-    ``people`` holds (cpf, nome) of a person register.  A partner matches by
-    the masked key (CPF digits 4-9) and the exact name; several matching
-    people give several rows, and a partner with no match keeps its masked
-    ID.  Company partners (14-character IDs) never match.
+    ``people`` holds (cpf, nome).  A person matches by CPF digits 4 to 9 and the
+    exact name.  ``n_pessoas`` counts the matches: none leaves the ID as stored, and
+    with several (namesakes that can't be told apart) the partner has a row for each.
+    Companies and partners without a name match nobody.  People are grouped by
+    that key first, so the join itself never multiplies partners.
     """
-    keyed = people.select(
-        F.substring("cpf", 4, 6).alias("_k"), F.col("nome").alias("nome_socio"), F.col("cpf").alias("_cpf")
-    ).distinct()
-    p = partners.withColumn("_k", F.when(F.length("documento_socio") == 11, F.substring("documento_socio", 4, 6)))
-    j = p.join(keyed, ["_k", "nome_socio"], "left")
-    return j.withColumn("documento_socio", F.coalesce("_cpf", "documento_socio")).select(*partners.columns)
+    keyed = (
+        people.where("nome is not null and cpf is not null")
+        .groupBy(F.substring("cpf", 4, 6).alias("_digits"), F.col("nome").alias("_name"))
+        .agg(F.collect_list("cpf").alias("_cpfs"))
+    )
+    digits = F.regexp_extract("documento_socio", r"^\*{3}(\d{6})\*{2}$", 1)
+    found = partners.join(keyed, (digits == F.col("_digits")) & (F.col("nome_socio") == F.col("_name")), "left")
+    ids = F.coalesce("_cpfs", F.array("documento_socio"))
+    kept = [c for c in partners.columns if c != "documento_socio"]
+    rows = found.select(*kept, F.coalesce(F.size("_cpfs"), F.lit(0)).cast("long").alias("n_pessoas"), F.explode(ids).alias("documento_socio"))
+    return rows.select(*partners.columns, "n_pessoas")

@@ -1,5 +1,5 @@
-"""Streams over appended files: running totals, monthly series, register tables
-and a day-by-day warehouse load.
+"""Streams over appended files: running totals, monthly series, register tables,
+warrants matched with their details, and a day-by-day warehouse load.
 
 Replay safety.  ``foreachBatch`` may run a micro-batch again after a failure.
 Each sink below writes what a batch produced under a folder named by its
@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from procurisk import schemas
 from procurisk.operators.features import valid
-from procurisk.sources.registers import parse_company_documents, parse_partners
+from procurisk.sources.registers import parse_company_documents, parse_partners, partners_with_people
 
 BATCH = "lote_carga"
 """Partition column holding the micro-batch id in per-batch sinks."""
@@ -226,3 +226,84 @@ def run_daily_catch_up(
 def read_warehouse_bids(spark: SparkSession, target: str) -> DataFrame:
     """The loaded bids with their declared types, batch tags dropped."""
     return spark.read.schema(schemas.PROPOSTA).parquet(target).select(*BID_COLUMNS)
+
+
+# --------------------------------------------------- warrants and their details
+
+def warrant_arrivals(listings: DataFrame, details: DataFrame) -> DataFrame:
+    """Two streams as one: an entry per listed warrant and day, an entry per detail record.
+
+    ``listings`` are collected files (JSON arrays of entries with an id), ``details``
+    detail records by warrant.
+    """
+    entry = F.explode(F.from_json("conteudo", "array<struct<id: long>>")).alias("e")
+    listed = listings.where("fonte = 'mandados'").select("data_coleta", entry).select(
+        F.col("e.id").alias("id_mandado"),
+        F.col("data_coleta").alias("data_lista"),
+        F.lit(None).cast("string").alias("numero_peca"),
+        F.lit(False).alias("tem_detalhe"),
+    )
+    detailed = details.select(
+        "id_mandado",
+        F.lit(None).cast("date").alias("data_lista"),
+        F.get_json_object("dados", "$.numeroPeca").alias("numero_peca"),
+        F.lit(True).alias("tem_detalhe"),
+    )
+    return listed.unionByName(detailed).where(F.col("id_mandado").isNotNull())
+
+
+def match_warrants(arrivals: DataFrame) -> DataFrame:
+    """What is known of each warrant so far; its state waits for whatever comes later."""
+    return arrivals.groupBy("id_mandado").agg(
+        F.min("data_lista").alias("primeira_lista"),
+        F.max("data_lista").alias("ultima_lista"),
+        F.size(F.collect_set("data_lista")).cast("long").alias("n_listas"),
+        F.max("tem_detalhe").alias("tem_detalhe"),
+        F.max("numero_peca").alias("numero_peca"),
+    )
+
+
+def run_warrant_matching(
+    spark: SparkSession, listings: str, details: str, target: str, checkpoint: str, max_files: int | None = None
+):
+    """Match the listings and details that have arrived since the last run, then stop.
+
+    A listed warrant stays in the state store until its detail arrives, and a
+    detail until its warrant is listed, in whatever batch that is.
+    """
+    arrivals = warrant_arrivals(
+        file_stream(spark, listings, schemas.TABLES["coleta"], max_files),
+        file_stream(spark, details, schemas.TABLES["mandado_detalhe"], max_files),
+    )
+    writer = match_warrants(arrivals).writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: _write_batch(df, batch_id, target)
+    )
+    return _run(writer, checkpoint)
+
+
+def read_matched_warrants(spark: SparkSession, target: str) -> DataFrame:
+    """Every listed warrant, with its detail's number or the mark that it waits for one."""
+    known = ["primeira_lista", "ultima_lista", "n_listas", "tem_detalhe", "numero_peca"]
+    latest = spark.read.parquet(target).groupBy("id_mandado").agg(F.max_by(F.struct(*known), F.col(BATCH)).alias("w"))
+    return latest.where(F.col("w.primeira_lista").isNotNull()).select(
+        "id_mandado", "w.primeira_lista", "w.ultima_lista", "w.n_listas",
+        (~F.col("w.tem_detalhe")).alias("aguarda_detalhe"), "w.numero_peca",
+    )
+
+
+# ------------------------------------------------------- partners with full IDs
+
+
+def run_partner_ids(
+    spark: SparkSession, source: str, people: DataFrame, target: str, checkpoint: str, max_files: int | None = None
+):
+    """Append the partners of arriving company documents, with full CPFs where ``people`` has them.
+
+    Each batch meets the person register as it stands then; rows already written
+    are never revised.
+    """
+    raw = file_stream(spark, source, schemas.TABLES["empresa_documento"], max_files)
+    found = partners_with_people(parse_partners(raw), people).select(
+        "cnpj", "documento_socio", "nome_socio", "n_pessoas", "recebido_em"
+    )
+    return _run(found.writeStream.format("parquet").option("path", target), checkpoint)

@@ -3,6 +3,8 @@
 import datetime as dt
 
 
+from pyspark.sql import functions as F
+
 from procurisk.sources import register_loads as rl
 from procurisk.sources.registers import headcount_by_year
 
@@ -69,6 +71,14 @@ def test_resolve_identity_first_unique_rule(spark):
     assert got == {1: ("111", "nome_nascimento_mae"), 2: ("", None), 3: ("333", "nome"), 4: ("999", None)}
 
 
+def test_identity_rules_read_the_register_once(spark, sf001):
+    people = spark.read.parquet(f"{sf001}/pessoa.parquet").withColumn("data_nascimento", F.col("data_nascimento").cast("string"))
+    records = people.limit(20).withColumn("cpf", F.lit(None).cast("string"))
+    found = rl.resolve_identity(records, people)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert found.where("cpf is not null").count() > 10
+
+
 def test_size_bounded_slices(spark):
     rows = [("SP", "A", "x")] * 5 + [("SP", "B", "y")] * 2 + [("RJ", "C", "z")] * 3 + [("SP", "A", "w")] * 1
     df = spark.createDataFrame(rows, ["uf", "cidade", "orgao"])
@@ -188,8 +198,8 @@ def test_partners_with_people(spark):
     people = spark.createDataFrame([("12345678901", "ANA"), ("99945678999", "ANA"), ("00011111100", "EVA")], ["cpf", "nome"])
     got = sorted(tuple(r) for r in partners_with_people(partners, people).collect())
     assert got == [
-        ("00000000000191", "***111111**", "RUI"),
-        ("00000000000191", "12345678901", "ANA"),
-        ("00000000000191", "99945678999", "ANA"),
-        ("00000000000272", "12345678000190", "EMPRESA"),
+        ("00000000000191", "***111111**", "RUI", 0),
+        ("00000000000191", "12345678901", "ANA", 2),
+        ("00000000000191", "99945678999", "ANA", 2),
+        ("00000000000272", "12345678000190", "EMPRESA", 0),
     ]

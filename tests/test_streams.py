@@ -18,6 +18,8 @@ STREAM_JOBS = {
     "company_register_stream": stream_jobs.company_register_stream_job,
     "bid_daily_catch_up": stream_jobs.bid_daily_catch_up_job,
     "bid_warehouse_append": stream_jobs.bid_warehouse_append_job,
+    "partner_full_ids": stream_jobs.partner_full_ids_job,
+    "warrant_detail_matching": stream_jobs.warrant_detail_matching_job,
 }
 
 
@@ -97,3 +99,51 @@ def test_register_stream_restart_lands_each_document_once(spark, odd):
     assert streams.read_register_table(spark, out, "socio").count() == raw.select(
         F.explode(F.from_json("dados", "qsa array<string>").qsa)
     ).count()
+
+
+def test_warrants_and_details_match_in_any_order(spark):
+    """Made-up listings and details, arriving in different orders with restarts between."""
+    def listing(n, day, *ids):
+        return n, dt.date(2024, 1, day), "mandados", "u", str([{"id": i, "numeroProcesso": "p"} for i in ids]).replace("'", '"')
+
+    lists = [listing(1, 1, 10, 11, 10), listing(2, 8, 10, 12), (3, dt.date(2024, 1, 9), "pep", "u", "[]"), listing(4, 2, 12)]
+    details = [(10, '{"numeroPeca": " 7 "}'), (12, '{"numeroPeca": null}'), (99, '{"numeroPeca": "never listed"}')]
+    want = [
+        (10, dt.date(2024, 1, 1), dt.date(2024, 1, 8), 2, False, " 7 "),
+        (11, dt.date(2024, 1, 1), dt.date(2024, 1, 1), 1, True, None),
+        (12, dt.date(2024, 1, 2), dt.date(2024, 1, 8), 2, False, None),
+    ]
+    nothing = [([], []), ([], [])]
+    for arrivals in ([(lists, []), ([], details)], [([], details), (lists, [])], [(lists[2:], details[1:]), (lists[:2], details[:1])]):
+        root = tempfile.mkdtemp(prefix="run-")
+        for n, batch in enumerate([*nothing[:1], *arrivals]):
+            for name, rows in zip(("coleta", "mandado_detalhe"), batch):
+                spark.createDataFrame(rows, schemas.TABLES[name]).coalesce(1).write.parquet(f"{root}/{name}/{n}")
+            streams.run_warrant_matching(spark, f"{root}/coleta/*", f"{root}/mandado_detalhe/*", f"{root}/out", f"{root}/ckpt")
+        assert sorted(map(tuple, streams.read_matched_warrants(spark, f"{root}/out").collect())) == want
+
+
+def test_written_partners_keep_their_ids_when_the_register_changes(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    # Made-up people and partners; two share a name and the digits that masks leave.
+    people = [("11122233344", "ANA"), ("99922233355", "ANA"), ("11144455566", "EVA")]
+
+    def document(n, *partners):
+        qsa = ", ".join(f'{{"nome_socio": "{name}", "cnpj_cpf_do_socio": "{cpf}"}}' for name, cpf in partners)
+        rows = [(str(n), f'{{"qsa": [{qsa}]}}', dt.datetime(2024, 1, n))]
+        spark.createDataFrame(rows, schemas.TABLES["empresa_documento"]).coalesce(1).write.parquet(f"{root}/in/{n}")
+
+    def run(register):
+        table = spark.createDataFrame(register, "cpf string, nome string")
+        streams.run_partner_ids(spark, f"{root}/in/*", table, f"{root}/out", f"{root}/ckpt")
+        rows = spark.read.parquet(f"{root}/out").collect()
+        return sorted((r.cnpj[-1], r.nome_socio, r.documento_socio, r.n_pessoas) for r in rows)
+
+    document(1, ("EVA", "***444555**"), ("ANA", "***222333**"), ("EVA", "***000000**"), ("FIRM", "11444555000199"))
+    first = [
+        ("1", "ANA", "11122233344", 2), ("1", "ANA", "99922233355", 2), ("1", "EVA", "***000000**", 0),
+        ("1", "EVA", "11144455566", 1), ("1", "FIRM", "11444555000199", 0),
+    ]
+    assert run(people) == first
+    document(2, ("EVA", "***444555**"))
+    assert run([("77744455588", "EVA")]) == [*first, ("2", "EVA", "77744455588", 1)]
