@@ -20,18 +20,20 @@ def feed(downloads: DataFrame, source: str) -> DataFrame:
     )
 
 
-def delimited_records(files: DataFrame, columns: list[str], skip: int = 0) -> DataFrame:
+def delimited_records(files: DataFrame, columns: list[str], skip: int = 0, place: str | None = None) -> DataFrame:
     """One row of text ``columns`` per record, with the file's ``url`` and ``data_coleta``.
 
     A record is a line of quoted fields parted by ``;``; the first ``skip``
-    lines (banners and header) and blank lines are left out.
+    lines (banners and header) and blank lines are left out.  ``place`` names a
+    further column with the record's line number.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
     lines = files.select("url", "data_coleta", F.posexplode(F.split("html", "\r?\n")).alias("_n", "_line"))
     lines = lines.where((F.col("_n") >= skip) & (F.trim("_line") != ""))
-    return lines.select("url", "data_coleta", F.from_csv("_line", schema, CSV_OPTIONS).alias("_r")).select(
-        "url", "data_coleta", "_r.*"
-    )
+    kept = ["url", "data_coleta"]
+    if place:
+        lines, kept = lines.withColumnRenamed("_n", place), [*kept, place]
+    return lines.select(*kept, F.from_csv("_line", schema, CSV_OPTIONS).alias("_r")).select(*kept, "_r.*")
 
 
 def json_records(files: DataFrame, fields: str, envelope: str | None = None) -> DataFrame:

@@ -104,19 +104,34 @@ COMMON_COLUMNS = [
 """What commitments, settlements and payments have in common."""
 
 
-def common_layout(rows: DataFrame, kind: str) -> DataFrame:
+def common_layout(rows: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
     """Typed rows of any kind as (tipo, codigo, common columns, original value, value in reais).
 
-    Settlements carry no values of their own, so theirs are null.
+    Settlements carry no values of their own, so theirs are null.  Columns ``keep``
+    of ``rows`` follow.
     """
     _, _, amounts, key = SPENDING_LAYOUTS[kind]
     original, reais = [F.col(c) for c in amounts[:2]] or [F.lit(None).cast("double")] * 2
     return rows.select(
         F.lit(kind).alias("tipo"), F.col(key).alias("codigo"), *COMMON_COLUMNS,
-        original.alias("valor_original"), reais.alias("valor_reais"),
+        original.alias("valor_original"), reais.alias("valor_reais"), *(keep or []),
     )
 
 
+def first_versions(downloads: DataFrame, kind: str) -> DataFrame:
+    """Every entry of one kind in ``common_layout``, as the first line of the first file has it.
+
+    One aggregate over all collected files, without a stored table; an entry counts once
+    even where its first file repeats it.
+    """
+    _, columns, _, key = SPENDING_LAYOUTS[kind]
+    lines = delimited_records(feed(downloads, kind), columns, place="_line_no")
+    rows = common_layout(spending_rows(lines, kind, keep=["data_coleta", "_line_no"]), kind, keep=["data_coleta", "_line_no"])
+    values = [c for c in rows.columns if c not in ("data_coleta", "_line_no", "codigo")]
+    first = rows.groupBy("codigo").agg(F.min_by(F.struct(*values), F.struct("data_coleta", "_line_no")).alias("r"))
+    return first.select("codigo", "r.*")
+
+
 def _earlier_keys(spark: SparkSession, index: str, key: str, batch_id: int, parts: list[int]) -> DataFrame:
     """(part, key) of all entries that earlier batches loaded, read from ``parts`` of the index only."""
     schema = f"{key} string, {BATCH} long, {PART} int"
