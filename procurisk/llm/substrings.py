@@ -237,7 +237,13 @@ def _repeated_groups(texts: DataFrame, length: int, hot) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, spans): removed byte ranges (version, first, end), sorted, some touching."""
+    """(doc, spans): removed byte ranges (version, first, end), sorted, some touching.
+
+    ``texts`` may have further columns for the caller's own join by ``doc``.  Their
+    sizes are asked for after the shuffle, which keeps them in it: one shuffle of
+    the texts then serves all the steps here and that join.
+    """
+    carried = [F.length(F.col(c).cast("string")).alias(f"size_{c}") for c in texts.columns[3:]]
     hot = texts.sparkSession.sparkContext.broadcast(_hot_groups(texts, length))
     columns = ["route", "data", "doc", "version", "first", "end"]
 
@@ -306,6 +312,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         return _spans(ids[later], versions[later], at[later], length)
 
     settled = texts.join(_settled_blocks(texts, length).checkpoint(), "doc", "left")
+    settled = settled.select("doc", "version", "text", "settled", *carried)
     marked = settled.join(_repeated_groups(settled, length, hot), "doc", "left")
     dealt = marked.mapInPandas(
         deal, "route long, data binary, doc long, version int, first int, end int"
@@ -383,7 +390,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         rows = zip(text, version, spans)
         return pd.Series([None if x[0] is None else _kept(*x)[0].decode("utf-8", "ignore") for x in rows], dtype=object)
 
-    spans = repeated_spans(_texts(docs), length)
-    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
-    joined = _texts(docs, others).join(spans, "doc", "left").select("row", cut("text", "version", "spans").alias("text"))
+    texts = _texts(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+    joined = texts.join(repeated_spans(texts, length), "doc", "left")
+    joined = joined.select("row", cut("text", "version", "spans").alias("text"))
     return joined.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
