@@ -74,8 +74,9 @@ class QualityModel:
         seen = (counts > 0).sum(axis=0)
         weights = np.log((1 + len(counts)) / (1 + seen)) + 1
         rows = _unit(np.log1p(counts) * weights)
-        _, _, basis = np.linalg.svd(rows, full_matrices=False)
-        basis = basis[:dimensions].T
+        # The right singular vectors, by way of the terms' products: a fraction of the memory.
+        _, basis = np.linalg.eigh(rows.T @ rows)
+        basis = basis[:, ::-1][:, :dimensions]
         return cls(weights, basis, _unit(rows @ basis), labels.astype(float), min(neighbours, len(labels)))
 
     def score(self, texts: list) -> np.ndarray:
