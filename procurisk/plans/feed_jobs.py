@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurisk.operators.exports import export_slices
 from procurisk.operators.loads import first_per_key, latest_per_key
 from procurisk.plans.matrix_jobs import RiskModels
 from procurisk.session import work_path
@@ -155,7 +156,17 @@ def warrant_identity_resolution_job(spark: SparkSession, tables_dir: str) -> Dat
     return found.withColumn("metodo_identificacao_cpf", F.col("regra_cpf")).select(*warrants.WARRANT_COLUMNS)
 
 
+WARRANT_SLICE_LEVELS = ["orgao_expedidor_uf", "orgao_expedidor_municipio", "orgao_expedidor", "tipo_peca"]
+
+
 def warrant_export_slices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export slices of at most 20,000 warrants by state, city, agency and document type."""
-    levels = ["orgao_expedidor_uf", "orgao_expedidor_municipio", "orgao_expedidor", "tipo_peca"]
-    return register_loads.size_bounded_slices(_warrants(spark, tables_dir), levels)
+    return register_loads.size_bounded_slices(_warrants(spark, tables_dir), WARRANT_SLICE_LEVELS)
+
+
+def warrant_export_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warrants written as one delimited file per slice, with the rows that each file holds."""
+    target = work_path(spark, "warrant-export")
+    slices = export_slices(_warrants(spark, tables_dir), WARRANT_SLICE_LEVELS, "id", target)
+    written = spark.read.option("header", "true").option("escape", "\\").csv(target).groupBy("fatia")
+    return slices.join(written.agg(F.count(F.lit(1)).alias("linhas_no_arquivo")), "fatia", "left")
