@@ -5,7 +5,8 @@ attributes (a person partner, a phone), never company to company.  A phone
 listed by thousands of firms is one node with thousands of edges instead of
 millions of company pairs.  Components come from min-label propagation with
 pointer jumping; the label table is checkpointed each round, so lineage stays
-short and a lost executor costs at most one round.
+short and a lost executor costs at most one round.  Joins by attribute or by
+label split the one that holds most companies over several tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procurisk.operators.joins import attach_per_key
 from procurisk.sources.registers import as_documents
 
 
@@ -50,7 +52,7 @@ def company_link_edges(raw: DataFrame) -> DataFrame:
     )
     edges = people.unionByName(phones).distinct()
     shared = edges.groupBy("elo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    return edges.join(shared.select("elo"), "elo", "left_semi")
+    return attach_per_key(edges, shared.select("elo"), "elo", "left_semi")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,12 +66,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label = edges.select("cnpj").distinct().withColumn("componente", F.col("cnpj")).checkpoint()
     while True:
         at_elo = edges.join(label, "cnpj").groupBy("elo").agg(F.min("componente").alias("m"))
-        offered = edges.join(at_elo, "elo").groupBy("cnpj").agg(F.min("m").alias("m"))
+        offered = attach_per_key(edges, at_elo, "elo").groupBy("cnpj").agg(F.min("m").alias("m"))
         step = label.join(offered, "cnpj", "left").select(
             "cnpj", F.least("componente", F.coalesce("m", "componente")).alias("componente")
         )
         hop = step.select(F.col("cnpj").alias("componente"), F.col("componente").alias("hop"))
-        nxt = step.join(hop, "componente").select("cnpj", F.least("componente", "hop").alias("componente"))
+        nxt = attach_per_key(step, hop, "componente").select("cnpj", F.least("componente", "hop").alias("componente"))
         nxt = nxt.checkpoint()
         changed = (
             nxt.join(label.withColumnRenamed("componente", "antes"), "cnpj")
@@ -86,4 +88,4 @@ def company_link_components(raw: DataFrame) -> DataFrame:
     """Per linked company: its network's smallest cnpj and the network's size."""
     comp = connected_components(company_link_edges(raw))
     size = comp.groupBy("componente").agg(F.count(F.lit(1)).alias("tamanho"))
-    return comp.join(size, "componente").select("cnpj", "componente", "tamanho")
+    return attach_per_key(comp, size, "componente").select("cnpj", "componente", "tamanho")

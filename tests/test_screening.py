@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from procurisk import schemas
 from procurisk.operators import features, models, networks, screening
+from procurisk.operators.joins import attach_per_key
 from procurisk.sources.tables import Tables
 
 
@@ -76,6 +77,37 @@ def test_company_link_components_small(spark):
     ]
 
 
+def test_a_phone_of_most_companies_is_spread_over_tasks(spark):
+    edges = spark.range(0, 40_000, 1, 8).select(
+        F.format_string("%014d", "id").alias("cnpj"),
+        F.struct(
+            F.lit("telefone").alias("tipo"),
+            F.when(F.col("id") % 10 > 0, F.lit("11")).otherwise(F.col("id").cast("string")).alias("valor"),
+            F.lit(None).cast("string").alias("nome"),
+        ).alias("elo"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50000",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        smallest = edges.groupBy("elo").agg(F.min("cnpj").alias("menor"))
+        joined = attach_per_key(edges, smallest, "elo")
+        rows = joined.select("cnpj", "elo.valor", "menor", F.spark_partition_id().alias("tarefa")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    hot = [r for r in rows if r.valor == "11"]
+    assert len({r.tarefa for r in hot}) > 1
+    assert len(hot) == 36_000 and len(rows) == 40_000
+    assert {r.menor for r in hot} == {"00000000000001"}
+
+
 def test_company_link_components_match_union_find(spark, odd):
     raw = Tables(spark, odd).empresa_documento
     got = sorted(tuple(r) for r in networks.company_link_components(raw).collect())
