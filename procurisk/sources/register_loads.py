@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from procurisk.functions.taxids import digits_only, pad_left
 from procurisk.functions.text import fold_ascii, squeeze_spaces
-from procurisk.operators.cleaning import extract_tax_ids
+from procurisk.operators.cleaning import extract_tax_ids, parse_amounts, parse_dates, recode_values
 from procurisk.sources.files import page_texts
 
 SANCTION_COLUMNS = [
@@ -91,7 +91,7 @@ def sanction_list(raw: DataFrame, origin: str, as_of: str | dt.date | None = Non
     cols = []
     for name in SANCTION_COLUMNS:
         if name in ("inicio_punicao", "fim_punicao"):
-            c = F.try_to_date(by_target[name], "d/M/yyyy") if name in by_target else F.lit(None).cast("date")
+            c = by_target.get(name, F.lit(None).cast("string"))
         elif name == "base_origem":
             c = F.lit(origin)
         elif name == "data_coleta":
@@ -101,7 +101,7 @@ def sanction_list(raw: DataFrame, origin: str, as_of: str | dt.date | None = Non
         else:
             c = by_target.get(name, F.lit(None)).cast("string")
         cols.append(c.alias(name))
-    return raw.select(*cols)
+    return parse_dates(raw.select(*cols), ["inicio_punicao", "fim_punicao"])
 
 
 def sanctions(lists: dict[str, DataFrame], as_of: str | dt.date | None = None, collected: str | None = None) -> DataFrame:
@@ -196,10 +196,11 @@ def benefit_programme(raw: DataFrame, programme: str) -> DataFrame:
         F.substring(mes, 5, 2).cast("int").alias("mes_referencia"),
         F.regexp_replace(src.get("cpf_beneficiario_anonimizado", none), "[.\\-]", "").alias("cpf_beneficiario_anonimizado"),
         name.alias("nome_beneficiario"),
-        F.regexp_replace(src.get("valor_parcela", none), ",", ".").cast("double").alias("valor_parcela"),
+        src.get("valor_parcela", none).alias("valor_parcela"),
         F.lit(programme).alias("id_tipo_beneficio"),
     )
-    return out.where(~F.coalesce(F.col("nis_beneficiario").isin(PLACEHOLDER_NIS), F.lit(False)))
+    known = out.where(~F.coalesce(F.col("nis_beneficiario").isin(PLACEHOLDER_NIS), F.lit(False)))
+    return parse_amounts(known, ["valor_parcela"])
 
 
 def benefits(programmes: dict[str, DataFrame]) -> DataFrame:
@@ -214,13 +215,8 @@ def bankruptcies(raw: DataFrame) -> DataFrame:
 
 def irregular_accounts(raw: DataFrame, as_of: str | dt.date | None = None, id_col: str = "cpf_cnpj", date_col: str = "data_julgamento") -> DataFrame:
     """Audit-court findings: digits-only ID, strict ruling date, observation date ``as_of``."""
-    return raw.withColumns(
-        {
-            id_col: digits_only(id_col),
-            date_col: F.to_date(F.col(date_col), "dd/MM/yyyy"),
-            "data_observacao": _day(as_of),
-        }
-    )
+    dated = parse_dates(raw, [date_col], "dd/MM/yyyy", strict=True)
+    return dated.withColumns({id_col: digits_only(id_col), "data_observacao": _day(as_of)})
 
 
 def barred_persons(disqualified: DataFrame, prohibited: DataFrame) -> DataFrame:
@@ -268,9 +264,7 @@ def _election_common(df: DataFrame, year: int | None, names: list[str], cpf: str
     ``year``, each row's ``ano`` decides), a blank CPF nulled (as a CSV reader
     reads it), the rest padded to 11 and the undisclosed marker nulled.
     """
-    lookup = F.create_map(*[F.lit(x) for kv in PARTY_RENAMES.items() for x in kv])
     cols = {
-        "partido": F.coalesce(F.try_element_at(lookup, F.col("partido")), F.col("partido")),
         "cargo": F.upper("cargo"),
         cpf: F.when(
             ~F.col(cpf).isin("-4", "-0000000004", "000000000-4"), pad_left(F.nullif(F.trim(cpf), F.lit("")), 11)
@@ -283,7 +277,7 @@ def _election_common(df: DataFrame, year: int | None, names: list[str], cpf: str
             cols["municipio"] = F.when(F.col("ano").cast("int") % 4 == 2, F.lit("")).otherwise(town)
         elif year % 4 == 2:
             cols["municipio"] = F.lit("")
-    return df.withColumns(cols)
+    return recode_values(df, "partido", PARTY_RENAMES).withColumns(cols)
 
 
 def candidacies(raw: DataFrame, year: int | None = None) -> DataFrame:
@@ -356,9 +350,8 @@ def campaign_expenses(raw: DataFrame, candidacies_df: DataFrame, year: int | Non
     if "nome_candidato" not in raw.columns:
         raw = raw.withColumn("nome_candidato", F.lit(None).cast("string"))
     df = _election_common(raw.withColumn("ano", F.col("ano").cast("int")), year, ["nome_candidato", "municipio"], cpf="cpf_candidato")
-    df = df.withColumns(
+    df = parse_amounts(df, ["valor_despesa"]).withColumns(
         {
-            "valor_despesa": F.regexp_replace("valor_despesa", ",", ".").cast("double"),
             "documento_fornecedor": digits_only("documento_fornecedor"),
             "numero_candidato": F.col("numero_candidato").cast("int"),
         }
@@ -376,10 +369,9 @@ def campaign_expenses(raw: DataFrame, candidacies_df: DataFrame, year: int | Non
 def campaign_donations(raw: DataFrame, candidacies_df: DataFrame, year: int | None = None) -> DataFrame:
     """Donations row by row with the elected flag; the tax office's donor name wins unless blank."""
     df = _election_common(raw.withColumn("ano", F.col("ano").cast("int")), year, ["nome_candidato", "municipio"], cpf="cpf_candidato")
-    df = df.withColumns(
+    df = parse_amounts(df, ["valor_doacao"]).withColumns(
         {
             "nome_doador": F.coalesce(F.nullif(F.trim("nome_doador_receita"), F.lit("")), F.col("nome_doador")),
-            "valor_doacao": F.regexp_replace("valor_doacao", ",", ".").cast("double"),
             "documento_doador": digits_only("documento_doador"),
         }
     ).drop("nome_doador_receita")
@@ -555,17 +547,15 @@ def exposed_persons(raw: DataFrame, as_of: str | dt.date | None = None) -> DataF
     """
     df = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in EXPOSED_PERSON_HEADERS.items()], _day(as_of).alias("data_coleta"))
     cpf = digits_only("cpf_mascarado", "*")
-    return df.select(
+    dates = ["data_inicio_exercicio", "data_fim_exercicio", "data_fim_carencia"]
+    return parse_dates(df, dates).select(
         cpf.alias("cpf_mascarado"),
         _folded(F.col("nome")).alias("nome"),
         _folded(F.col("sigla_funcao")).alias("sigla_funcao"),
         _folded(F.col("descricao_funcao")).alias("descricao_funcao"),
         "nivel_funcao",
         _folded(F.col("nome_orgao")).alias("nome_orgao"),
-        *[
-            F.try_to_date(F.col(c), "d/M/yyyy").alias(c)
-            for c in ("data_inicio_exercicio", "data_fim_exercicio", "data_fim_carencia")
-        ],
+        *dates,
         "data_coleta",
         F.replace(F.substring(cpf, 1, 6), F.lit("*"), F.lit("")).alias("cpf_mascarado_prefix"),
     )
@@ -589,16 +579,17 @@ def market_suspensions(table_rows: DataFrame, keep: list[str] | None = None) ->
     and ``link`` is the decision document of the row.  Columns ``keep`` follow.
     """
     f = {c: F.col("campos")[h] for h, c in MARKET_SUSPENSION_FIELDS.items()}
-    return table_rows.select(
+    rows = table_rows.select(
         f["numero_processo"].alias("numero_processo"),
         _folded(f["nome"]).alias("nome"),
         f["tipo_decisao"].alias("tipo_decisao"),
-        F.try_to_date(f["data_julgamento"], "d/M/yyyy").alias("data_julgamento"),
-        F.try_to_date(f["data_vigencia"], "d/M/yyyy").alias("data_vigencia"),
+        f["data_julgamento"].alias("data_julgamento"),
+        f["data_vigencia"].alias("data_vigencia"),
         f["tempo_vigencia"].alias("tempo_vigencia"),
         F.col("link"),
         *(keep or []),
     )
+    return parse_dates(rows, ["data_julgamento", "data_vigencia"])
 
 
 # ------------------------------------------------------ aircraft and embargoes
@@ -705,7 +696,7 @@ def enforcement_decisions(pages: DataFrame, as_of: str | dt.date | None = None)
         F.regexp_replace(F.element_at(F.split("url", "/"), -1), "[^0-9]", "").alias("numero_processo"),
         "interessados",
         F.when(start > 0, F.substring(F.col("texto"), start, F.length("texto"))).alias("decisao"),
-        F.try_to_date(F.when(date_text != "", date_text), "d/M/yyyy").alias("data_julgamento"),
+        F.when(date_text != "", date_text).alias("data_julgamento"),
         F.col("data_coleta").alias("data_observacao"),
     )
-    return extract_tax_ids(decisions, "interessados", "documento_interessado")
+    return extract_tax_ids(parse_dates(decisions, ["data_julgamento"]), "interessados", "documento_interessado")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurisk import schemas
+from procurisk.operators.cleaning import parse_amounts, parse_dates
 from procurisk.operators.loads import first_per_key, insert_missing
 from procurisk.session import work_path
 from procurisk.sources.downloads import delimited_records, feed
@@ -92,9 +93,8 @@ def spending_rows(raw: DataFrame, kind: str, keep: list[str] | None = None) -> D
     Columns ``keep`` of ``raw`` follow those of the layout.
     """
     _, columns, amounts, _ = SPENDING_LAYOUTS[kind]
-    typed = {"data_emissao": F.to_date("data_emissao", "dd/MM/yyyy")}
-    typed.update({c: F.regexp_replace(c, ",", ".").cast("double") for c in amounts})
-    return raw.select(*columns, *(keep or [])).withColumns(typed)
+    rows = parse_dates(raw.select(*columns, *(keep or [])), ["data_emissao"], "dd/MM/yyyy", strict=True)
+    return parse_amounts(rows, amounts)
 
 
 COMMON_COLUMNS = [
