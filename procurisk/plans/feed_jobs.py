@@ -18,7 +18,7 @@ from procurisk.plans.matrix_jobs import RiskModels
 from procurisk.session import work_path
 from procurisk.sources import register_loads, spending, warrants
 from procurisk.sources.downloads import delimited_records, feed, json_records
-from procurisk.sources.files import discover_releases, scan_html_table
+from procurisk.sources.files import discover_releases, linked_documents, scan_html_table
 from procurisk.sources.tables import Tables, stream_path
 
 # Columns of the aircraft register, in file order.
@@ -115,6 +115,11 @@ def market_suspensions_load_job(spark: SparkSession, tables_dir: str) -> DataFra
     return first_per_key(found, ["numero_processo", "nome"], "data_coleta").drop("data_coleta")
 
 
+def linked_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision documents that suspension pages link to, and which of them are still to be collected."""
+    return linked_documents(_feed(spark, tables_dir, "afastamentos"), Tables(spark, tables_dir).coleta, "xl70")
+
+
 def offence_taxonomy_expand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offence sets as one row per alternative: law, article and qualifiers."""
     columns = ["specific_set", "name", "description", "criminal_offense"]

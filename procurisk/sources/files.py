@@ -127,13 +127,33 @@ def scan_html_table(pages: DataFrame, link_class: str = "xl70", id_col: str = "p
 
 
 def extract_listing_links(pages: DataFrame, css_class: str = "tileHeadline", html_col: str = "html") -> DataFrame:
-    """The ``href`` of the first link inside each element carrying ``css_class``, with its position."""
+    """The ``href`` of the first link inside each element carrying ``css_class``, with its position.
+
+    Ampersands come out plain, as an address has them.
+    """
     pattern = (
         r"<[a-zA-Z][^>]*class=\"[^\"]*\b" + re.escape(css_class) + r"\b[^\"]*\"[^>]*>\s*<a\b[^>]*href=\"([^\"]*)\""
     )
-    return pages.select(
-        "*", F.posexplode(F.regexp_extract_all(F.col(html_col), F.lit(pattern), 1)).alias("posicao", "link")
-    ).drop(html_col)
+    found = pages.select("*", F.posexplode(F.regexp_extract_all(F.col(html_col), F.lit(pattern), 1)).alias("posicao", "link"))
+    return found.withColumn("link", F.replace("link", F.lit("&amp;"), F.lit("&"))).drop(html_col)
+
+
+def linked_documents(listings: DataFrame, collected: DataFrame, css_class: str) -> DataFrame:
+    """Each document that ``listings`` (url, html, data_coleta) link to: when it was listed and collected.
+
+    ``coletado_em`` is the day on which ``collected`` (url, data_coleta) first has the
+    document, null while it is still to be fetched.  A link without a host is one of
+    the listing's own site.
+    """
+    site = F.regexp_extract("url", "^[a-z]+://[^/]+", 0)
+    links = extract_listing_links(listings, css_class).select(
+        F.when(F.col("link").startswith("/"), F.concat(site, "link")).otherwise(F.col("link")).alias("link"), "data_coleta"
+    )
+    listed = links.groupBy("link").agg(
+        F.min("data_coleta").alias("primeira_listagem"), F.max("data_coleta").alias("ultima_listagem")
+    )
+    first = collected.groupBy(F.col("url").alias("link")).agg(F.min("data_coleta").alias("coletado_em"))
+    return listed.join(first, "link", "left")
 
 
 # The release list is a script call arquivos.push({"ano": "2023", "mes": "03", "dia": "01", ...}).

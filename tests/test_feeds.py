@@ -97,6 +97,22 @@ def test_known_suspensions_are_left_as_they_are(load):
     assert {(r.numero_processo, r.nome, r.tempo_vigencia) for r in rows} == {("1/2019", "JOSE", "1 ano"), ("2/2019", "JOSE", "1 ano")}
 
 
+def test_documents_behind_listed_links_are_known_until_collected(load):
+    def page(*links):
+        return "".join(f'<td class="xl70"><a href="{x}">Decisão</a></td>' for x in links)
+
+    rows = load(feed_jobs.linked_documents_job, [
+        (D1, "afastamentos", "https://a.example/list", page("/d/1", "https://b.example/2?x=1&amp;y=2")),
+        (D2, "afastamentos", "https://a.example/list", page("/d/1")),
+        (D2, "decisoes", "https://a.example/d/1", ""),
+        (D3, "decisoes", "https://a.example/d/1", ""),
+    ])
+    assert {tuple(r) for r in rows} == {
+        ("https://a.example/d/1", D1, D2, D2),
+        ("https://b.example/2?x=1&y=2", D1, D1, None),
+    }
+
+
 def test_barred_persons_match_sql(spark, sf01):
     sql = """
     WITH r AS (
