@@ -14,6 +14,19 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def lowest_hashes(rows: DataFrame, *columns: str, size: int) -> DataFrame:
+    """At most ``size`` of ``rows``: those whose ``columns`` hash lowest.
+
+    The number of rows sets a bound on the hash first, so a partition passes on its
+    share of the sample only, however many partitions there are.
+    """
+    order = F.xxhash64(*columns)
+    share = 1.1 * size / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(order < int(2**64 * share) - 2**63)
+    return rows.orderBy(order, *columns).limit(size)
+
+
 def attach(rows: DataFrame, values: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join per-key ``values`` to ``rows``, where one long ``key`` may hold most rows.
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurisk.llm.common import attach, components, forest
+from procurisk.llm.common import attach, components, forest, lowest_hashes
 
 #: Vectors of one tile, about.
 TILE = 2048
@@ -30,7 +30,7 @@ def principal_axes(vectors: DataFrame, sample: int = 20_000) -> dict[int, np.nda
     Any orthonormal axes give the same result; good ones only stop comparisons
     sooner.  The sample has the vectors that hash lowest.
     """
-    rows = vectors.orderBy(F.xxhash64("vector"), "vector").limit(sample).select("vector").collect()
+    rows = lowest_hashes(vectors.select("vector"), "vector", size=sample).collect()
     by_size: dict[int, list] = {}
     for r in rows:
         by_size.setdefault(len(r["vector"]), []).append(r["vector"])

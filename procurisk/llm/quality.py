@@ -1,24 +1,27 @@
 """Document quality by a vote of the most similar labelled documents.
 
-Terms are pairs of neighbouring character classes (letters by case, digits,
-each punctuation mark, white space) and repeated words and lines, which show
-damaged, padded and tabular text in any language.  Labelled documents are
-projected to a latent-semantic space; their vectors are broadcast, every
-document is compared with all of them, and its nearest ones vote with their
-cosine as weight.
+Terms are of two kinds.  Pairs of neighbouring character classes (letters by
+case, digits, each punctuation mark, white space) and repeated words and lines
+show damaged, padded and tabular text in any language.  Words, hashed to a fixed
+number of terms, tell apart texts that differ in wording only.  Both kinds weigh
+the same.  Labelled documents are projected to a latent-semantic space; their
+vectors are broadcast, every document is compared with all of them, and its
+nearest ones vote with their cosine as weight.
 """
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procurisk.llm.common import lowest_hashes
+
 _BLOCK = 1024
 
 
@@ -34,29 +37,39 @@ def _classes() -> np.ndarray:
 
 _CLASS = _classes()
 _CLASSES = int(_CLASS.max()) + 1
-TERMS = _CLASSES**2 + 2
+_FORMS = _CLASSES**2 + 2
+#: Terms that words are hashed to.
+_WORDS = 1024
+TERMS = _FORMS + _WORDS
 
 
 def terms(text: str | None) -> np.ndarray:
-    """How often each term occurs in the whole text."""
+    """Logarithms of how often each term occurs in the whole text; words count in any case."""
     data = (text or "").encode("utf-8", "replace")
     kinds = _CLASS[np.frombuffer(data, np.uint8)]
     counts = np.zeros(TERMS, np.float32)
-    counts[:-2] = np.bincount(kinds[:-1] * _CLASSES + kinds[1:], minlength=TERMS - 2)
-    words, lines = data.split(), data.split(b"\n")
-    counts[-2] = sum(map(eq, words, words[1:]))
-    counts[-1] = len(lines) - len(set(lines))
-    return counts
+    counts[: _FORMS - 2] = np.bincount(kinds[:-1] * _CLASSES + kinds[1:], minlength=_FORMS - 2)
+    words, lines = np.fromiter(map(crc32, data.lower().split()), np.int64), data.split(b"\n")
+    counts[_FORMS - 2] = (words[1:] == words[:-1]).sum()
+    counts[_FORMS - 1] = len(lines) - len(set(lines))
+    counts[_FORMS:] = np.bincount(words % _WORDS, minlength=_WORDS)
+    return np.log1p(counts).astype(np.float16)
 
 
 def _matrix(texts: list) -> np.ndarray:
-    return np.stack([terms(t) for t in texts]) if len(texts) else np.zeros((0, TERMS), np.float32)
+    return np.array([terms(t) for t in texts], np.float32).reshape(-1, TERMS)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted terms, in which forms and words have the same length."""
+    rows = counts * weights
+    return np.hstack([_unit(rows[:, :_FORMS]), _unit(rows[:, _FORMS:])])
+
+
 @dataclass
 class QualityModel:
     """Labelled documents in the latent space, and the way into it."""
@@ -72,8 +85,8 @@ class QualityModel:
         if not len(labels):
             return cls(*np.zeros((3, 0)), labels)
         seen = (counts > 0).sum(axis=0)
-        weights = np.log((1 + len(counts)) / (1 + seen)) + 1
-        rows = _unit(np.log1p(counts) * weights)
+        weights = (np.log((1 + len(counts)) / (1 + seen)) + 1).astype(np.float32)
+        rows = _weighted(counts, weights)
         # The right singular vectors, by way of the terms' products: a fraction of the memory.
         _, basis = np.linalg.eigh(rows.T @ rows)
         basis = basis[:, ::-1][:, :dimensions]
@@ -86,7 +99,7 @@ class QualityModel:
         out = np.zeros(len(texts))
         for at in range(0, len(texts), _BLOCK):
             counts = _matrix(texts[at : at + _BLOCK])
-            rows = _unit(_unit(np.log1p(counts) * self.weights) @ self.basis)
+            rows = _unit(_weighted(counts, self.weights) @ self.basis)
             cosine = rows @ self.vectors.T
             near = np.argpartition(-cosine, self.neighbours - 1, axis=1)[:, : self.neighbours]
             weight = np.maximum(np.take_along_axis(cosine, near, axis=1), 0)
@@ -113,9 +126,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample)
+        .checkpoint()
     )
+    known = lowest_hashes(known, "doc_id", size=sample)
 
     @F.pandas_udf("binary")
     def packed(text: pd.Series) -> pd.Series:
@@ -123,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
 
     sampled = docs.join(F.broadcast(known), "doc_id").select("doc_id", "quality", packed("text").alias("terms"))
     rows = sampled.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("terms").alias("terms")).collect()
-    counts = np.array([np.frombuffer(r["terms"], np.float32) for r in rows])
+    counts = np.array([np.frombuffer(r["terms"], np.float16) for r in rows], np.float32)
     return QualityModel.fit(counts, np.array([r["quality"] for r in rows]))
 
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from procurisk.llm import embeddings, licenses, quality, shards
+from procurisk.llm.common import lowest_hashes
 from procurisk.llm.license_rules import KINDS, PHRASES, rules
 from tests.llm.corpus import frame, texts
 
@@ -93,6 +94,46 @@ def test_quality_on_held_out_documents(spark, sf01):
     assert ignorant.where("score = 0.5").count() == len(rows)
 
 
+def test_well_formed_nonsense_scores_below_prose():
+    # Made-up sentences of equal form; those of the second kind use words that mean nothing.
+    rng = np.random.default_rng(3)
+    prose = "the river carries old boats past quiet farms while people mend nets and talk about rain".split()
+    nonsense = "vle qorim tarbles eni dorps neft zurla mavon plimo renfed quast bim wolks unt ferga sopt".split()
+
+    def text(words):
+        return " ".join(" ".join(rng.choice(words, 9)).capitalize() + "." for _ in range(12))
+
+    texts = [text(words) for _ in range(40) for words in (prose, nonsense)]
+    model = quality.QualityModel.fit(np.array([quality.terms(t) for t in texts], np.float32), np.array([1, 0] * 40))
+    good, bad = (model.score([text(words) for _ in range(20)]) for words in (prose, nonsense))
+    assert good.min() > 0.8 and bad.max() < 0.2
+
+
+def test_quality_vote_matches_a_plain_one():
+    rng = np.random.default_rng(4)
+    words = ["tree", "Sea", "12", "a|b", "sand", "WIND", "low,", "--"]
+    texts = [" ".join(rng.choice(words, rng.integers(1, 30))) for _ in range(60)]
+    labels = rng.integers(0, 2, 60)
+    model = quality.QualityModel.fit(np.array([quality.terms(t) for t in texts], np.float32), labels, dimensions=6)
+    asked = [" ".join(rng.choice(words, 15)) for _ in range(10)]
+    forms = quality.TERMS - 1024
+    for text, score in zip(asked, model.score(asked)):
+        row = quality.terms(text).astype(float) * model.weights
+        row = np.concatenate([part / np.linalg.norm(part) for part in (row[:forms], row[forms:])]) @ model.basis
+        near = sorted(((float(row @ v / np.linalg.norm(row)), y) for v, y in zip(model.vectors, model.labels)), reverse=True)[:5]
+        votes = [(max(c, 0), y) for c, y in near]
+        assert abs(score - sum(c * y for c, y in votes) / sum(c for c, _ in votes)) < 1e-3
+
+
+def test_samples_have_the_lowest_hashes(spark):
+    rows = spark.range(0, 20_000, 1, 16)
+    got = {r.id for r in lowest_hashes(rows, "id", size=500).collect()}
+    assert got == {r.id for r in rows.orderBy(F.xxhash64("id")).limit(len(got)).collect()}
+    assert 450 <= len(got) <= 500
+    assert lowest_hashes(rows, "id", size=30_000).count() == 20_000
+    assert lowest_hashes(rows.limit(0), "id", size=5).count() == 0
+
+
 def test_quality_learns_from_one_row_of_each_id(spark):
     docs = frame(spark, [(i % 10, f"text number {i}") for i in range(200)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
