@@ -41,7 +41,10 @@ SHALLOW = 24
 HOT_RUNS = 5000
 _SAMPLE = 16
 _WINDOWS_AT_ONCE = 1 << 20
-_SUFFIXES_AT_ONCE = 1 << 21
+_SUFFIXES_AT_ONCE = 1 << 20
+#: Characters of text, and rows of hot windows, that a task works on at a time.
+_TEXT_AT_ONCE = 1 << 21
+_ROWS_AT_ONCE = 1 << 17
 _LAST = 2**63 - 1
 
 
@@ -140,11 +143,24 @@ def _bytes(text) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def _portions(frames):
+    """The rows of ``frames``, some megabytes of text at a time.
+
+    A task takes many times the memory of the texts it has in work, and Spark
+    hands over ten thousand of them at once, however long they are.
+    """
+    for x in frames:
+        sizes = np.fromiter((len(t or "") for t in x["text"]), np.int64, len(x))
+        first = runs(np.cumsum(sizes) // _TEXT_AT_ONCE)
+        for a, b in zip(first, [*first[1:], len(x)]):
+            yield x.iloc[a:b]
+
+
 def _hot_groups(texts: DataFrame, length: int) -> np.ndarray:
     """Groups that hold very many runs, at most some millions however long the corpus."""
 
     def batches(frames):
-        for x in frames:
+        for x in _portions(frames):
             found = [window_groups(_bytes(t), length)[0] for t in x["text"]]
             yield pd.DataFrame({"grp": np.concatenate([np.zeros(0, np.int64), *found])})
 
@@ -183,7 +199,7 @@ def _settled_blocks(texts: DataFrame, length: int) -> DataFrame:
     """(doc, settled): version, first window and end of blocks that an earlier document has."""
 
     def find(frames):
-        for x in frames:
+        for x in _portions(frames):
             out = []
             for doc, version, text in zip(x["doc"], x["version"], x["text"]):
                 data = _bytes(text)
@@ -207,7 +223,7 @@ def _repeated_groups(texts: DataFrame, length: int, hot) -> DataFrame:
     """(doc, marks): groups of a document that occur elsewhere too, by their lower half."""
 
     def find(frames):
-        for x in frames:
+        for x in _portions(frames):
             found = [
                 _blocks(_bytes(t), length, _of_version(done, v))[0]
                 for t, v, done in zip(x["text"], x["version"], x["settled"])
@@ -249,7 +265,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     def deal(frames):
         """Runs by group, windows of hot groups by content, and settled spans."""
-        for x in frames:
+        for x in _portions(frames):
             out, windows, buffers, base = [], [], [], 0
             for doc, version, text, done, marks in zip(*(x[c] for c in ("doc", "version", "text", "settled", "marks"))):
                 data = _bytes(text)
@@ -269,17 +285,19 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 raw = data.tobytes()
                 for g, a, n in zip(groups[some].tolist(), first[some].tolist(), counts[some].tolist()):
                     out.append((g, raw[a : a + n + length - 1], doc, version, a, 0))
+            yield pd.DataFrame(out, columns=columns)
             if windows:
-                data = np.concatenate(buffers)
+                data, out = np.concatenate(buffers), None
                 where, at, docs, versions = (np.concatenate(w) for w in zip(*windows))
                 later = _later(data, where, docs, length)
                 spans = _spans(docs[later], versions[later], at[later], length)
-                out += [(r[0], None, *r) for r in spans.itertuples(index=False)]
-                raw = data.tobytes()
-                for i in np.flatnonzero(~later).tolist():
-                    text = raw[where[i] : where[i] + length]
-                    out.append((xxhash.xxh64_intdigest(text) - 2**63, text, docs[i], versions[i], at[i], 0))
-            yield pd.DataFrame(out, columns=columns)
+                yield spans.assign(route=spans["doc"], data=None)[columns]
+                raw, left = data.tobytes(), np.flatnonzero(~later)
+                for some in np.split(left, range(_ROWS_AT_ONCE, len(left), _ROWS_AT_ONCE)):
+                    strings = [raw[a : a + length] for a in where[some].tolist()]
+                    routes = [xxhash.xxh64_intdigest(s) - 2**63 for s in strings]
+                    rows = (routes, strings, docs[some], versions[some], at[some], 0)
+                    yield pd.DataFrame(dict(zip(columns, rows)))
 
     def settle(frames):
         """Spans of windows that also start in an earlier document."""

@@ -5,6 +5,7 @@ import itertools
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -143,3 +144,11 @@ def test_suffixes_are_sorted():
         strings = [data.tobytes()[i : i + length] for i in order]
         assert strings == sorted(strings)
         assert first.tolist() == [n for n, s in enumerate(strings) if not n or s != strings[n - 1]]
+
+
+def test_long_texts_are_worked_on_in_portions():
+    size = substrings._TEXT_AT_ONCE
+    rows = pd.DataFrame({"doc": range(9), "text": ["a", None, *["b" * (size // 2)] * 5, "c" * 3 * size, ""]})
+    parts = list(substrings._portions(iter([rows, rows[:0]])))
+    assert pd.concat(parts).equals(rows)
+    assert max(p["text"].str.len()[1:].sum() for p in parts) <= size
