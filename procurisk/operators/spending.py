@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from procurisk.functions.numbers import sum_or_zero
 from procurisk.operators.features import valid
+from procurisk.operators.joins import deal
 
 
 def buyer_concentration(contracts: DataFrame) -> DataFrame:
@@ -80,11 +81,16 @@ def supplier_yearly_win_rate(bids: DataFrame, lots: DataFrame) -> DataFrame:
         "id_lote", "id_base", "id_fornecedor", "valor", "proposta_ganhadora"
     )
     lot = lots.where(F.col("data").isNotNull()).select("id_lote", "id_base", F.year("data").alias("ano"))
-    j = b.join(lot, ["id_lote", "id_base"])
-    won = F.col("proposta_ganhadora") == F.lit(True)
-    g = j.groupBy("id_base", "id_fornecedor", "ano").agg(
-        F.countDistinct("id_lote").alias("n_lotes"),
-        F.countDistinct(F.when(won, F.col("id_lote"))).alias("n_lotes_ganhos"),
-        sum_or_zero(F.when(won, F.col("valor"))).alias("valor_ganho"),
+    won = F.coalesce("proposta_ganhadora", F.lit(False))
+    per_lot = (
+        deal(b, bids.count(), "id_lote", "id_base")
+        .join(lot, ["id_lote", "id_base"])
+        .groupBy("id_base", "id_fornecedor", "ano", "id_lote")
+        .agg(F.bool_or(won).alias("ganhou"), F.sum(F.when(won, F.col("valor"))).alias("valor"))
+    )
+    g = per_lot.groupBy("id_base", "id_fornecedor", "ano").agg(
+        F.count(F.lit(1)).alias("n_lotes"),
+        F.count_if("ganhou").alias("n_lotes_ganhos"),
+        sum_or_zero(F.col("valor")).alias("valor_ganho"),
     )
     return g.withColumn("taxa", F.col("n_lotes_ganhos") / F.col("n_lotes"))
