@@ -361,6 +361,12 @@ def _kept(text, version, spans) -> tuple[bytes, int, int, int]:
     return b"".join([*parts, data[at:]]), len(data), removed, count
 
 
+def _measures(texts, versions, spans) -> list[tuple[int, int, int, str]]:
+    """Sizes, removed bytes, removed runs and digests; what stays of a text is held until its digest only."""
+    kept = map(_kept, texts, versions, spans)
+    return [(size, gone, count, hashlib.sha256(rest).hexdigest()) for rest, size, gone, count in kept]
+
+
 def _texts(docs: DataFrame, *more) -> DataFrame:
     """doc (the id, nulls last), version (tells texts of one id apart) and text."""
     return docs.select(
@@ -385,11 +391,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     @F.pandas_udf(fields)
     def measure(text: pd.Series, version: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = [_kept(*x) for x in zip(text, version, spans)]
-        return pd.DataFrame(
-            [(size, gone, count, hashlib.sha256(rest).hexdigest()) for rest, size, gone, count in rows],
-            columns=[c.split()[0] for c in fields.split(", ")],
-        )
+        return pd.DataFrame(_measures(text, version, spans), columns=[c.split()[0] for c in fields.split(", ")])
 
     texts = _texts(docs)
     doc_id = F.when(F.col("doc") != _LAST, F.col("doc")).alias("doc_id")

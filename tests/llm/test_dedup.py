@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -152,3 +153,13 @@ def test_long_texts_are_worked_on_in_portions():
     parts = list(substrings._portions(iter([rows, rows[:0]])))
     assert pd.concat(parts).equals(rows)
     assert max(p["text"].str.len()[1:].sum() for p in parts) <= size
+
+
+def test_remaining_text_is_held_for_one_document_at_a_time():
+    text, count = "d" * 1_000_000, 30
+    tracemalloc.start()
+    rows = substrings._measures([text] * count, [0] * count, [None] * count)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == [(len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest())] * count
+    assert peak < 5 * len(text)
