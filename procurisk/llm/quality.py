@@ -70,6 +70,20 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.hstack([_unit(rows[:, :_FORMS]), _unit(rows[:, _FORMS:])])
 
 
+def _leading(products: np.ndarray, size: int, rounds: int = 60) -> np.ndarray:
+    """The ``size`` leading eigenvectors of a symmetric matrix, largest first.
+
+    Subspace iteration over twice as many vectors; a full decomposition would take
+    several times the memory of ``products``.
+    """
+    start = np.random.default_rng(0).standard_normal((len(products), min(2 * size, len(products))))
+    space = np.linalg.qr(start.astype(products.dtype))[0]
+    for _ in range(rounds):
+        space = np.linalg.qr(products @ space)[0]
+    turned = np.linalg.eigh(space.T @ products @ space)[1]
+    return space @ turned[:, ::-1][:, :size]
+
+
 @dataclass
 class QualityModel:
     """Labelled documents in the latent space, and the way into it."""
@@ -86,11 +100,18 @@ class QualityModel:
             return cls(*np.zeros((3, 0)), labels)
         seen = (counts > 0).sum(axis=0)
         weights = (np.log((1 + len(counts)) / (1 + seen)) + 1).astype(np.float32)
-        rows = _weighted(counts, weights)
+
+        def blocks():
+            for at in range(0, len(counts), _BLOCK // 4):
+                yield _weighted(counts[at : at + _BLOCK // 4].astype(np.float32), weights)
+
         # The right singular vectors, by way of the terms' products: a fraction of the memory.
-        _, basis = np.linalg.eigh(rows.T @ rows)
-        basis = basis[:, ::-1][:, :dimensions]
-        return cls(weights, basis, _unit(rows @ basis), labels.astype(float), min(neighbours, len(labels)))
+        products = np.zeros((len(weights), len(weights)), np.float32)
+        for rows in blocks():
+            products += rows.T @ rows
+        basis = _leading(products, dimensions)
+        vectors = np.vstack([_unit(rows @ basis) for rows in blocks()])
+        return cls(weights, basis, vectors, labels.astype(float), min(neighbours, len(labels)))
 
     def score(self, texts: list) -> np.ndarray:
         """The labels of the nearest documents, weighted by cosine; 0 for empty texts."""
@@ -136,7 +157,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
 
     sampled = docs.join(F.broadcast(known), "doc_id").select("doc_id", "quality", packed("text").alias("terms"))
     rows = sampled.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("terms").alias("terms")).collect()
-    counts = np.array([np.frombuffer(r["terms"], np.float16) for r in rows], np.float32)
+    counts = np.array([np.frombuffer(r["terms"], np.float16) for r in rows])
     return QualityModel.fit(counts, np.array([r["quality"] for r in rows]))
 
 

@@ -1,6 +1,7 @@
 """License scan, quality, shards and vectors against plain versions."""
 
 import re
+import tracemalloc
 import string
 from collections import defaultdict
 
@@ -109,6 +110,23 @@ def test_well_formed_nonsense_scores_below_prose():
     assert good.min() > 0.8 and bad.max() < 0.2
 
 
+def test_learning_quality_takes_little_memory_beside_the_terms():
+    rng = np.random.default_rng(5)
+    counts = rng.integers(0, 3, (4000, quality.TERMS), np.int8).astype(np.float16)
+    tracemalloc.start()
+    model = quality.QualityModel.fit(counts, np.arange(4000) % 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.vectors.shape == (4000, 48)
+    assert peak < 5 * counts.nbytes
+
+
+def test_leading_vectors_match_a_full_decomposition():
+    rows = np.random.default_rng(6).standard_normal((300, 120)) * np.geomspace(1, 0.01, 120)
+    whole = np.linalg.eigh(rows.T @ rows)[1][:, ::-1][:, :10]
+    assert np.allclose(np.abs(np.sum(whole * quality._leading(rows.T @ rows, 10), axis=0)), 1)
+
+
 def test_quality_vote_matches_a_plain_one():
     rng = np.random.default_rng(4)
     words = ["tree", "Sea", "12", "a|b", "sand", "WIND", "low,", "--"]
