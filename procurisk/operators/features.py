@@ -91,15 +91,18 @@ def meetings(parts: DataFrame, size: int) -> DataFrame:
     suppliers, the smaller id first.  A pair is shuffled once, by these two, and
     turned round after that: groupings by :data:`PAIR` and more stay in place.
     """
-    row = F.struct(*[c for c in parts.columns if c != "id_lote"])
-    x, y = (parts.select("id_lote", row.alias(side)) for side in "xy")
-    once = (
-        x.join(y, "id_lote")
-        .where("x.id_fornecedor < y.id_fornecedor")
-        .select("id_lote", F.col("x.id_fornecedor").alias("a"), F.col("y.id_fornecedor").alias("b"), "x", "y")
+    more = [c for c in parts.columns if c not in ("id_lote", "id_fornecedor")]
+    # Plain columns take half the space of rows within rows when they are shuffled.
+    x, y = (
+        parts.select("id_lote", F.col("id_fornecedor").alias(who), *[F.col(c).alias(f"{c}_{who}") for c in more])
+        for who in "ab"
+    )
+    once = deal(x.join(y, "id_lote").where("a < b"), 2 * size, "a", "b")
+    a, b = (
+        F.struct(F.col(who).alias("id_fornecedor"), *[F.col(f"{c}_{who}").alias(c) for c in more]) for who in "ab"
     )
-    ways = F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
-    both = deal(once, 2 * size, "a", "b").select("id_lote", "a", "b", F.explode(ways).alias("way"))
+    ways = F.array(F.struct(a.alias("x"), b.alias("y")), F.struct(b.alias("x"), a.alias("y")))
+    both = once.select("id_lote", "a", "b", F.explode(ways).alias("way"))
     return both.select("id_lote", "a", "b", F.col("way.x.id_fornecedor").alias("id_fornecedor_x"), "way.x", "way.y")
 
 
