@@ -334,32 +334,50 @@ def collusion_price_ratio(
         F.max(F.when(F.col("ganhou_x"), F.col("valor_x"))).alias("vx"),
         F.max(F.when(F.col("ganhou_y"), F.col("valor_y"))).alias("vy"),
     )
-    # Most pairs meet once; they go before anything distinct is counted.
-    often = per_lot.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*PAIR))).where(F.col("n") >= min_lots)
+    # A pair's rows lie in one task.  Ranks and nested groups count what is distinct there;
+    # countDistinct would shuffle every row once more for each column.
+    pair = Window.partitionBy(*PAIR)
+    tender = F.asc_nulls_last("id_licitacao")
+    common = {
+        "n_lotes_comum": F.dense_rank().over(pair.orderBy(tender, "id_lote")),
+        "n_licitacoes_comum": F.when(F.col("id_licitacao").isNotNull(), F.dense_rank().over(pair.orderBy(tender))),
+    }
+    met = per_lot.withColumns(common).withColumns(
+        {c: F.coalesce(F.max(c).over(pair), F.lit(0)).cast("long") for c in common}
+    )
+    key = [*PAIR, "proporcao_valor_xy"]
+    most = [F.max(c).alias(c) for c in common]
+    sums = [F.sum(c).alias(c) for c in ("vx", "vy")]
+    systems = F.array_distinct(F.flatten(F.collect_list("bases")))
     groups = (
-        often.where(F.col("proporcao_valor_xy") != 1.0)
-        .groupBy(*PAIR, "proporcao_valor_xy")
+        met.where((F.col("n_lotes_comum") >= min_lots) & (F.col("proporcao_valor_xy") != 1.0))
+        .groupBy(*key, "id_licitacao", "id_lote")
+        .agg(F.collect_set("id_base").alias("bases"), *sums, *most)
+        .groupBy(*key, "id_licitacao")
         .agg(
-            F.countDistinct("id_base").alias("n_bases"),
-            F.countDistinct("id_licitacao").alias("n_licitacoes_mesma_simetria"),
-            F.countDistinct("id_lote").alias("n_lotes_mesma_simetria"),
-            F.countDistinct(F.when(F.col("vx").isNotNull(), F.col("id_lote"))).alias("n_lotes_x_ganhou_simetria"),
-            F.countDistinct(F.when(F.col("vy").isNotNull(), F.col("id_lote"))).alias("n_lotes_y_ganhou_simetria"),
+            F.count(F.lit(1)).alias("n"), F.count("vx").alias("nx"), F.count("vy").alias("ny"),
+            systems.alias("bases"), *sums, *most,
+        )
+        .groupBy(*key)
+        .agg(
+            F.size(systems).cast("long").alias("n_bases"),
+            F.count("id_licitacao").alias("n_licitacoes_mesma_simetria"),
+            F.sum("n").alias("n_lotes_mesma_simetria"),
+            F.sum("nx").alias("n_lotes_x_ganhou_simetria"),
+            F.sum("ny").alias("n_lotes_y_ganhou_simetria"),
             sum_or_zero(F.col("vx")).alias("valor_total_x_ganhou_simetria"),
             sum_or_zero(F.col("vy")).alias("valor_total_y_ganhou_simetria"),
+            *most,
         )
         .where((F.col("n_licitacoes_mesma_simetria") >= min_tenders) & (F.col("n_lotes_mesma_simetria") >= min_lots))
     )
-    common = often.groupBy(*PAIR).agg(
-        F.countDistinct("id_licitacao").alias("n_licitacoes_comum"), F.countDistinct("id_lote").alias("n_lotes_comum")
-    )
     share = {
         f"percentual_n_lotes_{w}_ganhou": decimal_share(F.col(f"n_lotes_{w}_ganhou_simetria"), F.col("n_lotes_comum"), 2)
         for w in "xy"
     }
     most_won = F.greatest(*[F.col(c) for c in share]) > min_win_rate
     worth = F.greatest("valor_total_x_ganhou_simetria", "valor_total_y_ganhou_simetria") >= min_won
-    kept = groups.join(common, PAIR).withColumns(share).where(most_won & worth)
+    kept = groups.withColumns(share).where(most_won & worth)
     kept = kept.withColumn("id_fornecedor_y", other_supplier())
     return with_supplier_names(kept, suppliers).select(
         "cnpj_empresa_x",

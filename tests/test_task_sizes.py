@@ -26,3 +26,14 @@ def test_tasks_grow_with_the_bids(spark, sf01, monkeypatch, capsys, name):
     result.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_matches_sql(result, name, sf01)
+
+
+def test_pairs_are_shuffled_as_plain_columns(spark, sf01, capsys):
+    risk_jobs.competitor_counts_job(spark, sf01).explain()
+    before_the_shuffle = capsys.readouterr().out.split("REPARTITION", 1)[1]
+    assert "struct(" not in before_the_shuffle
+
+
+def test_price_ratio_counts_distinct_lots_without_copies_of_rows(spark, sf01, capsys):
+    collusion_jobs.collusion_price_ratio_job(spark, sf01).explain()
+    assert "Expand" not in capsys.readouterr().out
