@@ -2,8 +2,9 @@
 
 import pytest
 
-from procurisk.operators import joins
+from procurisk.operators import collusion, joins
 from procurisk.plans import collusion_jobs, risk_jobs
+from procurisk.sources.tables import Tables
 from tests.oracle import assert_matches_sql
 
 JOBS = {
@@ -37,3 +38,11 @@ def test_pairs_are_shuffled_as_plain_columns(spark, sf01, capsys):
 def test_price_ratio_counts_distinct_lots_without_copies_of_rows(spark, sf01, capsys):
     collusion_jobs.collusion_price_ratio_job(spark, sf01).explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_stored_pairs_take_the_place_of_bids(spark, sf01):
+    t = Tables(spark, sf01)
+    pairs = collusion.frequent_pairs(t.proposta, t.lote).localCheckpoint()
+    found = collusion.collusion_same_group(t.proposta, t.lote, t.fornecedor, pairs=pairs)
+    assert not any("proposta" in f for f in found.inputFiles())
+    assert_matches_sql(found, "collusion_same_group", sf01)
