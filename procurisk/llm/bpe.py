@@ -2,8 +2,8 @@
 
 The symbols of many words lie in one flat array.  In each round every word
 merges its pair of lowest rank, wherever it occurs in the word; ranks are
-found by binary search over the sorted pair keys.  Finished words leave the
-array, so the rounds get shorter.
+found by a hash of the pair.  Finished words leave the array, so the rounds get
+shorter.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import unicodedata
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from procurisk.llm.common import runs
 from procurisk.llm.words import WordStore
 
 _NO_RANK = np.iinfo(np.int64).max
+#: Binary digits of a pair's hash, and an odd number that spreads the pairs.
+_HASH_BITS, _SPREAD = 20, np.uint64(0x9E3779B97F4A7C15)
 #: White space as Unicode has it; ``str.split`` also splits at U+001C to U+001F.
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -68,23 +71,38 @@ class WordBpe:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order.astype(np.int64)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
+        # Where a pair is in ``keys``, by its hash; pairs with the same hash are searched for.
+        slots = self._hash(self.keys)
+        self.places = np.zeros(1 << _HASH_BITS, np.int64)
+        self.places[slots] = np.arange(len(slots))
+        self.shared = np.bincount(slots, minlength=1 << _HASH_BITS) > 1
+
+    @staticmethod
+    def _hash(keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * _SPREAD) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
     def rank(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Ranks of the pairs that start at ``at``; a word's last symbol starts none."""
         after = np.minimum(at + 1, len(symbols) - 1)
         key = symbols[at] * self.width + symbols[after]
-        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        slot = self._hash(key)
+        place = self.places[slot]
+        shared = np.flatnonzero(self.shared[slot])
+        place[shared] = np.minimum(np.searchsorted(self.keys, key[shared]), len(self.keys) - 1)
         known = (self.keys[place] == key) & (owner[at] == owner[after]) & (after > at)
         return np.where(known, self.ranks[place], _NO_RANK)
 
-    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all pieces in one array, and where those of each piece start."""
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        raw = np.frombuffer(b"".join(pieces), np.uint8)
+    def merge(self, lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all ``lines`` in one array, and where those of each line start.
+
+        A line holds at least one byte, and a line break ends each.
+        """
+        raw = np.frombuffer(lines, np.uint8)
+        breaks = np.flatnonzero(raw == 10)
         symbols = self.inner[raw]
-        ends = np.cumsum(sizes) - 1
-        symbols[ends] = self.final[raw[ends]]
-        owner = np.repeat(np.arange(len(pieces)), sizes)
+        symbols[breaks - 1] = self.final[raw[breaks - 1]]
+        symbols = np.delete(symbols, breaks)
+        owner = np.repeat(np.arange(len(breaks)), np.diff(breaks, prepend=-1) - 1)
         rank = self.rank(symbols, owner, np.arange(len(symbols)))
         finished = []
         while len(symbols):
@@ -108,10 +126,21 @@ class WordBpe:
                 rank[at] = self.rank(symbols, owner, at)
         owner, symbols = (np.concatenate(x) for x in zip(*finished or [(owner, symbols)]))
         order = np.argsort(owner, kind="stable")
-        return symbols[order], np.searchsorted(owner[order], np.arange(len(pieces) + 1))
+        return symbols[order], np.searchsorted(owner[order], np.arange(len(breaks) + 1))
 
     def words(self, words: list[str]) -> list[np.ndarray]:
         """Token ids of each word, which holds no white space."""
+        ids, edges = self.joined(words)
+        return [ids[a:b] for a, b in zip(edges, edges[1:])]
+
+    def words_as_bytes(self, words: list[str]) -> list[bytes]:
+        """Each word's token ids as little-endian 32-bit numbers."""
+        ids, edges = self.joined(words)
+        data = ids.astype("<u4").tobytes()
+        return [data[4 * a : 4 * b] for a, b in zip(edges, edges[1:])]
+
+    def joined(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Token ids of all words in one array, and the edges between words."""
         special = [n for n, w in enumerate(words) if "<" in w and self.cut.search(w)]
         if special:
             rest = list(words)
@@ -120,21 +149,21 @@ class WordBpe:
             found = self.words(rest)
             for n in special:
                 found[n] = self.with_special(words[n])
-            return found
+            return np.concatenate(found), [0, *np.cumsum([len(x) for x in found]).tolist()]
         text = "\n".join([*words, ""])
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        number: dict[str, int] = {"\n": 0}
-        part = np.array([number.setdefault(p, len(number)) for p in self.pattern.findall(text.lower())], np.int64)
+        parts = self.pattern.findall(text.lower())
+        number = dict(zip(dict.fromkeys(["\n", *parts]), count()))
+        part = np.fromiter(map(number.__getitem__, parts), np.int64, len(parts))
         del number["\n"]
-        ids, starts = self.merge([p.encode("utf-8", "replace") for p in number])
+        ids, starts = self.merge("\n".join([*number, ""]).encode("utf-8", "replace"))
         # The line breaks between words are parts without ids.
         starts = np.concatenate([[0], starts])
         sizes = starts[part + 1] - starts[part]
         stops = np.cumsum(sizes)
         flat = ids[np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts[part] - stops + sizes, sizes)]
-        edges = [0, *stops[part == 0].tolist()]
-        return [flat[a:b] for a, b in zip(edges, edges[1:])]
+        return flat, [0, *stops[part == 0].tolist()]
 
     def with_special(self, word: str) -> np.ndarray:
         """Token ids of a word that may hold special tokens' strings."""

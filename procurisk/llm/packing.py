@@ -141,8 +141,8 @@ def pack_documents(
         return pd.DataFrame(out, columns=names), len(sequences)
 
     def batches(frames):
-        bpe, stores = loaded(definition.value)
-        store = stores.setdefault("bytes", WordStore(lambda w: [x.astype("<u4").tobytes() for x in bpe.words(w)]))
+        # The words go with the task, so the worker has their memory for what it does next.
+        store = WordStore(loaded(definition.value)[0].words_as_bytes)
         end = np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0

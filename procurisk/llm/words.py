@@ -8,6 +8,7 @@ reaches ``LIMIT`` entries; that costs time, never results.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 LIMIT = 600_000
 #: New words worked out at once, and characters split to words at once.
@@ -24,7 +25,7 @@ class WordStore(dict):
     def fill(self, words: set[str]) -> None:
         if len(self) > LIMIT:
             self.clear()
-        new = [w for w in words if w not in self]
+        new = list(filterfalse(self.__contains__, words))
         for at in range(0, len(new), WORDS):
             part = new[at : at + WORDS]
             self.update(zip(part, self.work_out(part)))
@@ -43,4 +44,4 @@ class WordStore(dict):
     def _results(self, texts: list[list[str]]) -> Iterator[list]:
         self.fill(set().union(*texts))
         for words in texts:
-            yield [self[w] for w in words]
+            yield list(map(self.__getitem__, words))

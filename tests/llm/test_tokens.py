@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer, models
 
@@ -38,6 +39,18 @@ def test_encoding_equals_the_library(spark, library):
     assert bpe.encoding_digests(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_pairs_are_found_by_hash_like_by_search():
+    words = bpe.WordBpe(bpe.vocabulary(None))
+    rng = np.random.default_rng(3)
+    keys = np.concatenate([words.keys, rng.integers(0, words.width**2, 20_000)])
+    ranks = dict(zip(words.keys.tolist(), words.ranks.tolist()))
+    symbols = np.stack([keys // words.width, keys % words.width], axis=1).ravel()
+    owner = np.repeat(np.arange(len(keys)), 2)
+    found = words.rank(symbols, owner, np.arange(0, len(symbols), 2))
+    assert found.tolist() == [ranks.get(k, np.iinfo(np.int64).max) for k in keys.tolist()]
+    assert 0 < words.shared.sum() < len(words.keys) / 10
+
+
 def test_pack_holds_every_token_once_without_padding():
     rng = random.Random(6)
     for _ in range(100):
@@ -82,6 +95,18 @@ def test_packed_documents_have_the_library_s_tokens(spark, library):
     assert packing.pack_documents(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_packing_leaves_no_words_in_its_workers(spark):
+    def held(frames):
+        for _ in frames:
+            kept = [store for _, stores in bpe._LOADED.values() for store in stores.values()]
+            yield pd.DataFrame({"held": [any("packedonly" in store for store in kept)]})
+
+    rows = [(i, f"packedonly {t}") for i, t in texts(11)]
+    assert packing.pack_documents(frame(spark, rows).repartition(8)).collect()
+    workers = spark.range(64, numPartitions=16).mapInPandas(held, "held boolean")
+    assert workers.where("held").isEmpty()
+
+
 def test_step_groups_have_even_cost():
     rng = random.Random(8)
     sequences = packing.pack([rng.choice([rng.randint(1, 60), 3000]) for _ in range(3000)], 1024)
