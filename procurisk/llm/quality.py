@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from procurisk.llm.common import lowest_hashes
 
-_BLOCK = 1024
+#: Documents that are learnt from or scored at once; more would only need more memory.
+_BLOCK = 256
 
 
 def _classes() -> np.ndarray:
@@ -102,8 +103,8 @@ class QualityModel:
         weights = (np.log((1 + len(counts)) / (1 + seen)) + 1).astype(np.float32)
 
         def blocks():
-            for at in range(0, len(counts), _BLOCK // 4):
-                yield _weighted(counts[at : at + _BLOCK // 4].astype(np.float32), weights)
+            for at in range(0, len(counts), _BLOCK):
+                yield _weighted(counts[at : at + _BLOCK].astype(np.float32), weights)
 
         # The right singular vectors, by way of the terms' products: a fraction of the memory.
         products = np.zeros((len(weights), len(weights)), np.float32)

@@ -121,6 +121,18 @@ def test_learning_quality_takes_little_memory_beside_the_terms():
     assert peak < 5 * counts.nbytes
 
 
+def test_scoring_takes_little_memory_however_many_texts_come_at_once():
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((4000, 48)).astype(np.float32)
+    basis = rng.standard_normal((quality.TERMS, 48)).astype(np.float32)
+    model = quality.QualityModel(np.ones(quality.TERMS, np.float32), basis, vectors, np.ones(4000))
+    tracemalloc.start()
+    model.score(["Some text."] * 3000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_leading_vectors_match_a_full_decomposition():
     rows = np.random.default_rng(6).standard_normal((300, 120)) * np.geomspace(1, 0.01, 120)
     whole = np.linalg.eigh(rows.T @ rows)[1][:, ::-1][:, :10]
